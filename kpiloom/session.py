@@ -7,6 +7,7 @@ location every executor can reach, never a machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,14 +39,16 @@ def build_session(master: str | None = None, app_name: str = "kpiloom", conf: di
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this Spark application.
 
-    Raises when the cluster names none; the caller must set
-    ``spark.checkpoint.dir`` (or call ``SparkContext.setCheckpointDir``).
+    On a cluster it must be named by ``spark.checkpoint.dir`` (or
+    ``SparkContext.setCheckpointDir``); the jobs refuse to run without it. Only a
+    single-machine ``local`` session may fall back to a fresh folder of its own.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set: name a shared folder for job outputs")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set: name a shared folder for job outputs")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kpiloom-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
