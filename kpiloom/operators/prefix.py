@@ -1,0 +1,34 @@
+"""Running aggregates along an ordered integer position within a group, computed
+in two levels so no group is sorted in a single task.
+
+Rows are cut into blocks of consecutive positions. A window runs inside each
+block (bounded size), the per-block totals get their own small running
+aggregate per group, and a join adds each block's carry-in. This is how CSV
+records are rebuilt from the lines of arbitrarily large files.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+DEFAULT_BLOCK = 1 << 16
+
+
+def running(df: DataFrame, group: list[str], position: str, value: Column, out: str, how: str = "sum",
+            block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Add ``out`` = inclusive running ``how`` ('sum' or 'max') of ``value`` ordered by ``position``."""
+    agg = {"sum": F.sum, "max": F.max}[how]
+    blk = F.floor(F.col(position) / block)
+    df = df.withColumn("_blk", blk).withColumn("_val", value)
+    inside = Window.partitionBy(*group, "_blk").orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
+    df = df.withColumn("_in", agg("_val").over(inside))
+    totals = df.groupBy(*group, "_blk").agg(agg("_val").alias("_tot"))
+    before = Window.partitionBy(*group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(*group, "_blk", agg("_tot").over(before).alias("_carry"))
+    df = df.join(totals, [*group, "_blk"], "left")
+    if how == "sum":
+        combined = F.coalesce(F.col("_carry"), F.lit(0)) + F.coalesce(F.col("_in"), F.lit(0))
+    else:
+        combined = F.greatest(F.col("_carry"), F.col("_in"))
+    return df.withColumn(out, combined).drop("_blk", "_val", "_in", "_carry")
