@@ -66,7 +66,7 @@ def norm_value(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return float(f"{v:.9g}")
+        return float(f"{round(v, 9):.9g}") + 0.0
     if isinstance(v, Decimal):
         return float(f"{float(v):.9g}")
     if isinstance(v, dt.datetime):
