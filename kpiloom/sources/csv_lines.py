@@ -5,8 +5,7 @@ record may span lines when a quoted field holds a newline. Under CSV quoting a
 quote character toggles "inside quotes" (a doubled quote toggles twice), so a
 line starts a new record exactly when the number of quote characters in the
 earlier lines of its file is even. That parity and the record start are running
-aggregates (``kpiloom.operators.prefix``), so files of any size parse in
-parallel. Fields are then split by a CSV pattern and unquoted, all with Spark's
+aggregates computed block by block, so files of any size parse in parallel. Fields are then split by a CSV pattern and unquoted, all with Spark's
 native string functions.
 
 Parsing rules: comma separator, double-quote quoting with doubled inner quotes,
@@ -16,34 +15,73 @@ empty lines skipped, an empty unquoted field is NULL, a quoted empty field is ''
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kpiloom.operators.prefix import running
 
 # One field after a separator: a quoted field (doubled quotes inside) or an unquoted run.
 FIELD = r',("[^"]*(?:""[^"]*)*"|[^,]*)'
-BOM = "﻿"
+BOM = "\ufeff"  # byte-order mark that may open a header line
+DEFAULT_BLOCK = 1 << 16
 
 
 def _quote_parity(line: Column) -> Column:
     return (F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))) % 2
 
 
-def records(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per CSV record: file_path, record_line (its first line), text, plus ``keep`` columns
-    (constant per file, e.g. feed and file_modified_ts)."""
-    g = ["file_path"]
-    df = lines.select("file_path", "line_number", "line", *keep)
-    df = running(df, g, "line_number", _quote_parity(F.col("line")), "_quotes")
-    opened = (F.col("_quotes") - _quote_parity(F.col("line"))) % 2
-    df = df.withColumn("_starts", opened == 0)
-    df = running(df, g, "line_number", F.when(F.col("_starts"), F.col("line_number")), "record_line", how="max")
-    grouped = df.groupBy("file_path", "record_line", *keep).agg(
-        F.array_sort(F.collect_list(F.struct("line_number", "line"))).alias("_parts")
+def records(lines: DataFrame, keep: tuple[str, ...] = (), block: int = DEFAULT_BLOCK) -> DataFrame:
+    """One row per CSV record: file_path, record_line (its first line), record_number
+    (1-based among the file's non-empty records after the header, NULL for the
+    header and empty lines), text, plus ``keep`` columns (constant per file).
+
+    Lines are cut into blocks of ``block`` consecutive line numbers. One window
+    pass per block computes, for both possible quote parities entering the
+    block, which lines start records, the latest record start and the running
+    count of data records. A small pass over the block summaries of each file
+    then fixes every block's real entering parity and carry-ins, and a join of
+    that summary (one row per block) finishes each line.
+    """
+    f, n = "file_path", "line_number"
+    df = lines.select(f, n, "line", *keep)
+    df = df.withColumn("_blk", F.floor(F.col(n) / block)).withColumn("_q", _quote_parity(F.col("line")))
+    w = Window.partitionBy(f, "_blk").orderBy(n).rowsBetween(Window.unboundedPreceding, 0)
+    df = df.withColumn("_qb", F.sum("_q").over(w) - F.col("_q"))
+    data_line = (F.col(n) > 1) & (F.col("line") != "")
+    for c in (0, 1):
+        df = df.withColumn(f"_s{c}", (F.col("_qb") + c) % 2 == 0)
+    for c in (0, 1):
+        df = df.withColumn(f"_ls{c}", F.max(F.when(F.col(f"_s{c}"), F.col(n))).over(w)).withColumn(
+            f"_n{c}", F.sum(F.when(F.col(f"_s{c}") & data_line, 1).otherwise(0)).over(w)
+        )
+    blocks = df.groupBy(f, "_blk").agg(
+        F.sum("_q").alias("_bq"),
+        *[F.max(F.when(F.col(f"_s{c}"), F.col(n))).alias(f"_L{c}") for c in (0, 1)],
+        *[F.sum(F.when(F.col(f"_s{c}") & data_line, 1).otherwise(0)).alias(f"_N{c}") for c in (0, 1)],
+    )
+    before = Window.partitionBy(f).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_c", F.coalesce(F.sum("_bq").over(before), F.lit(0)) % 2)
+    blocks = blocks.withColumn("_L", F.when(F.col("_c") == 0, F.col("_L0")).otherwise(F.col("_L1")))
+    blocks = blocks.withColumn("_N", F.when(F.col("_c") == 0, F.col("_N0")).otherwise(F.col("_N1")))
+    blocks = blocks.select(
+        f, "_blk", "_c", F.max("_L").over(before).alias("_carry_line"),
+        F.coalesce(F.sum("_N").over(before), F.lit(0)).alias("_carry_n"),
+    )
+    df = df.join(blocks, [f, "_blk"], "inner")
+
+    def actual(prefix: str) -> Column:
+        return F.when(F.col("_c") == 0, F.col(f"{prefix}0")).otherwise(F.col(f"{prefix}1"))
+
+    df = df.select(
+        f, n, "line", *keep,
+        F.coalesce(actual("_ls"), F.col("_carry_line")).alias("record_line"),
+        F.when(actual("_s") & data_line, F.col("_carry_n") + actual("_n")).alias("_number"),
+    )
+    grouped = df.groupBy(f, "record_line", *keep).agg(
+        F.array_sort(F.collect_list(F.struct(n, "line"))).alias("_parts"),
+        F.max("_number").alias("record_number"),
     )
     text = F.array_join(F.transform("_parts", lambda p: p["line"]), "\n")
-    return grouped.select("file_path", "record_line", *keep, text.alias("text"))
+    return grouped.select(f, "record_line", "record_number", *keep, text.alias("text"))
 
 
 def split_fields(text: Column) -> Column:
@@ -63,17 +101,21 @@ def header_name(name: Column) -> Column:
     return F.trim(F.regexp_replace(name, f"^{BOM}", ""))
 
 
+def header_names(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per file with the column ``names`` of its header line (line 1)."""
+    first = lines.filter(F.col("line_number") == 1)
+    return first.select("file_path", *keep, F.transform(split_fields(F.col("line")), header_name).alias("names"))
+
+
 def parse(lines: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """(headers, data): headers has one row per file with ``names``; data one row per
     non-empty record after line 1 with ``fields`` and ``record_number`` (1-based
     among the file's data records, repeats counted)."""
+    headers = header_names(lines, keep)
     recs = records(lines, keep)
-    headers = recs.filter(F.col("record_line") == 1).select(
-        "file_path", *keep, F.transform(split_fields(F.col("text")), header_name).alias("names")
+    data = recs.filter(F.col("record_number").isNotNull()).select(
+        "file_path", *keep, "record_line", "record_number", split_fields(F.col("text")).alias("fields")
     )
-    data = recs.filter((F.col("record_line") > 1) & (F.col("text") != ""))
-    data = running(data, ["file_path"], "record_line", F.lit(1), "record_number")
-    data = data.select("file_path", *keep, "record_line", "record_number", split_fields(F.col("text")).alias("fields"))
     return headers, data
 
 
