@@ -67,11 +67,15 @@ def bind_feed(
     return rows.select(*columns, *extra, F.col("file_path").alias("_source_file"))
 
 
-def raw_feed(spark: SparkSession, lines: DataFrame, feed: str) -> DataFrame:
-    """Batch form: the raw table of one feed from all its delivered lines, stamped by this run."""
+def raw_feed(spark: SparkSession, lines: DataFrame, feed: str, expected: tuple[str, ...] = ()) -> DataFrame:
+    """Batch form: the raw table of one feed from all its delivered lines, stamped by this run.
+
+    ``expected`` names the columns the table has before any file of the feed has
+    arrived (for example those the clean layer reads), so an empty feed still
+    yields a table downstream jobs can select from."""
     lines = lines.filter(F.col("feed") == feed)
     headers, data = parse_lines(lines)
-    names = schema.column_names(spark, schema.evolve(headers), feed)
+    names = schema.column_names(spark, schema.evolve(headers), feed) or list(expected)
     return bind_feed(headers, data, feed, names).withColumn("_ingest_ts", F.current_timestamp())
 
 
