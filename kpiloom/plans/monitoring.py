@@ -89,8 +89,9 @@ def _as_value(df: DataFrame, name: str) -> Column:
 def column_profile(raws: dict[str, DataFrame]) -> DataFrame:
     """rows, nulls, exact distinct non-NULL values and blank texts per raw column.
 
-    Rows become (column, value) pairs; the first aggregation (partially combined
-    in every task) keeps one row per distinct value of each column."""
+    Every table becomes (table, column, value) pairs; one aggregation over the
+    union (partially combined in every task) keeps one row per distinct value of
+    each column, and a second, tiny one sums those per column."""
     frames = []
     for name in raw.RAW_TABLES:
         df = raws[name]
@@ -106,26 +107,25 @@ def column_profile(raws: dict[str, DataFrame]) -> DataFrame:
                 ]
             )
         )
-        values = df.select(pairs.alias("p")).select("p.*")
-        per_value = values.groupBy("column_name", "value", "is_text").agg(F.count(F.lit(1)).alias("n"))
-        blank = F.col("is_text") & F.col("value").rlike(rf"^{WHITE}*$")
-        per_col = per_value.groupBy("column_name").agg(
-            F.sum("n").alias("rows"),
-            F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
-            F.count("value").alias("distinct_values"),
-            F.sum(F.when(blank, F.col("n")).otherwise(0)).alias("blank"),
-        )
-        frames.append(
-            per_col.select(
-                F.lit(name).alias("table_name"),
-                "column_name",
-                F.col("rows").cast("bigint").alias("rows"),
-                F.col("nulls").cast("bigint").alias("nulls"),
-                F.col("distinct_values").cast("bigint").alias("distinct_values"),
-                F.col("blank").cast("bigint").alias("blank"),
-            )
-        )
-    return _union(frames)
+        frames.append(df.select(F.lit(name).alias("table_name"), pairs.alias("p")).select("table_name", "p.*"))
+    per_value = _union(frames).groupBy("table_name", "column_name", "value", "is_text").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    blank = F.col("is_text") & F.col("value").rlike(rf"^{WHITE}*$")
+    per_col = per_value.groupBy("table_name", "column_name").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
+        F.count("value").alias("distinct_values"),
+        F.sum(F.when(blank, F.col("n")).otherwise(0)).alias("blank"),
+    )
+    return per_col.select(
+        "table_name",
+        "column_name",
+        F.col("rows").cast("bigint").alias("rows"),
+        F.col("nulls").cast("bigint").alias("nulls"),
+        F.col("distinct_values").cast("bigint").alias("distinct_values"),
+        F.col("blank").cast("bigint").alias("blank"),
+    )
 
 
 def ingest_lag_quantiles(raws: dict[str, DataFrame], accuracy: int = 10000) -> DataFrame:

@@ -118,9 +118,11 @@ class FeedIngest:
             new_entries = schema_entries(headers, data).withColumn("_batch", F.lit(batch_id))
             new_entries.write.mode("overwrite").parquet(f"{self.schema_path}/_batch={batch_id}")
             merged = current_schema(spark.read.parquet(self.schema_path).select(*ENTRY_COLUMNS))
-            feeds = [r["feed"] for r in headers.select("feed").distinct().collect()]
-            for feed in feeds:
-                names = schema.column_names(spark, merged, feed)
+            present = headers.select("feed").distinct()
+            layout: dict[str, list[str]] = {}
+            for r in merged.join(present, "feed", "left_semi").orderBy("feed", "position").collect():
+                layout.setdefault(r["feed"], []).append(r["column_name"])
+            for feed, names in layout.items():
                 rows = bind_feed(headers, data, feed, names, ("_ingest_ts",))
                 rows.write.mode("overwrite").parquet(f"{self.raw_root}/{feed}.parquet/_batch={batch_id}")
         finally:
