@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType, StringType, TimestampType
+from pyspark.sql.types import DateType, DoubleType, FloatType, NumericType, StringType, TimestampType
 
 from kpiloom.functions.measures import utc_date
 from kpiloom.functions.standardize import WHITE, as_date, as_double
@@ -82,8 +82,12 @@ def feed_freshness(raws: dict[str, DataFrame]) -> DataFrame:
 
 
 def _as_value(df: DataFrame, name: str) -> Column:
-    """A column as comparable text for profiling (NaN becomes the single text 'NaN')."""
-    return F.col(name).cast("string")
+    """A column as comparable text for profiling: equal values give equal text
+    (-0.0 is read as 0.0; every NaN becomes the single text 'NaN')."""
+    c = F.col(name)
+    if isinstance(df.schema[name].dataType, (DoubleType, FloatType)):
+        c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+    return c.cast("string")
 
 
 def column_profile(raws: dict[str, DataFrame]) -> DataFrame:

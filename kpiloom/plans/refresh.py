@@ -19,7 +19,7 @@ from kpiloom.operators.changes import keyed_change_feed, multiset_change_feed
 from kpiloom.operators.quality import observed_report
 from kpiloom.plans import clean as C
 from kpiloom.plans import star
-from kpiloom.plans.monitoring import assert_schemas
+from kpiloom.plans.monitoring import assert_schemas, rejected_rows
 from kpiloom.session import work_dir
 from kpiloom.sinks import tables as T
 from kpiloom.sources import raw
@@ -84,7 +84,10 @@ def refresh_silver(spark: SparkSession, raws: dict[str, DataFrame], wh: Warehous
     report = reports[0]
     for r in reports[1:]:
         report = report.unionByName(r)
-    report.write.mode("errorifexists").parquet(f"{wh.root}/quality_report/run={uuid.uuid4().hex[:12]}")
+    run = uuid.uuid4().hex[:12]
+    report.write.mode("errorifexists").parquet(f"{wh.root}/quality_report/run={run}")
+    for name, rejected in rejected_rows(raws).items():
+        rejected.write.mode("errorifexists").parquet(f"{wh.root}/quarantine/{name}/run={run}")
     return results, report
 
 

@@ -22,7 +22,7 @@ BIGINT, DOUBLE, DATE, BOOLEAN, STRING = "bigint", "double", "date", "boolean", "
 TYPE_ORDER = (BIGINT, DOUBLE, DATE, BOOLEAN)
 
 INTEGER_TEXT = r"^-?\d+$"
-DECIMAL_TEXT = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?$"
+DECIMAL_TEXT = r"^[+-]?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?$"
 DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
 
 
