@@ -37,15 +37,20 @@ def files_for(total_bytes: int, target_bytes: int) -> int:
     return max(1, int(round(total_bytes / target_bytes)))
 
 
-def compact(spark: SparkSession, source: str, dest: str, target_bytes: int = DEFAULT_TARGET_BYTES) -> int:
+def compact(
+    spark: SparkSession, source: str, dest: str, target_bytes: int = DEFAULT_TARGET_BYTES, never_more: bool = True
+) -> int:
     """Rewrite the Parquet folder ``source`` into ``dest`` as files of about ``target_bytes``.
 
     Rows are spread round-robin over round(total / target) partitions, so files
-    are even whatever the skew of the input; rows and types are unchanged.
+    are even whatever the skew of the input; rows and types are unchanged. With
+    ``never_more`` the result never has more files than the source.
     Returns the number of files written.
     """
     count, total = folder_size(spark, source)
-    n = min(files_for(total, target_bytes), max(count, 1))
+    n = files_for(total, target_bytes)
+    if never_more:
+        n = min(n, max(count, 1))
     spark.read.parquet(source).repartition(n).write.mode("errorifexists").parquet(dest)
     return n
 
@@ -61,7 +66,7 @@ def write_rebalanced(
     files. The staging folder is separate from ``dest``.
     """
     df.hint("rebalance").write.mode("errorifexists").parquet(staging)
-    compact(spark, staging, dest, target_bytes)
+    compact(spark, staging, dest, target_bytes, never_more=False)
 
 
 def export_partitioned(df: DataFrame, dest: str, column: str) -> None:
