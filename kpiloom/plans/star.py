@@ -40,16 +40,19 @@ def dim_indicators(clean_indicators: DataFrame) -> DataFrame:
 
 
 def fact_measurements(clean_measurements: DataFrame, dim_ind: DataFrame, dim_ent: DataFrame) -> DataFrame:
-    """Joins on the *measuring* entity, not the indicator's owner."""
-    return star_join(clean_measurements, [(dim_ind, "indicator_id"), (dim_ent, "entity_id")])
+    """Joins on the *measuring* entity, not the indicator's owner.
+
+    Dimensions are measured before joining (see ``lookup``): a dimension under
+    the broadcast limit is broadcast and the fact is never shuffled."""
+    return star_join(clean_measurements, [(dim_ind, "indicator_id"), (dim_ent, "entity_id")], checked=True)
 
 
 def fact_surveys(clean_surveys: DataFrame, dim_ent: DataFrame) -> DataFrame:
-    return star_join(clean_surveys, [(dim_ent, "entity_id")])
+    return star_join(clean_surveys, [(dim_ent, "entity_id")], checked=True)
 
 
 def fact_trainings(clean_trainings: DataFrame, dim_ent: DataFrame) -> DataFrame:
-    return star_join(clean_trainings, [(dim_ent, "entity_id")])
+    return star_join(clean_trainings, [(dim_ent, "entity_id")], checked=True)
 
 
 # Jobs over the raw tables of a data folder.

@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kpiloom.operators.dimensional import small_side
+
 
 # One field after a separator: a quoted field (doubled quotes inside) or an unquoted run.
 FIELD = r',("[^"]*(?:""[^"]*)*"|[^,]*)'
@@ -124,7 +126,7 @@ def bind(headers: DataFrame, data: DataFrame, columns: list[str], keep: tuple[st
 
     A column missing from a file's header is NULL; fields beyond the header are ignored.
     """
-    h = headers.select("file_path", "names")
+    h = small_side(headers.select("file_path", "names"))
     joined = data.join(h, "file_path", "inner")
     positions = F.transform(F.col("names"), lambda _n, i: i + 1)
     values = F.transform(positions, lambda i: F.try_element_at(F.col("fields"), i))

@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kpiloom.operators.dimensional import small_side
+
 BIGINT, DOUBLE, DATE, BOOLEAN, STRING = "bigint", "double", "date", "boolean", "string"
 TYPE_ORDER = (BIGINT, DOUBLE, DATE, BOOLEAN)
 
@@ -49,7 +51,7 @@ def fits_named(value: Column, type_col: Column) -> Column:
 
 def long_fields(headers: DataFrame, data: DataFrame) -> DataFrame:
     """(feed, file_path, record_number, column_name, value) for every field bound to a header name."""
-    h = headers.select("file_path", "names")
+    h = small_side(headers.select("file_path", "names"))
     j = data.join(h, "file_path", "inner")
     pairs = F.transform(
         F.col("names"), lambda n, i: F.struct(n.alias("column_name"), F.try_element_at(F.col("fields"), i + 1).alias("value"))

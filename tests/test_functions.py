@@ -113,3 +113,15 @@ def test_lookup_keeps_unmatched_rows(spark):
 def test_utc_date_ignores_session_zone(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 1, 1, 23, 30),)], "ts timestamp")
     assert df.select(M.utc_date("ts")).first()[0] == dt.date(2024, 1, 1)
+
+
+def test_checked_lookup_without_broadcast_keeps_null_keys(spark):
+    facts = spark.createDataFrame([("a", 1), (None, 2), ("zz", 3)], "k string, v int")
+    dim = spark.createDataFrame([("a", "A")], "k string, name string")
+    spark.conf.set("spark.kpiloom.lookup.broadcastLimitBytes", "0")
+    try:
+        got = sorted((r.v, r.k, r.name) for r in lookup(facts, dim, "k", checked=True).collect())
+    finally:
+        spark.conf.unset("spark.kpiloom.lookup.broadcastLimitBytes")
+    assert got == [(1, "a", "A"), (2, None, None), (3, "zz", None)]
+    assert lookup(facts, dim, "k", checked=True).columns == ["k", "v", "name"]
