@@ -125,3 +125,17 @@ def test_checked_lookup_without_broadcast_keeps_null_keys(spark):
         spark.conf.unset("spark.kpiloom.lookup.broadcastLimitBytes")
     assert got == [(1, "a", "A"), (2, None, None), (3, "zz", None)]
     assert lookup(facts, dim, "k", checked=True).columns == ["k", "v", "name"]
+
+
+def test_exact_median_matches_numpy(spark):
+    import numpy as np
+
+    from kpiloom.operators.quantiles import exact_median
+
+    rng = np.random.default_rng(3)
+    groups = {"a": rng.normal(size=5001), "b": rng.integers(0, 4, size=2000).astype(float),
+              "c": np.array([7.0]), "d": np.array([1.0, 2.0]), "e": np.concatenate([np.zeros(900), np.ones(1100)])}
+    rows = [(g, float(x)) for g, xs in groups.items() for x in xs] + [("a", None)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {r.g: (r.n, r.median) for r in exact_median(df, ["g"], "x").collect()}
+    assert got == {g: (len(xs), float(np.median(xs))) for g, xs in groups.items()}
