@@ -6,7 +6,7 @@ v AS (
       sector DESC NULLS LAST, entity_status DESC NULLS LAST, region DESC NULLS LAST) AS rn FROM h
   ) WHERE rn = 1
 ),
-m AS (SELECT *, CAST(measurement_date + INTERVAL 1 DAY AS TIMESTAMPTZ) AS cutoff FROM {{clean_measurements}}),
+m AS (SELECT *, timezone('UTC', CAST(measurement_date + INTERVAL 1 DAY AS TIMESTAMP)) AS cutoff FROM {{clean_measurements}}),
 k AS (
   SELECT DISTINCT m.entity_id, m.measurement_date,
     coalesce((SELECT max(valid_from) FROM v WHERE v.entity_id = m.entity_id AND v.valid_from < m.cutoff),

@@ -1,7 +1,7 @@
 -- Measurements delivered more than 90 days after their date, per entity and arrival month (DuckDB dialect).
 WITH m AS (
-  SELECT CAST(entity_id AS VARCHAR) AS entity_id, measurement_date, CAST(_ingest_ts AS DATE) AS arrived,
-         CAST(date_diff('day', measurement_date, CAST(_ingest_ts AS DATE)) AS INTEGER) AS lag_days
+  SELECT CAST(entity_id AS VARCHAR) AS entity_id, measurement_date, CAST(timezone('UTC', _ingest_ts) AS DATE) AS arrived,
+         CAST(date_diff('day', measurement_date, CAST(timezone('UTC', _ingest_ts) AS DATE)) AS INTEGER) AS lag_days
   FROM performance_measurements
   WHERE measurement_id IS NOT NULL AND measurement_date IS NOT NULL
 )

@@ -49,7 +49,8 @@ def measurements_as_of(measurements: DataFrame, history: DataFrame) -> DataFrame
         .select("entity_id", "measurement_date")
         .distinct()
     )
-    cutoff = F.to_timestamp(F.date_add("measurement_date", 1))
+    # midnight UTC after the measurement date, whatever the session time zone
+    cutoff = F.timestamp_seconds(F.unix_date(F.date_add("measurement_date", 1)).cast("bigint") * 86400)
     events = keys.select(
         "entity_id", cutoff.alias("_t"), F.lit(0).alias("_kind"), F.lit(None).cast("timestamp").alias("_v"),
         "measurement_date",
