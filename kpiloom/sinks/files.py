@@ -7,7 +7,6 @@ New files always go to a new folder; nothing is overwritten while it is read.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
