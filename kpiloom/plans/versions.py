@@ -5,11 +5,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kpiloom.operators.changes import keyed_change_feed, multiset_change_feed
-from kpiloom.operators.dimensional import latest_per_key, validity_intervals
+from kpiloom.operators.dimensional import broadcast_limit, latest_per_key, payload_bytes, validity_intervals
 from kpiloom.plans import _inputs as I
 from kpiloom.plans import clean as C
 from kpiloom.plans import star
@@ -32,28 +32,79 @@ def entity_history(clean_entities: DataFrame) -> DataFrame:
     return hist.select("entity_id", *ENTITY_ATTRS, "valid_from", "valid_to", "is_current")
 
 
+def _versions_by_stamp(history: DataFrame) -> DataFrame:
+    """One row per (entity_id, valid_from): distinct versions sharing a stamp are
+    resolved to the greatest attributes, so reruns agree."""
+    return history.groupBy("entity_id", "valid_from").agg(
+        F.max(F.struct("entity_name_en", "sector", "entity_status", "region")).alias("_attrs")
+    )
+
+
+def _as_of_attributes(out: DataFrame) -> DataFrame:
+    return out.select(
+        "measurement_id",
+        "entity_id",
+        "measurement_date",
+        "actual_value",
+        "on_target_flag",
+        "version_ts",
+        F.col("_attrs.entity_name_en").alias("entity_name_en"),
+        F.col("_attrs.sector").alias("sector"),
+        F.col("_attrs.entity_status").alias("entity_status"),
+        F.col("_attrs.region").alias("region"),
+    )
+
+
+def _cutoff(date_col: str) -> Column:
+    """Midnight UTC after the date, whatever the session time zone."""
+    return F.timestamp_seconds(F.unix_date(F.date_add(date_col, 1)).cast("bigint") * 86400)
+
+
 def measurements_as_of(measurements: DataFrame, history: DataFrame) -> DataFrame:
     """Each measurement with the entity version in force at the end of its date
     (the earliest version when none was yet).
 
-    The as-of match runs on distinct (entity_id, measurement_date) keys: one
-    window per entity over its dates and version stamps (bounded by the
-    calendar, not by row volume), then two equi-joins bring the version back to
-    every measurement row.
+    Versions become validity intervals, one row per (entity, stamp). When their
+    measured payload fits the broadcast limit they are broadcast and every
+    measurement finds its interval with a broadcast range join: the fact is
+    not shuffled and each row only probes its own entity's intervals.
+    Otherwise the match runs on distinct (entity_id, measurement_date) keys
+    (``_as_of_by_keys``).
     """
-    versions = history.groupBy("entity_id", "valid_from").agg(
-        F.max(F.struct("entity_name_en", "sector", "entity_status", "region")).alias("_attrs")
+    versions = _versions_by_stamp(history)
+    order = Window.partitionBy("entity_id").orderBy("valid_from")
+    intervals = versions.select(
+        F.col("entity_id").alias("_entity"),
+        F.col("valid_from").alias("version_ts"),
+        F.lead("valid_from").over(order).alias("_next"),
+        (F.row_number().over(order) == 1).alias("_first"),
+        "_attrs",
+    )
+    if payload_bytes(intervals) > broadcast_limit(measurements):
+        return _as_of_by_keys(measurements, versions)
+    m = measurements.withColumn("_cutoff", _cutoff("measurement_date"))
+    iv = F.broadcast(intervals)
+    in_force = (
+        (m["entity_id"] == iv["_entity"])
+        & m["_cutoff"].isNotNull()
+        & ((iv["version_ts"] < m["_cutoff"]) | iv["_first"])
+        & (iv["_next"].isNull() | (iv["_next"] >= m["_cutoff"]))
     )
+    return _as_of_attributes(m.join(iv, in_force, "left"))
+
+
+def _as_of_by_keys(measurements: DataFrame, versions: DataFrame) -> DataFrame:
+    """As-of match on distinct (entity_id, measurement_date) keys: one window per
+    entity over its dates and version stamps (bounded by the calendar, not by
+    row volume), then two equi-joins bring the version back to every row."""
     keys = (
         measurements.filter(F.col("entity_id").isNotNull() & F.col("measurement_date").isNotNull())
         .select("entity_id", "measurement_date")
         .distinct()
     )
-    # midnight UTC after the measurement date, whatever the session time zone
-    cutoff = F.timestamp_seconds(F.unix_date(F.date_add("measurement_date", 1)).cast("bigint") * 86400)
     events = keys.select(
-        "entity_id", cutoff.alias("_t"), F.lit(0).alias("_kind"), F.lit(None).cast("timestamp").alias("_v"),
-        "measurement_date",
+        "entity_id", _cutoff("measurement_date").alias("_t"), F.lit(0).alias("_kind"),
+        F.lit(None).cast("timestamp").alias("_v"), "measurement_date",
     ).unionByName(
         versions.select(
             "entity_id", F.col("valid_from").alias("_t"), F.lit(1).alias("_kind"), F.col("valid_from").alias("_v"),
@@ -67,21 +118,8 @@ def measurements_as_of(measurements: DataFrame, history: DataFrame) -> DataFrame
     ).filter(F.col("_kind") == 0)
     matched = matched.select("entity_id", "measurement_date", "version_ts")
     out = measurements.join(matched, ["entity_id", "measurement_date"], "left")
-    out = out.join(
-        versions.withColumnRenamed("valid_from", "version_ts"), ["entity_id", "version_ts"], "left"
-    )
-    return out.select(
-        "measurement_id",
-        "entity_id",
-        "measurement_date",
-        "actual_value",
-        "on_target_flag",
-        "version_ts",
-        F.col("_attrs.entity_name_en").alias("entity_name_en"),
-        F.col("_attrs.sector").alias("sector"),
-        F.col("_attrs.entity_status").alias("entity_status"),
-        F.col("_attrs.region").alias("region"),
-    )
+    out = out.join(versions.withColumnRenamed("valid_from", "version_ts"), ["entity_id", "version_ts"], "left")
+    return _as_of_attributes(out)
 
 
 def snapshot(clean_versions: DataFrame, key: str, as_of: dt.datetime) -> DataFrame:
