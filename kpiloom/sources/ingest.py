@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -119,16 +119,65 @@ class FeedIngest:
             new_entries.write.mode("overwrite").parquet(f"{self.schema_path}/_batch={batch_id}")
             merged = current_schema(spark.read.parquet(self.schema_path).select(*ENTRY_COLUMNS))
             present = headers.select("feed").distinct()
-            layout: dict[str, list[str]] = {}
+            layout: dict[str, list[tuple[str, str]]] = {}
             for r in merged.join(present, "feed", "left_semi").orderBy("feed", "position").collect():
-                layout.setdefault(r["feed"], []).append(r["column_name"])
-            for feed, names in layout.items():
+                layout.setdefault(r["feed"], []).append((r["column_name"], r["data_type"]))
+            for feed, columns in layout.items():
+                names = [n for n, _ in columns]
                 rows = bind_feed(headers, data, feed, names, ("_ingest_ts",))
                 rows.write.mode("overwrite").parquet(f"{self.raw_root}/{feed}.parquet/_batch={batch_id}")
+                self._write_typed(spark, rows, feed, columns, batch_id)
         finally:
             headers.unpersist()
             data.unpersist()
 
+    def _write_typed(self, spark: SparkSession, rows: DataFrame, feed: str, columns: list, batch_id: int) -> None:
+        """The typed raw table: each column cast to the type it was given when first
+        ingested, values that do not fit stored as NULL and counted per column."""
+        obs = Observation(f"drift_{feed}_{batch_id}")
+        drifted = [
+            F.count_if(F.col(n).isNotNull() & ~schema.fits(F.col(n), t)).alias(n) for n, t in columns if t != schema.STRING
+        ]
+        text = rows.observe(obs, *drifted) if drifted else rows
+        typed = text.select(*[schema.typed_column(F.col(n), t).alias(n) for n, t in columns], "_ingest_ts", "_source_file")
+        typed.write.mode("overwrite").parquet(f"{self.typed_root}/{feed}.parquet/_batch={batch_id}")
+        if drifted:
+            counts = [(name, int(value)) for name, value in obs.get.items()]
+            spark.createDataFrame(counts, "column_name string, drifted bigint").write.mode(
+                "overwrite"
+            ).parquet(f"{self.state_root}/drift/feed={feed}/_batch={batch_id}")
+
+    @property
+    def typed_root(self) -> str:
+        return f"{self.raw_root}/_typed"
+
+    def register(self, spark: SparkSession, database: str) -> list[str]:
+        """Expose every ingested feed as a catalog table tagged as the raw layer.
+
+        Tables are external: re-creating one picks up columns added by later
+        deliveries and never touches the data."""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        names = []
+        for feed in [r["feed"] for r in self.feed_schema(spark).select("feed").distinct().collect()]:
+            table = f"{database}.{feed}"
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
+            spark.sql(
+                f"CREATE TABLE {table} USING parquet OPTIONS (mergeSchema 'true') "
+                f"LOCATION '{self.raw_root}/{feed}.parquet' "
+                f"COMMENT 'Raw {feed} records as delivered, one batch folder per ingest micro-batch' "
+                "TBLPROPERTIES ('layer'='bronze', 'quality'='bronze')"
+            )
+            spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+            names.append(table)
+        return names
+
+    def drift_counts(self, spark: SparkSession) -> DataFrame:
+        """Values stored as NULL in the typed raw tables, per feed and column."""
+        drift = spark.read.parquet(f"{self.state_root}/drift").drop("_batch")
+        return drift.groupBy("feed", "column_name").agg(
+            F.sum("drifted").alias("drifted")
+        )
+
     def run(self, spark: SparkSession, max_files_per_trigger: int | None = None) -> None:
         """Read every landing file not read before, then stop (``availableNow``)."""
         reader = spark.readStream.schema(LINES_SCHEMA)

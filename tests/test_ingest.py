@@ -71,3 +71,20 @@ def test_incremental_ingest_reads_each_file_once(spark, tmp_path):
     assert first < later
     schema = {(r.feed, r.column_name): (r.position, r.data_type) for r in job.feed_schema(spark).collect()}
     assert schema[("f", "n")] == (4, "string") and schema[("f", "k")] == (1, "bigint")
+
+
+def test_typed_tables_and_registration(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    job = ingest.FeedIngest(landing=landing, raw_root=f"{out}/raw", state_root=f"{out}/state")
+    lines_df(spark, DELIVERIES).repartition("file_path").write.parquet(landing)
+    job.run(spark)
+    typed = spark.read.option("mergeSchema", "true").parquet(f"{job.typed_root}/f.parquet")
+    types = dict(typed.dtypes)
+    assert types["k"] == "bigint" and types["v"] == "bigint" and types["d"] == "date"
+    assert typed.filter("v IS NULL").count() == 1
+    drift = {(r.feed, r.column_name): r.drifted for r in job.drift_counts(spark).collect()}
+    assert drift[("f", "v")] == 1 and drift[("f", "k")] == 0
+    tables = job.register(spark, "bronze_test")
+    assert sorted(tables) == ["bronze_test.f", "bronze_test.g"]
+    props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES bronze_test.f").collect()}
+    assert props["layer"] == "bronze" and spark.table("bronze_test.f").count() == 5
