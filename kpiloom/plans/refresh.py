@@ -6,11 +6,14 @@ the writes, so the quality report costs no extra scan. Dimensions are written
 before the facts and read back from storage, so the entity dimension is
 computed once for three facts and its exact size is known when the facts are
 planned (a small dimension is broadcast, a large one sort-merge joined).
+Tables that do not depend on each other (the five clean tables, the two
+dimensions, the three facts) are written by concurrent Spark jobs.
 """
 
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -26,6 +29,9 @@ from kpiloom.sources import raw
 
 SILVER, GOLD = "silver", "gold"
 
+# Independent tables of one layer are written by up to this many concurrent Spark jobs.
+MAX_CONCURRENT_WRITES = 5
+
 DIMENSION_KEYS = {star.DIM_ENTITIES: "entity_id", star.DIM_INDICATORS: "indicator_id"}
 
 
@@ -71,16 +77,31 @@ def _publish(spark, wh, layer, table, comment, df, results) -> DataFrame:
     return spark.read.parquet(location)
 
 
+def _in_parallel(tasks: list) -> list:
+    """Run independent table writes as concurrent Spark jobs; results keep task order."""
+    with ThreadPoolExecutor(max_workers=min(len(tasks), MAX_CONCURRENT_WRITES)) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
+
+
 def refresh_silver(spark: SparkSession, raws: dict[str, DataFrame], wh: Warehouse) -> tuple[list, DataFrame]:
-    """Rebuild the five clean tables; returns (written tables, eight-rule report)."""
+    """Rebuild the five clean tables (independent, written concurrently); returns
+    (written tables, eight-rule report)."""
     assert_schemas(raws)
     wh.prepare(spark)
-    results, reports = [], []
-    for table in C.CLEAN_TABLES:
-        obs = Observation(f"rules_{table.name}_{uuid.uuid4().hex[:8]}")
-        df = C.clean(raws[table.raw_table], table, observation=obs)
-        _publish(spark, wh, SILVER, table.name, table.comment, df, results)
-        reports.append(observed_report(spark, obs, list(table.rules), table.name))
+
+    def build(table: C.CleanTable):
+        def task():
+            obs = Observation(f"rules_{table.name}_{uuid.uuid4().hex[:8]}")
+            df = C.clean(raws[table.raw_table], table, observation=obs)
+            written: list = []
+            _publish(spark, wh, SILVER, table.name, table.comment, df, written)
+            return written[0], observed_report(spark, obs, list(table.rules), table.name)
+
+        return task
+
+    done = _in_parallel([build(t) for t in C.CLEAN_TABLES])
+    results = [r for r, _ in done]
+    reports = [rep for _, rep in done]
     report = reports[0]
     for r in reports[1:]:
         report = report.unionByName(r)
@@ -94,19 +115,25 @@ def refresh_silver(spark: SparkSession, raws: dict[str, DataFrame], wh: Warehous
 def refresh_gold(spark: SparkSession, cleans: dict[str, DataFrame], wh: Warehouse) -> list:
     """Rebuild both dimensions, then the three facts, from the clean tables."""
     wh.prepare(spark)
-    results: list = []
-    ent = _publish(spark, wh, GOLD, star.DIM_ENTITIES, star.COMMENTS[star.DIM_ENTITIES],
-                   star.dim_entities(cleans[C.ENTITIES.name]), results)
-    ind = _publish(spark, wh, GOLD, star.DIM_INDICATORS, star.COMMENTS[star.DIM_INDICATORS],
-                   star.dim_indicators(cleans[C.INDICATORS.name]), results)
-    facts = (
-        (star.FACT_MEASUREMENTS, star.fact_measurements(cleans[C.MEASUREMENTS.name], ind, ent)),
-        (star.FACT_SURVEYS, star.fact_surveys(cleans[C.SURVEYS.name], ent)),
-        (star.FACT_TRAININGS, star.fact_trainings(cleans[C.TRAININGS.name], ent)),
-    )
-    for name, df in facts:
-        _publish(spark, wh, GOLD, name, star.COMMENTS[name], df, results)
-    return results
+
+    def publish(name: str, build):
+        def task():
+            written: list = []
+            df = _publish(spark, wh, GOLD, name, star.COMMENTS[name], build(), written)
+            return written[0], df
+
+        return task
+
+    (ent_row, ent), (ind_row, ind) = _in_parallel([
+        publish(star.DIM_ENTITIES, lambda: star.dim_entities(cleans[C.ENTITIES.name])),
+        publish(star.DIM_INDICATORS, lambda: star.dim_indicators(cleans[C.INDICATORS.name])),
+    ])
+    facts = _in_parallel([
+        publish(star.FACT_MEASUREMENTS, lambda: star.fact_measurements(cleans[C.MEASUREMENTS.name], ind, ent)),
+        publish(star.FACT_SURVEYS, lambda: star.fact_surveys(cleans[C.SURVEYS.name], ent)),
+        publish(star.FACT_TRAININGS, lambda: star.fact_trainings(cleans[C.TRAININGS.name], ent)),
+    ])
+    return [ent_row, ind_row] + [row for row, _ in facts]
 
 
 def refresh_all(spark: SparkSession, raws: dict[str, DataFrame], wh: Warehouse) -> tuple[list, DataFrame]:
