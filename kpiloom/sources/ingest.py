@@ -19,6 +19,7 @@ Raw tables keep values as delivered text, bound to columns by header name, plus
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -122,11 +123,17 @@ class FeedIngest:
             layout: dict[str, list[tuple[str, str]]] = {}
             for r in merged.join(present, "feed", "left_semi").orderBy("feed", "position").collect():
                 layout.setdefault(r["feed"], []).append((r["column_name"], r["data_type"]))
-            for feed, columns in layout.items():
+
+            def write_feed(feed: str, columns: list) -> None:
                 names = [n for n, _ in columns]
                 rows = bind_feed(headers, data, feed, names, ("_ingest_ts",))
                 rows.write.mode("overwrite").parquet(f"{self.raw_root}/{feed}.parquet/_batch={batch_id}")
                 self._write_typed(spark, rows, feed, columns, batch_id)
+
+            # feeds are independent: their writes run as concurrent Spark jobs
+            with ThreadPoolExecutor(max_workers=max(1, len(layout))) as pool:
+                for f in [pool.submit(write_feed, feed, columns) for feed, columns in layout.items()]:
+                    f.result()
         finally:
             headers.unpersist()
             data.unpersist()
