@@ -95,6 +95,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         "ingest_schema_evolution": feeds.ingest_schema_evolution_job,
         "ingest_infer_types": feeds.ingest_infer_types_job,
         "ingest_type_drift": feeds.ingest_type_drift_job,
+        "ingest_drift_counts": feeds.ingest_drift_counts_job,
         "ingest_incremental": streams.ingest_incremental_job,
         "stream_clean_measurements": streams.stream_clean_measurements_job,
         "stream_fact_surveys": streams.stream_fact_surveys_job,

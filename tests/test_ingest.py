@@ -88,3 +88,16 @@ def test_typed_tables_and_registration(spark, tmp_path):
     assert sorted(tables) == ["bronze_test.f", "bronze_test.g"]
     props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES bronze_test.f").collect()}
     assert props["layer"] == "bronze" and spark.table("bronze_test.f").count() == 5
+
+
+def test_drift_counts_agree_with_drift_report(spark):
+    import os
+
+    from tests.conftest import data_dir
+
+    folder = data_dir("odd")
+    if not os.path.isdir(folder):
+        return
+    counts = {(r.feed, r.column_name): r.drifted for r in feeds.ingest_drift_counts_job(spark, folder).collect()}
+    report = feeds.ingest_type_drift_job(spark, folder).groupBy("feed", "column_name").count().collect()
+    assert {k: v for k, v in counts.items() if v} == {(r.feed, r.column_name): r["count"] for r in report}
