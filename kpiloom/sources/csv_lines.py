@@ -128,9 +128,12 @@ def bind(headers: DataFrame, data: DataFrame, columns: list[str], keep: tuple[st
     """
     h = small_side(headers.select("file_path", "names"))
     joined = data.join(h, "file_path", "inner")
-    positions = F.transform(F.col("names"), lambda _n, i: i + 1)
-    values = F.transform(positions, lambda i: F.try_element_at(F.col("fields"), i))
-    joined = joined.withColumn("_row", F.map_from_arrays(F.col("names"), values))
+    # name -> value pairs; a name repeated in a header keeps its first field
+    pairs = F.transform(
+        F.col("names"), lambda n, i: F.struct(n.alias("k"), F.try_element_at(F.col("fields"), i + 1).alias("v"))
+    )
+    first = F.filter(pairs, lambda p, i: F.array_position(F.col("names"), p["k"]) == i + 1)
+    joined = joined.withColumn("_row", F.map_from_entries(first))
     return joined.select(
         "file_path", *keep, "record_number", *[F.col("_row").getItem(c).alias(c) for c in columns]
     )

@@ -81,3 +81,12 @@ def test_values_bind_by_header_name(spark):
     headers, data = csv_lines.parse(df)
     got = sorted(tuple(r)[2:] for r in csv_lines.bind(headers, data, ["k", "v", "n"]).collect())
     assert got == [("1", "x", None), ("2", "y", "new")]
+
+
+def test_repeated_header_name_keeps_first_field(spark):
+    # made-up delivery whose header names one column twice
+    rows = [("a", 1, "k,v,k"), ("a", 2, "1,x,2")]
+    df = spark.createDataFrame(rows, "file_path string, line_number bigint, line string")
+    headers, data = csv_lines.parse(df)
+    got = [tuple(r)[2:] for r in csv_lines.bind(headers, data, ["k", "v"]).collect()]
+    assert got == [("1", "x")]
