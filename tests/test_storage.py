@@ -105,3 +105,16 @@ def test_as_of_paths_agree(spark, raws):
     broadcast = spark_rows(versions.measurements_as_of(m, hist))
     keyed = spark_rows(versions._as_of_by_keys(m, versions._versions_by_stamp(hist)))
     assert broadcast == keyed
+
+
+def test_compact_table_switches_location_and_keeps_tags(spark, raws, tmp_path):
+    from kpiloom.sinks import tables as T
+
+    spec = T.TableSpec("compact_t.measurements", "raw measurements", {"layer": "bronze", "quality": "bronze"})
+    spark.sql("CREATE DATABASE IF NOT EXISTS compact_t")
+    rows, _, before = T.publish(spark, raws[raw.MEASUREMENTS].repartition(12), spec, str(tmp_path))
+    after = maintenance.compact_table(spark, spec.name, str(tmp_path), target_bytes=10 * 1024 * 1024)
+    assert after != before and T.current_location(spark, spec.name).endswith(after.rsplit("/", 1)[-1])
+    assert files.folder_size(spark, after)[0] < files.folder_size(spark, before)[0]
+    assert spark.table(spec.name).count() == rows
+    assert T.table_metadata(spark, spec.name)["properties"]["layer"] == "bronze"
