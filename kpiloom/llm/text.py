@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kpiloom.session import work_dir
+
 WHITE_SPACE = " \t\n\x0b\f\r"
 GAP = "[ \\t-\\r]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -36,3 +38,14 @@ def words(text: Column) -> Column:
 def packed(df: DataFrame, name: str = "_row") -> Column:
     """All columns of ``df`` as one struct, so that columns added later cannot clash with them."""
     return F.struct(*[df[f"`{c}`"] for c in df.columns]).alias(name)
+
+
+def settle(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read back.
+
+    Later steps do not work it out again, lost executors do not lose it, and Spark knows
+    its true size when it chooses a join.
+    """
+    path = f"{work_dir(spark, 'corpus')}/{name}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
