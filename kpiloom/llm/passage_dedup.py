@@ -18,6 +18,7 @@ are, as do texts without an id. Rows that share an id do not affect each other.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,10 @@ from kpiloom.llm.tokens import BASE, BYTE_VALUES, mixed, pieces, powers
 LENGTH, GRAM = 50, 20
 #: Bytes of text for each bucket of anchors.
 BUCKET = 16_000_000
+#: Indexes for each bucket, so that one fits into the processor's cache and a task's memory.
+INDEXES = 4
+#: Pieces of text whose contexts are packed together.
+PACKED_PIECES = 12
 LOW = np.uint64(0xFFFFFFFF)
 #: What is known of each context: its document, start and length there, anchor and hash.
 CONTEXT = np.dtype([("id", "<i8"), ("text", "<i8"), ("start", "<i4"), ("size", "<i4"), ("anchor", "<u4"), ("hash", "<u4")])
@@ -105,16 +110,16 @@ def dealt_contexts(texts: DataFrame, buckets: int) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             key, text = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            parts = [np.zeros(0, CONTEXT)]
-            high = [np.zeros(0, np.int64)]
-            for first, _, data, bounds in pieces(batch.column(2)):
-                row, start, size, anchor, whole = contexts(data, bounds)
-                part = np.empty(len(row), CONTEXT)
-                part["id"], part["text"], part["start"], part["size"] = key[first + row], text[first + row], start - bounds[row], size
-                part["anchor"], part["hash"] = anchor & LOW, whole & LOW
-                parts.append(part)
-                high.append(((anchor >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64))
-            yield batch_of(packed_by(np.concatenate(high), *column_bytes(np.concatenate(parts))), CONTEXT)
+            for some in batched(pieces(batch.column(2)), PACKED_PIECES):
+                parts, high = [], []
+                for first, _, data, bounds in some:
+                    row, start, size, anchor, whole = contexts(data, bounds)
+                    part = np.empty(len(row), CONTEXT)
+                    part["id"], part["text"], part["start"], part["size"] = key[first + row], text[first + row], start - bounds[row], size
+                    part["anchor"], part["hash"] = anchor & LOW, whole & LOW
+                    parts.append(part)
+                    high.append(((anchor >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64))
+                yield batch_of(packed_by(np.concatenate(high), *column_bytes(np.concatenate(parts))), CONTEXT)
 
     return texts.mapInArrow(deal, columns_of(CONTEXT))
 
@@ -142,8 +147,9 @@ def judged_contexts(dealt: DataFrame, buckets: int) -> DataFrame:
         out = np.empty(len(kept), VERDICT)
         for name in ("id", "text", "start", "size", "anchor"):
             out[name] = kept[name]
-        out["to"] = np.where(gone, -1, rows.column("bucket")[0].as_py())[gone | contested]
-        target = (mixed(out["id"].view(np.uint64) if out["id"].flags.contiguous else np.ascontiguousarray(out["id"]).view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+        index = rows.column("bucket")[0].as_py() * INDEXES + (anchor % INDEXES).astype(np.int64)
+        out["to"] = np.where(gone, -1, index)[gone | contested]
+        target = (mixed(out["id"].astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
         return pa.Table.from_batches([batch_of(packed_by(target, *column_bytes(out)), VERDICT)])
 
     return dealt.groupBy("bucket").applyInArrow(judge, columns_of(VERDICT))

@@ -26,7 +26,7 @@ class RunIndex:
         inside[ends] = False
         symbol[inside] = data.astype(np.int64) + 1
         left = ends[text] - np.arange(n)
-        order, same = self.sort(symbol, left, text, length)
+        order, same = self.sort(symbol, left, length)
         first = np.concatenate([[0], np.cumsum(size + 1)[:-1]])
         before = np.where(order == first[text[order]], 0, symbol[order - 1])
 
@@ -46,22 +46,38 @@ class RunIndex:
         self.low, self.high, self.least = heads[shared], np.append(heads[1:], n)[shared], least[shared]
 
     @staticmethod
-    def sort(symbol: np.ndarray, left: np.ndarray, text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Suffixes in order, and whether each begins with the same ``length`` bytes as the one before."""
+    def sort(symbol: np.ndarray, left: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Suffixes in order, and whether each begins with the same ``length`` bytes as the one before.
+
+        Ranks by the first few bytes combine, two or three at a time, into ranks by longer prefixes.
+        """
         n = len(symbol)
         at = np.arange(n)
-        rank, width = symbol, 1
-        ahead = lambda r, k: np.where(left >= k, r[np.minimum(at + k, n - 1)], 0)
-        while width <= max(length, left.max()):
-            if width <= length < 2 * width:
-                half = rank, ahead(rank, length - width)
-            pair = rank * (int(rank.max()) + 1) + ahead(rank, width)
-            rank = pair if width == 1 else np.unique(pair, return_inverse=True)[1]
-            width *= 2
-        order = np.lexsort((text, rank))
+        ahead = lambda of, k: np.where(left >= k, of[np.minimum(at + k, n - 1)], 0)
+        rank, base, width, times = symbol, 512, 1, min(7, length)
+        while True:
+            key = rank
+            for k in range(1, times):
+                key = key * base + ahead(rank, k * width)
+            width *= times
+            # Rows stand in order of their texts, so a stable sort leaves equal suffixes in that order.
+            by_key = np.argsort(key, kind="stable" if width > left.max() else "quicksort")
+            if width > max(length, left.max()):
+                break
+            key = key[by_key]
+            rank = np.zeros(n, np.int64)
+            rank[by_key[1:]] = np.cumsum(key[1:] != key[:-1])
+            if width <= length:
+                prefix = [ahead(rank, k) for k in {*range(0, length - width, width), length - width}]
+            base = int(rank.max()) + 1
+            times = 3 if base < 2**21 else 2
         same = np.zeros(n, bool)
-        a, b, long = half[0][order], half[1][order], left[order] >= length
-        same[1:] = (a[1:] == a[:-1]) & (b[1:] == b[:-1]) & long[1:] & long[:-1]
+        order = by_key
+        long = left[order] >= length
+        same[1:] = long[1:] & long[:-1]
+        for part in prefix:
+            part = part[order]
+            same[1:] &= part[1:] == part[:-1]
         return order, same
 
     def earlier(self) -> tuple[np.ndarray, np.ndarray]:

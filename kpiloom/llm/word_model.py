@@ -20,6 +20,7 @@ one by one.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -38,6 +39,8 @@ WORD_SHARE = 2.5e-7
 LEAST_GAIN = 20.0
 #: Weight of the shorter state, in tokens, when a state's counts are smoothed.
 PRIOR = 5.0
+#: Pieces of text counted together in a task.
+COUNTED_PIECES = 16
 END = np.uint64(0x1D8AF066)
 
 
@@ -80,7 +83,7 @@ COUNT_COLUMNS = ["code", "state", "tail", "last", "n"]
 def sequences(code: np.ndarray, row: np.ndarray, length: int, known: np.ndarray | None) -> np.ndarray:
     """Hashes of sequences whose parts are ``known``, of all but their last and first token, and of the last one."""
     if known is None:
-        return np.stack([code, code, code, code])
+        return np.broadcast_to(code, (4, len(code)))
     part, at = grams(code, row, length - 1) if length > 2 else (code, np.arange(len(code)))
     parts = np.zeros(len(code) + 1, np.uint64)
     frequent = np.zeros(len(code) + 1, bool)
@@ -97,9 +100,9 @@ def counted(texts: DataFrame, length: int = 1, known: np.ndarray | None = None)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [sequences(code, row, length, known) for _, _, code, row in token_stream(batch.column(0))]
-            if found:
-                rows = np.concatenate(found, axis=1)
+            for some in batched(token_stream(batch.column(0)), COUNTED_PIECES):
+                parts = [sequences(code, row, length, known) for _, _, code, row in some]
+                rows = np.concatenate(parts, axis=1) if known is not None else np.broadcast_to(np.concatenate([p[0] for p in parts]), (4, sum(p.shape[1] for p in parts)))
                 _, first, n = np.unique(rows[0], return_index=True, return_counts=True)
                 columns = [pa.array(r) for r in rows[:, first].view(np.int64)]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(n)], COUNT_COLUMNS)
