@@ -4,12 +4,13 @@ Texts with the same shingles are one set. Shingles are dealt into buckets by has
 count the sets that hold them. Two sets this similar must share one of the first
 shingles of each, in any order that holds for all sets. Here several orders all put the
 rarest shingles first and break ties differently: a set whose first shingles occur
-nowhere else has no partner, and a pair must share a first shingle under every order
-before its sets are compared.
+nowhere else has no partner, and a pair must share a first shingle under every order,
+early enough for the rest to suffice, before its sets are compared.
 
 Groups of many near copies do not make all pairs. Each set is first compared with
-the leader of those that have its smallest shingle under some hash. Only sets that
-this leaves in different components are paired by their first shingles.
+a leader, drawn by hash, of those that have its smallest shingle under some hash, then
+with a few for each of its first shingles. Only sets that this leaves in different
+components are paired by all their first shingles.
 
 NULL, empty and blank texts have no shingles and link with nothing; texts of one to
 four words have their whole sequence as one shingle. Repeated rows are copies of each
@@ -34,6 +35,7 @@ SHINGLE = 5
 SIMILAR = 80
 ORDERS = 3
 LEADERS = 4
+LED = 16
 #: Shingles that one task holds at a time.
 BUCKET = 2_000_000
 LOW = np.uint64(0xFFFFFFFF)
@@ -163,17 +165,17 @@ def first_shingles(shared: DataFrame) -> DataFrame:
             hashes = [mixed(held * ORDER_VALUES[k]) for k in range(max(ORDERS, LEADERS))]
             firsts = [held[np.lexsort((h, n[a:b]))[:least]].view(np.int64) for h in hashes[:ORDERS]]
             lowest = np.array([h.min() for h in hashes[:LEADERS]]).view(np.int64)
-            out.append((int(own[a].view(np.int64)), total, np.sort(held).tobytes(), lowest, *firsts))
-        columns = list(zip(*out, strict=True)) or [()] * (4 + ORDERS)
-        kinds = [pa.int64(), pa.int64(), pa.binary(), *[pa.list_(pa.int64())] * (1 + ORDERS)]
-        return pa.table([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["set", "n", "shingles", "lowest", *[f"first{k}" for k in range(ORDERS)]])
+            out.append((int(own[a].view(np.int64)), total, total - (b - a), np.sort(held).tobytes(), lowest, *firsts))
+        columns = list(zip(*out, strict=True)) or [()] * (5 + ORDERS)
+        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), *[pa.list_(pa.int64())] * (1 + ORDERS)]
+        return pa.table([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["set", "n", "alone", "shingles", "lowest", *[f"first{k}" for k in range(ORDERS)]])
 
-    return shared.groupBy("bucket").applyInArrow(choose, f"set long, n long, shingles binary, lowest array<long>, {prefixes}")
+    return shared.groupBy("bucket").applyInArrow(choose, f"set long, n long, alone long, shingles binary, lowest array<long>, {prefixes}")
 
 
 def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` that share a first shingle by every order and are similar enough."""
-    side = lambda s: sets.select(*[F.col(c).alias(f"{c}_{s}") for c in sets.columns if c != "lowest"]).withColumnRenamed(f"set_{s}", s)
+    side = lambda s: sets.select(*[F.col(c).alias(f"{c}_{s}") for c in sets.columns if c not in ("lowest", "alone")]).withColumnRenamed(f"set_{s}", s)
     both = pairs.join(side("a"), "a").join(side("b"), "b")
     for k in range(ORDERS):
         both = both.filter(F.arrays_overlap(f"first{k}_a", f"first{k}_b"))
@@ -188,22 +190,42 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.select("a", "b", "n_a", "n_b", "shingles_a", "shingles_b").mapInArrow(verify, "a long, b long")
 
 
+def pairs_apart(sets: DataFrame, groups: DataFrame, led: bool) -> DataFrame:
+    """Pairs of sets in different components that share a first shingle early enough.
+
+    ``led`` pairs sets only with ``LED`` of those that hold the shingle, drawn by hash.
+    """
+    placed = sets.join(groups, sets["set"] == groups["node"], "left").select(
+        "set", "n", "alone", F.coalesce("component", "set").alias("component"), F.posexplode("first0").alias("at", "shingle")
+    )
+    # From its first common shingle on, a pair has no more in common than either set has left.
+    placed = settle(sets.sparkSession, placed.withColumn("left", F.col("n") - F.col("alone") - F.col("at")), "first-shingles")
+    apart = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    held = placed.join(apart.filter("low < high").select("shingle"), "shingle")
+    x, y = held.alias("x"), held.alias("y")
+    enough = (100 + SIMILAR) * F.least("x.left", "y.left") >= SIMILAR * (F.col("x.n") + F.col("y.n"))
+    close = enough & (100 * F.least("x.n", "y.n") >= SIMILAR * F.greatest("x.n", "y.n"))
+    if led:
+        draw = F.xxhash64("set", "shingle")
+        leaders = held.groupBy("shingle", F.pmod(draw, F.lit(LED)).alias("slot")).agg(F.min_by("set", draw).alias("set"))
+        x = held.join(leaders.drop("slot"), ["shingle", "set"]).alias("x")
+        chosen = F.col("x.component") != F.col("y.component")
+    else:
+        chosen = F.col("x.component") < F.col("y.component")
+    return x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & close & chosen).select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct()
+
+
 def linked_sets(sets: DataFrame) -> DataFrame:
     """``node`` and ``component`` of all sets that link with another one."""
     spark = sets.sparkSession
     keys = sets.select("set", F.posexplode("lowest").alias("hash", "key"))
-    leaders = keys.groupBy("hash", "key").agg(F.min("set").alias("a"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    leaders = keys.groupBy("hash", "key").agg(F.min_by("set", F.xxhash64("set", "hash", "key")).alias("a"), F.count("*").alias("n")).filter("n > 1").drop("n")
     pairs = keys.join(leaders, ["hash", "key"]).filter("a <> set").select("a", F.col("set").alias("b")).distinct()
     links = settle(spark, similar(pairs, sets), "leader-links")
-    groups = components(links)
-    placed = sets.join(groups, sets["set"] == groups["node"], "left").select("set", "n", F.coalesce("component", "set").alias("component"), F.explode("first0").alias("shingle"))
-    placed = settle(spark, placed, "first-shingles")
-    apart = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("shingle")
-    held = placed.join(apart, "shingle")
-    x, y = held.alias("x"), held.alias("y")
-    close = (100 * F.least("x.n", "y.n") >= SIMILAR * F.greatest("x.n", "y.n")) & (F.col("x.component") < F.col("y.component"))
-    rest = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & close).select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct()
-    return components(links.union(similar(rest, sets)))
+    for led in (True, False):
+        rest = pairs_apart(sets, components(links), led)
+        links = settle(spark, links.union(similar(rest, sets)), "links-so-far")
+    return components(links)
 
 
 def join_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
