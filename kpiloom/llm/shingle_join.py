@@ -20,6 +20,7 @@ other. A component's id ignores NULL ids, and is NULL only where all are.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,8 @@ LEADERS = 4
 LED = 16
 #: Shingles that one task holds at a time.
 BUCKET = 2_000_000
+#: Pieces of text whose shingles are packed together, which bounds a task's memory.
+PACKED_PIECES = 10
 LOW = np.uint64(0xFFFFFFFF)
 SET_COLUMNS = "bucket int, sets binary, sizes binary, counts binary, shingles binary, frequency binary"
 SET_NAMES = [c.split()[0] for c in SET_COLUMNS.split(", ")]
@@ -113,14 +116,15 @@ def dealt_shingles(docs: DataFrame, text: str, buckets: int) -> DataFrame:
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen: set[int] = set()
-            parts = []
-            for first, last, data, bounds in pieces(batch.column(0)):
-                row, code = shingle_sets(data, bounds)
-                size, own = signatures(row, code, last - first)
-                new = np.array([not (s in seen or seen.add(s)) for s in own.tolist()], bool)[row]
-                parts.append((own[row[new]], size[row[new]], code[new]))
-            own, size, code = (np.concatenate(x) for x in zip(*parts, strict=True))
-            yield deal((code >> np.uint64(32)) % np.uint64(buckets), own, size, (code & LOW).astype(np.uint32), None)
+            for some in batched(pieces(batch.column(0)), PACKED_PIECES):
+                parts = []
+                for first, last, data, bounds in some:
+                    row, code = shingle_sets(data, bounds)
+                    size, own = signatures(row, code, last - first)
+                    new = np.array([not (s in seen or seen.add(s)) for s in own.tolist()], bool)[row]
+                    parts.append((own[row[new]], size[row[new]], code[new]))
+                own, size, code = (np.concatenate(x) for x in zip(*parts, strict=True))
+                yield deal((code >> np.uint64(32)) % np.uint64(buckets), own, size, (code & LOW).astype(np.uint32), None)
 
     return docs.select(docs[text]).mapInArrow(spread, SET_COLUMNS)
 
