@@ -122,7 +122,8 @@ def approx_score_quantiles(surveys: DataFrame, accuracy: int = 10000) -> DataFra
 
 def survey_drivers(surveys: DataFrame) -> DataFrame:
     """Pearson correlation of each clamped score with the recommend flag (1/0),
-    per service category, from one pass of sums (partial aggregation)."""
+    per service category, from one pass of sums (partial aggregation). Scores that a
+    category never gave stay, with n = 0 and no correlation."""
     s = surveys.filter(F.col("would_recommend_flag").isNotNull()).withColumn(
         "_y", F.col("would_recommend_flag").cast("double")
     )
@@ -131,9 +132,9 @@ def survey_drivers(surveys: DataFrame) -> DataFrame:
         "_y",
         F.explode(F.array(*[F.struct(F.lit(c).alias("score_name"), F.col(c).alias("x")) for c in SCORES])).alias("p"),
     ).select("service_category", "_y", "p.score_name", "p.x")
-    long = long.filter(F.col("x").isNotNull())
+    long = long.withColumn("_y", F.when(F.col("x").isNotNull(), F.col("_y")))
     agg = long.groupBy("service_category", "score_name").agg(
-        F.count(F.lit(1)).alias("n"),
+        F.count("x").alias("n"),
         F.covar_pop("x", "_y").alias("_cov"),
         (F.stddev_pop("x") * F.stddev_pop("_y")).alias("_sd"),
     )

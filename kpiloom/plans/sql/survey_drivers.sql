@@ -8,7 +8,7 @@ long AS (
   UNION ALL SELECT service_category, 'communication_score', communication_score, y FROM s
   UNION ALL SELECT service_category, 'digital_experience_score', digital_experience_score, y FROM s
 )
-SELECT service_category, score_name, count(*) AS n,
-       CASE WHEN count(*) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN covar_pop(x, y) / (stddev_pop(x) * stddev_pop(y)) END AS correlation
-FROM long WHERE x IS NOT NULL
+SELECT service_category, score_name, count(x) AS n,
+       CASE WHEN count(x) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN covar_pop(x, y) / (stddev_pop(x) * stddev_pop(y)) END AS correlation
+FROM (SELECT service_category, score_name, x, CASE WHEN x IS NOT NULL THEN y END AS y FROM long)
 GROUP BY service_category, score_name

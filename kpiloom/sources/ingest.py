@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from kpiloom.sources import csv_lines, schema
+from kpiloom.sources.raw import if_written
 
 LINES_SCHEMA = StructType(
     [
@@ -98,10 +99,8 @@ class FeedIngest:
         return f"{self.state_root}/schema"
 
     def remembered(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            return spark.read.parquet(self.schema_path).select(*ENTRY_COLUMNS)
-        except Exception:
-            return None
+        stored = if_written(lambda: spark.read.parquet(self.schema_path))
+        return None if stored is None else stored.select(*ENTRY_COLUMNS)
 
     def feed_schema(self, spark: SparkSession) -> DataFrame:
         entries = self.remembered(spark)

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from kpiloom.operators.dimensional import latest_per_key
 from kpiloom.operators.quality import observed_report, rule_report
+from kpiloom.sources.raw import if_written
 from kpiloom.plans import clean as C
 from kpiloom.plans import star
 
@@ -40,10 +41,10 @@ def _batch_dir(root: str, batch_id: int) -> str:
 
 def _previous_version(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
     """The newest snapshot written by an earlier micro-batch (None before the first)."""
-    try:
-        versions = spark.read.parquet(root).filter(F.col("_version") < batch_id)
-    except Exception:
+    stored = if_written(lambda: spark.read.parquet(root))
+    if stored is None:
         return None
+    versions = stored.filter(F.col("_version") < batch_id)
     last = versions.agg(F.max("_version")).first()[0]
     return None if last is None else versions.filter(F.col("_version") == last).drop("_version")
 
@@ -144,14 +145,11 @@ def dedup(spark: SparkSession, job: StreamJob, raw_schema, key: str = "measureme
         rows = batch.filter(F.col(key).isNotNull()).select(*columns)
         w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_last() for c in ("_ingest_ts", *columns)])
         first = rows.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r").cache()
-        try:
-            bounds = first.agg(F.min(key), F.max(key)).first()
-            earlier = s.read.parquet(passed_root).filter(
-                (F.col("_batch") < batch_id) & F.col(key).between(bounds[0], bounds[1])
-            ).select(key)
+        passed, fresh = if_written(lambda: s.read.parquet(passed_root)), first
+        if passed is not None:
+            low, high = first.agg(F.min(key), F.max(key)).first()
+            earlier = passed.filter((F.col("_batch") < batch_id) & F.col(key).between(low, high)).select(key)
             fresh = first.join(earlier, key, "left_anti")
-        except Exception:
-            fresh = first
         fresh.write.mode("overwrite").parquet(_batch_dir(passed_root, batch_id))
         first.unpersist()
 
