@@ -28,56 +28,24 @@ def latest_per_key(df: DataFrame, key: str | list[str], ts: str) -> DataFrame:
     )
 
 
-# Largest dimension payload (bytes of its values as text) that lookups broadcast;
-# set per session with this Spark setting.
-BROADCAST_LIMIT_CONF = "spark.kpiloom.lookup.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
-
-
-def payload_bytes(df: DataFrame) -> int:
-    """An upper estimate of a table's in-memory payload: the text length of every
-    value plus a per-row overhead, from one aggregation over the table."""
-    width = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in df.columns), F.lit(16))
-    return int(df.agg(F.sum(width)).first()[0] or 0)
-
-
-def broadcast_limit(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get(BROADCAST_LIMIT_CONF, str(DEFAULT_BROADCAST_LIMIT)))
-
-
-def small_side(df: DataFrame) -> DataFrame:
-    """``df`` marked for broadcast when its measured payload is under the session's limit."""
-    return F.broadcast(df) if payload_bytes(df) <= broadcast_limit(df) else df
-
-
-def lookup(fact: DataFrame, dim: DataFrame, key: str, checked: bool = False) -> DataFrame:
+def lookup(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Left outer equi-join: every fact row stays once (dimension keys are unique);
     a NULL or unknown key gets NULL attributes. The key comes first.
 
-    Unchecked, no strategy is forced: adaptive execution broadcasts a dimension
-    measured under Spark's threshold and otherwise sort-merge joins, splitting
-    skewed fact partitions. Checked, the dimension's payload is measured first:
-    under the session's broadcast limit it is broadcast, so the fact is never
-    shuffled; above it the join shuffles, with NULL-key fact rows kept out of
-    the shuffle (they cannot match and would all land in one task).
+    No strategy is forced: adaptive execution broadcasts a dimension measured under
+    Spark's threshold and otherwise sort-merge joins, splitting skewed fact
+    partitions (rows without a key included).
     """
     clash = (set(fact.columns) & set(dim.columns)) - {key}
     if clash:
         raise ValueError(f"columns present on both sides of the {key} lookup: {sorted(clash)}")
-    if not checked:
-        return fact.join(dim, on=key, how="left")
-    if payload_bytes(dim) <= broadcast_limit(fact):
-        return fact.join(F.broadcast(dim), on=key, how="left")
-    attrs = [F.lit(None).cast(f.dataType).alias(f.name) for f in dim.schema.fields if f.name != key]
-    keyed = fact.filter(F.col(key).isNotNull()).join(dim, on=key, how="left")
-    unkeyed = fact.filter(F.col(key).isNull()).select(key, *[c for c in fact.columns if c != key], *attrs)
-    return keyed.unionByName(unkeyed)
+    return fact.join(dim, on=key, how="left")
 
 
-def star_join(fact: DataFrame, lookups: list[tuple[DataFrame, str]], checked: bool = False) -> DataFrame:
+def star_join(fact: DataFrame, lookups: list[tuple[DataFrame, str]]) -> DataFrame:
     """Chained lookups; the last key ends up first."""
     for dim, key in lookups:
-        fact = lookup(fact, dim, key, checked)
+        fact = lookup(fact, dim, key)
     return fact
 
 

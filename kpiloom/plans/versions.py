@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kpiloom.operators.changes import keyed_change_feed, multiset_change_feed
-from kpiloom.operators.dimensional import broadcast_limit, latest_per_key, payload_bytes, validity_intervals
+from kpiloom.operators.dimensional import latest_per_key, validity_intervals
 from kpiloom.plans import _inputs as I
 from kpiloom.plans import clean as C
 from kpiloom.plans import star
@@ -64,12 +64,9 @@ def measurements_as_of(measurements: DataFrame, history: DataFrame) -> DataFrame
     """Each measurement with the entity version in force at the end of its date
     (the earliest version when none was yet).
 
-    Versions become validity intervals, one row per (entity, stamp). When their
-    measured payload fits the broadcast limit they are broadcast and every
-    measurement finds its interval with a broadcast range join: the fact is
-    not shuffled and each row only probes its own entity's intervals.
-    Otherwise the match runs on distinct (entity_id, measurement_date) keys
-    (``_as_of_by_keys``).
+    Versions become validity intervals, one row per (entity, stamp), and each
+    measurement is joined to the interval of its own entity that holds its date.
+    Spark broadcasts the intervals if they are small enough.
     """
     versions = _versions_by_stamp(history)
     order = Window.partitionBy("entity_id").orderBy("valid_from")
@@ -80,10 +77,8 @@ def measurements_as_of(measurements: DataFrame, history: DataFrame) -> DataFrame
         (F.row_number().over(order) == 1).alias("_first"),
         "_attrs",
     )
-    if payload_bytes(intervals) > broadcast_limit(measurements):
-        return _as_of_by_keys(measurements, versions)
     m = measurements.withColumn("_cutoff", _cutoff("measurement_date"))
-    iv = F.broadcast(intervals)
+    iv = intervals
     in_force = (
         (m["entity_id"] == iv["_entity"])
         & m["_cutoff"].isNotNull()
@@ -93,35 +88,6 @@ def measurements_as_of(measurements: DataFrame, history: DataFrame) -> DataFrame
     return _as_of_attributes(m.join(iv, in_force, "left"))
 
 
-def _as_of_by_keys(measurements: DataFrame, versions: DataFrame) -> DataFrame:
-    """As-of match on distinct (entity_id, measurement_date) keys: one window per
-    entity over its dates and version stamps (bounded by the calendar, not by
-    row volume), then two equi-joins bring the version back to every row."""
-    keys = (
-        measurements.filter(F.col("entity_id").isNotNull() & F.col("measurement_date").isNotNull())
-        .select("entity_id", "measurement_date")
-        .distinct()
-    )
-    events = keys.select(
-        "entity_id", _cutoff("measurement_date").alias("_t"), F.lit(0).alias("_kind"),
-        F.lit(None).cast("timestamp").alias("_v"), "measurement_date",
-    ).unionByName(
-        versions.select(
-            "entity_id", F.col("valid_from").alias("_t"), F.lit(1).alias("_kind"), F.col("valid_from").alias("_v"),
-            F.lit(None).cast("date").alias("measurement_date"),
-        )
-    )
-    w = Window.partitionBy("entity_id").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, -1)
-    first = Window.partitionBy("entity_id")
-    matched = events.withColumn(
-        "version_ts", F.coalesce(F.last("_v", ignorenulls=True).over(w), F.min("_v").over(first))
-    ).filter(F.col("_kind") == 0)
-    matched = matched.select("entity_id", "measurement_date", "version_ts")
-    out = measurements.join(matched, ["entity_id", "measurement_date"], "left")
-    out = out.join(versions.withColumnRenamed("valid_from", "version_ts"), ["entity_id", "version_ts"], "left")
-    return _as_of_attributes(out)
-
-
 def snapshot(clean_versions: DataFrame, key: str, as_of: dt.datetime) -> DataFrame:
     """The type-1 dimension as it stood at ``as_of`` (versions stamped up to it)."""
     return latest_per_key(clean_versions.filter(F.col(STAMP) <= _ts(as_of)), key, STAMP).drop(STAMP)

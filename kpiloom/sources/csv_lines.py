@@ -18,11 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kpiloom.operators.dimensional import small_side
-
-
-# One field after a separator: a quoted field (doubled quotes inside) or an unquoted run.
-FIELD = r',("[^"]*(?:""[^"]*)*"|[^,]*)'
+# Doubled inner quotes, newlines inside quotes kept, and '' told apart from an empty unquoted field.
+CSV_OPTIONS = {"escape": '"', "nullValue": "\u0000", "multiLine": "true"}
 BOM = "\ufeff"  # byte-order mark that may open a header line
 DEFAULT_BLOCK = 1 << 16
 
@@ -31,6 +28,20 @@ def _quote_parity(line: Column) -> Column:
     return (F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))) % 2
 
 
+def _without_return(text: Column) -> Column:
+    """Text without the carriage return that a CR LF line end leaves behind."""
+    return F.when(F.endswith(text, F.lit("\r")), F.substring(text, F.lit(1), F.length(text) - 1)).otherwise(text)
+
+
+def file_lines(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The numbered physical lines of whole files (file_path, content, plus ``keep``).
+
+    Lines end in LF or CR LF; the carriage return stays on the line, as it may lie
+    inside a quoted field, and is removed at the end of a record."""
+    numbered = files.select("file_path", *keep, F.posexplode(F.split("content", "\n")).alias("_at", "line"))
+    return numbered.select("file_path", (F.col("_at") + 1).cast("bigint").alias("line_number"), *keep, "line")
+
+
 def records(lines: DataFrame, keep: tuple[str, ...] = (), block: int = DEFAULT_BLOCK) -> DataFrame:
     """One row per CSV record: file_path, record_line (its first line), record_number
     (1-based among the file's non-empty records after the header, NULL for the
@@ -48,7 +59,7 @@ def records(lines: DataFrame, keep: tuple[str, ...] = (), block: int = DEFAULT_B
     df = df.withColumn("_blk", F.floor(F.col(n) / block)).withColumn("_q", _quote_parity(F.col("line")))
     w = Window.partitionBy(f, "_blk").orderBy(n).rowsBetween(Window.unboundedPreceding, 0)
     df = df.withColumn("_qb", F.sum("_q").over(w) - F.col("_q"))
-    data_line = (F.col(n) > 1) & (F.col("line") != "")
+    data_line = (F.col(n) > 1) & ~F.col("line").isin("", "\r")
     for c in (0, 1):
         df = df.withColumn(f"_s{c}", (F.col("_qb") + c) % 2 == 0)
     for c in (0, 1):
@@ -83,19 +94,22 @@ def records(lines: DataFrame, keep: tuple[str, ...] = (), block: int = DEFAULT_B
         F.max("_number").alias("record_number"),
     )
     text = F.array_join(F.transform("_parts", lambda p: p["line"]), "\n")
-    return grouped.select(f, "record_line", "record_number", *keep, text.alias("text"))
+    return grouped.select(f, "record_line", "record_number", *keep, _without_return(text).alias("text"))
 
 
-def split_fields(text: Column) -> Column:
-    """The record's fields as an array of strings, unquoted; empty unquoted fields become NULL."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD), 1)
+def split_fields(text: Column, width: int) -> Column:
+    """The record's first ``width`` fields as an array of strings, read by Spark's own
+    CSV function; empty unquoted fields and fields the record lacks are NULL."""
+    names = [f"f{i}" for i in range(width)]
+    record = F.from_csv(text, ", ".join(f"{n} string" for n in names), CSV_OPTIONS)
+    # the one-element array has the record parsed once, not once per field
+    return F.element_at(F.transform(F.array(record), lambda r: F.array(*[r[n] for n in names])), 1)
 
-    def unquote(f: Column) -> Column:
-        quoted = F.startswith(f, F.lit('"'))
-        inner = F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
-        return F.when(quoted, inner).when(f == "", F.lit(None)).otherwise(f)
 
-    return F.transform(raw, unquote)
+def header_width(lines: DataFrame) -> int:
+    """The most fields any header line can have (its commas plus one)."""
+    commas = F.length("line") - F.length(F.replace(F.col("line"), F.lit(","), F.lit("")))
+    return int(lines.filter(F.col("line_number") == 1).agg(F.max(commas)).first()[0] or 0) + 1
 
 
 def header_name(name: Column) -> Column:
@@ -103,37 +117,50 @@ def header_name(name: Column) -> Column:
     return F.trim(F.regexp_replace(name, f"^{BOM}", ""))
 
 
-def header_names(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def header_names(lines: DataFrame, keep: tuple[str, ...] = (), width: int | None = None) -> DataFrame:
     """One row per file with the column ``names`` of its header line (line 1)."""
     first = lines.filter(F.col("line_number") == 1)
-    return first.select("file_path", *keep, F.transform(split_fields(F.col("line")), header_name).alias("names"))
+    fields = split_fields(_without_return(F.col("line")), width or header_width(lines))
+    return first.select("file_path", *keep, F.transform(fields, header_name).alias("names"))
 
 
 def parse(lines: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """(headers, data): headers has one row per file with ``names``; data one row per
     non-empty record after line 1 with ``fields`` and ``record_number`` (1-based
-    among the file's data records, repeats counted)."""
-    headers = header_names(lines, keep)
+    among the file's data records, repeats counted). Fields beyond the widest
+    header belong to no column and are left out."""
+    width = header_width(lines)
+    headers = header_names(lines, keep, width)
     recs = records(lines, keep)
     data = recs.filter(F.col("record_number").isNotNull()).select(
-        "file_path", *keep, "record_line", "record_number", split_fields(F.col("text")).alias("fields")
+        "file_path", *keep, "record_line", "record_number", split_fields(F.col("text"), width).alias("fields")
     )
     return headers, data
 
 
-def bind(headers: DataFrame, data: DataFrame, columns: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
-    """Records as rows of the given columns (all text), values bound by header name.
+def named_fields(names: Column, fields: Column) -> Column:
+    """(column_name, value) pairs of a record. A blank name is no column, and of a
+    name repeated in one header the first field counts."""
+    pairs = F.transform(
+        names, lambda n, i: F.struct(n.alias("column_name"), F.try_element_at(fields, i + 1).alias("value"))
+    )
+    return F.filter(
+        pairs, lambda p, i: (p["column_name"] != "") & (F.array_position(names, p["column_name"]) == i + 1)
+    )
+
 
+def bind(
+    headers: DataFrame, data: DataFrame, columns: list[str], keep: tuple[str, ...] = (),
+    stored: list[str] | None = None,
+) -> DataFrame:
+    """Records as rows of the given columns (all text), values bound by exact header name.
+
+    ``stored`` names the resulting columns where they differ from the header names.
     A column missing from a file's header is NULL; fields beyond the header are ignored.
     """
-    h = small_side(headers.select("file_path", "names"))
-    joined = data.join(h, "file_path", "inner")
-    # name -> value pairs; a name repeated in a header keeps its first field
-    pairs = F.transform(
-        F.col("names"), lambda n, i: F.struct(n.alias("k"), F.try_element_at(F.col("fields"), i + 1).alias("v"))
-    )
-    first = F.filter(pairs, lambda p, i: F.array_position(F.col("names"), p["k"]) == i + 1)
-    joined = joined.withColumn("_row", F.map_from_entries(first))
+    joined = data.join(headers.select("file_path", "names"), "file_path", "inner")
+    joined = joined.withColumn("_row", F.map_from_entries(named_fields(F.col("names"), F.col("fields"))))
     return joined.select(
-        "file_path", *keep, "record_number", *[F.col("_row").getItem(c).alias(c) for c in columns]
+        "file_path", *keep, "record_number",
+        *[F.col("_row").getItem(c).alias(s) for c, s in zip(columns, stored or columns)],
     )

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kpiloom.operators.dimensional import small_side
+from kpiloom.sources.csv_lines import named_fields
 
 BIGINT, DOUBLE, DATE, BOOLEAN, STRING = "bigint", "double", "date", "boolean", "string"
 TYPE_ORDER = (BIGINT, DOUBLE, DATE, BOOLEAN)
@@ -51,11 +51,8 @@ def fits_named(value: Column, type_col: Column) -> Column:
 
 def long_fields(headers: DataFrame, data: DataFrame) -> DataFrame:
     """(feed, file_path, record_number, column_name, value) for every field bound to a header name."""
-    h = small_side(headers.select("file_path", "names"))
-    j = data.join(h, "file_path", "inner")
-    pairs = F.transform(
-        F.col("names"), lambda n, i: F.struct(n.alias("column_name"), F.try_element_at(F.col("fields"), i + 1).alias("value"))
-    )
+    j = data.join(headers.select("file_path", "names"), "file_path", "inner")
+    pairs = named_fields(F.col("names"), F.col("fields"))
     return j.select("feed", "file_path", "record_number", F.explode(pairs).alias("p")).select(
         "feed", "file_path", "record_number", "p.column_name", "p.value"
     )
@@ -64,21 +61,25 @@ def long_fields(headers: DataFrame, data: DataFrame) -> DataFrame:
 def evolve(headers: DataFrame) -> DataFrame:
     """(feed, column_name, position, first_file, first_ts): the evolved schema of each feed."""
     e = headers.select("feed", "file_path", "file_modified_ts", F.posexplode("names").alias("pos", "column_name"))
+    e = e.filter(F.col("column_name") != "")  # a blank name is no column
     first = e.groupBy("feed", "column_name").agg(F.min(F.struct("file_modified_ts", "file_path", "pos")).alias("f"))
     return merge_schemas(first.select("feed", "column_name", F.col("f.file_modified_ts").alias("first_ts"),
                                       F.col("f.file_path").alias("first_file"), F.col("f.pos").alias("first_pos")))
 
 
-def merge_schemas(*entries: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def merge_schemas(*entries: DataFrame, carry: tuple[str, ...] = (), since: tuple[str, ...] = ()) -> DataFrame:
     """Combine remembered and newly seen schema entries: the earliest appearance
-    of a name wins (with its ``carry`` columns); positions follow first appearance."""
+    of a name wins (with its ``carry`` columns); positions follow first appearance.
+
+    ``since`` names columns that rank before arrival time, such as the ingest batch:
+    what was stored first then keeps its type and place when an older file arrives late."""
     allv = entries[0]
     for e in entries[1:]:
         allv = allv.unionByName(e)
-    cols = ["first_ts", "first_file", "first_pos", *carry]
+    cols = [*since, "first_ts", "first_file", "first_pos", *carry]
     first = allv.groupBy("feed", "column_name").agg(F.min(F.struct(*cols)).alias("f"))
     first = first.select("feed", "column_name", *[F.col(f"f.{c}").alias(c) for c in cols])
-    order = F.row_number().over(Window.partitionBy("feed").orderBy("first_ts", "first_file", "first_pos"))
+    order = F.row_number().over(Window.partitionBy("feed").orderBy(*since, "first_ts", "first_file", "first_pos"))
     return first.withColumn("position", order.cast("int"))
 
 
@@ -117,3 +118,19 @@ def column_names(spark: SparkSession, schema: DataFrame, feed: str) -> list[str]
     """The ordered column names of one feed (a short list of names)."""
     rows = schema.filter(F.col("feed") == feed).orderBy("position").select("column_name").collect()
     return [r["column_name"] for r in rows]
+
+
+def stored_names(names: list[str], reserved: tuple[str, ...] = (), exact: tuple[str, ...] = ()) -> list[str]:
+    """Column names for header names, in order. Names in ``exact`` stay as they are. Any
+    other name that equals, but for case, one of those, a reserved name or an earlier
+    name gets the next free number (``status``, ``STATUS_2``)."""
+    taken = {r.lower() for r in (*reserved, *exact)}
+    out = []
+    for name in names:
+        stored, number = name, 1
+        while name not in exact and stored.lower() in taken:
+            number += 1
+            stored = f"{name}_{number}"
+        taken.add(stored.lower())
+        out.append(stored)
+    return out

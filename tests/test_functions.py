@@ -115,16 +115,21 @@ def test_utc_date_ignores_session_zone(spark):
     assert df.select(M.utc_date("ts")).first()[0] == dt.date(2024, 1, 1)
 
 
-def test_checked_lookup_without_broadcast_keeps_null_keys(spark):
-    facts = spark.createDataFrame([("a", 1), (None, 2), ("zz", 3)], "k string, v int")
+def test_lookup_keeps_null_keys_and_scans_the_fact_once(spark, tmp_path):
+    spark.createDataFrame([("a", 1), (None, 2), ("zz", 3)], "k string, v int").write.parquet(f"{tmp_path}/facts")
+    facts = spark.read.parquet(f"{tmp_path}/facts")
     dim = spark.createDataFrame([("a", "A")], "k string, name string")
-    spark.conf.set("spark.kpiloom.lookup.broadcastLimitBytes", "0")
+    broadcasting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        got = sorted((r.v, r.k, r.name) for r in lookup(facts, dim, "k", checked=True).collect())
+        joined = lookup(facts, dim, "k")
+        got = sorted((r.v, r.k, r.name) for r in joined.collect())
+        plan = joined._jdf.queryExecution().optimizedPlan().toString()
     finally:
-        spark.conf.unset("spark.kpiloom.lookup.broadcastLimitBytes")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcasting)
     assert got == [(1, "a", "A"), (2, None, None), (3, "zz", None)]
-    assert lookup(facts, dim, "k", checked=True).columns == ["k", "v", "name"]
+    assert joined.columns == ["k", "v", "name"]
+    assert plan.count("parquet") == 1
 
 
 def test_exact_median_matches_numpy(spark):

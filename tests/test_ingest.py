@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pyspark.sql.functions as F
+import pytest
 
 from kpiloom.plans import feeds
 from kpiloom.sources import ingest
@@ -101,3 +103,46 @@ def test_drift_counts_agree_with_drift_report(spark):
     counts = {(r.feed, r.column_name): r.drifted for r in feeds.ingest_drift_counts_job(spark, folder).collect()}
     report = feeds.ingest_type_drift_job(spark, folder).groupBy("feed", "column_name").count().collect()
     assert {k: v for k, v in counts.items() if v} == {(r.feed, r.column_name): r["count"] for r in report}
+
+
+def raw_rows(job, spark, feed, *columns):
+    table = job.raw_table(spark, feed)
+    return sorted((tuple(r) for r in table.select(*[f"`{c}`" for c in columns]).collect()), key=repr)
+
+
+def test_csv_folder_with_odd_headers_and_quotes(spark, tmp_path):
+    """Made-up CSV files: names that differ in case, repeat, are blank or hold a dot, a
+    field of 10,000 quotes, CR LF line ends, a quoted line break and a late older file."""
+    folder = tmp_path / "landing" / "training_programs" / "2024"
+    folder.mkdir(parents=True)
+
+    def land(name, text, modified):
+        (folder / name).write_bytes(text.encode())
+        os.utime(folder / name, (modified, modified))
+
+    quotes = '"' + '""' * 10_000 + '"'
+    land("b.csv", "\ufeffid,STATUS,status,a.b,id,\r\n1,X,open,5,9,z\r\n\r\n2,Y,\"two\r\nlines\",6,9,z\r\n", 2_000)
+    land("c.csv", f"status,id\n{quotes},3", 3_000)
+    job = ingest.FeedIngest(landing=str(tmp_path / "landing"), raw_root=f"{tmp_path}/raw", state_root=f"{tmp_path}/state",
+                            form=ingest.CSV_FOLDER, expected={"training_programs": ("id", "status", "topic")})
+    job.run(spark)
+    expected = [("1", "open", "X", "5", None), ("2", "two\r\nlines", "Y", "6", None), ("3", '"' * 10_000, None, None, None)]
+    columns = ("id", "status", "STATUS_2", "a.b", "topic")
+    assert raw_rows(job, spark, "training_programs", *columns) == expected
+    land("a.csv", "id,a.b\n4,1.5\n", 1_000)  # older than the others; a.b was stored as bigint
+    job.run(spark)
+    job.run(spark)
+    assert raw_rows(job, spark, "training_programs", *columns) == [*expected, ("4", None, None, "1.5", None)]
+    typed = spark.read.option("mergeSchema", "true").parquet(f"{job.typed_root}/training_programs.parquet")
+    assert dict(typed.dtypes)["a.b"] == "bigint"
+    assert sorted(r[0] for r in typed.filter("`a.b` IS NOT NULL").select("`a.b`").collect()) == [5, 6]
+
+
+def test_delivery_split_over_two_reads_stops_the_run(spark, tmp_path):
+    job = ingest.FeedIngest(landing=f"{tmp_path}/landing", raw_root=f"{tmp_path}/raw", state_root=f"{tmp_path}/state")
+    rows = lines_df(spark, DELIVERIES[:1])
+    rows.filter("line_number <= 2").coalesce(1).write.mode("append").parquet(job.landing)
+    job.run(spark)
+    rows.filter("line_number > 2").coalesce(1).write.mode("append").parquet(job.landing)
+    with pytest.raises(Exception, match="in/a.csv"):
+        job.run(spark)
