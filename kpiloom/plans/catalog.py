@@ -12,6 +12,7 @@ from kpiloom.plans import (
     deliveries,
     feeds,
     kpi,
+    load,
     maintenance,
     models,
     monitoring,
@@ -76,6 +77,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         "measurement_anomalies": deliveries.measurement_anomalies_job,
         "orphan_keys_report": deliveries.orphan_keys_report_job,
         "entity_scorecard": deliveries.entity_scorecard_job,
+        "load_csv_to_facts": load.load_csv_to_facts_job,
+        "raw_typed_tables": feeds.raw_typed_tables_job,
+        "refresh_change_feeds": refresh.refresh_change_feeds,
         "refresh_silver": refresh.refresh_silver_job,
         "refresh_gold": refresh.refresh_gold_job,
         "refresh_all": refresh.refresh_all_job,

@@ -12,13 +12,16 @@ dimensions, the three facts) are written by concurrent Spark jobs.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from kpiloom.operators.changes import keyed_change_feed, multiset_change_feed
+from kpiloom.operators.changes import INSERT, keyed_change_feed, multiset_change_feed
 from kpiloom.operators.quality import observed_report
 from kpiloom.plans import clean as C
 from kpiloom.plans import star
@@ -32,6 +35,8 @@ SILVER, GOLD = "silver", "gold"
 # Independent tables of one layer are written by up to this many concurrent Spark jobs.
 MAX_CONCURRENT_WRITES = 5
 
+CHANGE_FEED = "_change_feed"  # folder beside a snapshot's files, unseen by its readers
+
 DIMENSION_KEYS = {star.DIM_ENTITIES: "entity_id", star.DIM_INDICATORS: "indicator_id"}
 
 
@@ -61,13 +66,25 @@ def scratch_warehouse(spark: SparkSession, job: str) -> Warehouse:
 
 
 def _change_feed(spark: SparkSession, wh: Warehouse, table: str, previous: str | None, new: str) -> None:
-    """Store the changes between the previous and the new snapshot beside the new one."""
-    if not wh.change_feed or previous is None:
+    """Store the changes between the previous and the new snapshot beside the new one.
+
+    On a first load every row is an insert. Earlier snapshots keep their feeds."""
+    if not wh.change_feed:
         return
-    old_df, new_df = spark.read.parquet(previous), spark.read.parquet(new)
+    new_df = spark.read.parquet(new)
     key = DIMENSION_KEYS.get(table)
-    changes = keyed_change_feed(old_df, new_df, key) if key else multiset_change_feed(old_df, new_df)
-    changes.write.mode("errorifexists").parquet(f"{new}/_change_feed")
+    if previous is None:
+        changes = new_df.select(F.lit(INSERT).alias("change_type"), "*")
+    elif key:
+        changes = keyed_change_feed(spark.read.parquet(previous), new_df, key)
+    else:
+        changes = multiset_change_feed(spark.read.parquet(previous), new_df)
+    changes.write.mode("errorifexists").parquet(f"{new}/{CHANGE_FEED}")
+
+
+def stored_changes(spark: SparkSession, table: str) -> DataFrame:
+    """The change feed that the last refresh stored with a table (``database.table``)."""
+    return spark.read.parquet(f"{T.current_location(spark, table)}/{CHANGE_FEED}")
 
 
 def _publish(spark, wh, layer, table, comment, df, results) -> DataFrame:
@@ -171,6 +188,40 @@ def refresh_all_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written(spark, results, with_layer=True)
 
 
+# (layer, table, its own id) of the ten derived tables
+DERIVED = (
+    *[(SILVER, t.name, t.columns[0][0]) for t in C.CLEAN_TABLES],
+    (GOLD, star.DIM_ENTITIES, "entity_id"),
+    (GOLD, star.DIM_INDICATORS, "indicator_id"),
+    (GOLD, star.FACT_MEASUREMENTS, "measurement_id"),
+    (GOLD, star.FACT_SURVEYS, "survey_id"),
+    (GOLD, star.FACT_TRAININGS, "training_id"),
+)
+
+UTC = dt.timezone.utc
+
+
+def refresh_change_feeds(
+    spark: SparkSession, data_dir: str,
+    stamps: tuple[dt.datetime, ...] = (dt.datetime(2023, 7, 1, tzinfo=UTC), dt.datetime(2025, 7, 1, tzinfo=UTC)),
+) -> DataFrame:
+    """Change rows per refresh, table, kind of change and id, when the same tables are
+    refreshed with what had arrived by each of ``stamps``."""
+    wh = scratch_warehouse(spark, "refresh_change_feeds")
+    frames = []
+    for number, stamp in enumerate(stamps, 1):
+        arrived = {n: df.filter(F.col("_ingest_ts") <= F.lit(stamp)) for n, df in _raws(spark, data_dir).items()}
+        refresh_all(spark, arrived, wh)
+        for layer, table, key in DERIVED:
+            changes = stored_changes(spark, f"{wh.silver_db if layer == SILVER else wh.gold_db}.{table}")
+            frames.append(
+                changes.groupBy("change_type", F.col(key).cast("string").alias("key_value"))
+                .agg(F.count(F.lit(1)).alias("rows"))
+                .select(F.lit(number).alias("refresh"), F.lit(table).alias("table_name"), "change_type", "key_value", "rows")
+            )
+    return reduce(DataFrame.unionByName, frames)
+
+
 def table_tags(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Comment and tags of the ten derived tables, read from the catalog."""
     names = [(wh.silver_db, t.name) for t in C.CLEAN_TABLES] + [

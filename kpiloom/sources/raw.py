@@ -17,6 +17,7 @@ MEASUREMENTS = "performance_measurements"
 SURVEYS = "beneficiary_satisfaction"
 TRAININGS = "training_programs"
 FEED_LINES = "feed_lines"
+CSV_FILES = "csv_files"
 
 RAW_TABLES = (ENTITIES, INDICATORS, MEASUREMENTS, SURVEYS, TRAININGS)
 

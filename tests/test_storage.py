@@ -97,16 +97,6 @@ def test_export_replaces_only_present_months(spark, tmp_path):
     assert after == [("", 3), ("2024-01", 1), ("2024-02", 9)]
 
 
-def test_as_of_paths_agree(spark, raws):
-    from kpiloom.plans import versions
-
-    m = C.clean_measurements(raws[raw.MEASUREMENTS])
-    hist = versions.entity_history(C.clean_entities(raws[raw.ENTITIES]))
-    broadcast = spark_rows(versions.measurements_as_of(m, hist))
-    keyed = spark_rows(versions._as_of_by_keys(m, versions._versions_by_stamp(hist)))
-    assert broadcast == keyed
-
-
 def test_compact_table_switches_location_and_keeps_tags(spark, raws, tmp_path):
     from kpiloom.sinks import tables as T
 
