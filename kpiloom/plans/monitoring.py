@@ -83,8 +83,11 @@ def feed_freshness(raws: dict[str, DataFrame]) -> DataFrame:
 
 def _as_value(df: DataFrame, name: str) -> Column:
     """A column as comparable text for profiling: equal values give equal text
-    (-0.0 is read as 0.0; every NaN becomes the single text 'NaN')."""
+    (-0.0 is read as 0.0; every NaN becomes the single text 'NaN'; stamps count in
+    microseconds, as local times repeat when clocks change)."""
     c = F.col(name)
+    if isinstance(df.schema[name].dataType, TimestampType):
+        c = F.unix_micros(c)
     if isinstance(df.schema[name].dataType, (DoubleType, FloatType)):
         c = F.when(c == 0, F.lit(0.0)).otherwise(c)
     return c.cast("string")
