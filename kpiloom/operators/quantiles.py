@@ -12,9 +12,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_median(df: DataFrame, group: list[str], value: str, out: str = "median") -> DataFrame:
-    """Median per group (mean of the two middle values for an even count); NULL values ignored."""
-    hist = df.filter(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
+def exact_median(
+    df: DataFrame, group: list[str], value: str, out: str = "median", count: Column | None = None
+) -> DataFrame:
+    """Median per group (mean of the two middle values for an even count); NULL values ignored.
+
+    ``count`` tells how often each row's value occurs, where ``df`` holds counted values.
+    """
+    times = F.lit(1) if count is None else count
+    hist = df.filter(F.col(value).isNotNull()).groupBy(*group, value).agg(F.sum(times).alias("_c"))
     w = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     hist = hist.withColumn("_cum", F.sum("_c").over(w)).withColumn("_n", F.sum("_c").over(Window.partitionBy(*group)))
     k1 = F.floor((F.col("_n") + 1) / 2)

@@ -83,10 +83,12 @@ def measurement_anomalies(measurements: DataFrame, min_rows: int = 10, cutoff: f
     """Rows whose robust z-score 0.6745 * (x - median) / MAD exceeds ``cutoff``,
     per indicator with at least ``min_rows`` values and a non-zero MAD."""
     m = measurements.filter(F.col("indicator_id").isNotNull() & F.col("actual_value").isNotNull())
-    med = exact_median(m, ["indicator_id"], "actual_value", "median").filter(F.col("n") >= min_rows)
-    dev = m.select("indicator_id", "actual_value").join(med.select("indicator_id", "median"), "indicator_id")
+    counted = m.groupBy("indicator_id", "actual_value").agg(F.count(F.lit(1)).alias("times"))
+    times = F.col("times")
+    med = exact_median(counted, ["indicator_id"], "actual_value", "median", times).filter(F.col("n") >= min_rows)
+    dev = counted.join(med.select("indicator_id", "median"), "indicator_id")
     dev = dev.withColumn("_absdev", F.abs(F.col("actual_value") - F.col("median")))
-    mad = exact_median(dev, ["indicator_id"], "_absdev", "mad").filter(F.col("mad") != 0)
+    mad = exact_median(dev, ["indicator_id"], "_absdev", "mad", times).filter(F.col("mad") != 0)
     stats = med.select("indicator_id", "median").join(mad.select("indicator_id", "mad"), "indicator_id")
     scored = m.join(stats, "indicator_id").withColumn(
         "robust_z", F.lit(0.6745) * (F.col("actual_value") - F.col("median")) / F.col("mad")

@@ -65,6 +65,10 @@ def scratch_warehouse(spark: SparkSession, job: str) -> Warehouse:
     return Warehouse(work_dir(spark, job), f"silver_{tag}", f"gold_{tag}")
 
 
+def _warehouse(spark: SparkSession, job: str, root: str | None) -> Warehouse:
+    return Warehouse(root.rstrip("/")) if root else scratch_warehouse(spark, job)
+
+
 def _change_feed(spark: SparkSession, wh: Warehouse, table: str, previous: str | None, new: str) -> None:
     """Store the changes between the previous and the new snapshot beside the new one.
 
@@ -171,20 +175,23 @@ def _written(spark: SparkSession, results: list, with_layer: bool) -> DataFrame:
     return spark.createDataFrame([(t, n) for _, t, n in results], "table_name string, rows bigint")
 
 
-def refresh_silver_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    results, _ = refresh_silver(spark, _raws(spark, data_dir), scratch_warehouse(spark, "refresh_silver"))
+# The jobs below replace the tables under ``root``; without one they fill new tables.
+
+
+def refresh_silver_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    results, _ = refresh_silver(spark, _raws(spark, data_dir), _warehouse(spark, "refresh_silver", root))
     return _written(spark, results, with_layer=False)
 
 
-def refresh_gold_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_gold_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     raws = _raws(spark, data_dir)
     cleans = {t.name: C.clean(raws[t.raw_table], t) for t in C.CLEAN_TABLES}
-    results = refresh_gold(spark, cleans, scratch_warehouse(spark, "refresh_gold"))
+    results = refresh_gold(spark, cleans, _warehouse(spark, "refresh_gold", root))
     return _written(spark, results, with_layer=False)
 
 
-def refresh_all_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    results, _ = refresh_all(spark, _raws(spark, data_dir), scratch_warehouse(spark, "refresh_all"))
+def refresh_all_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    results, _ = refresh_all(spark, _raws(spark, data_dir), _warehouse(spark, "refresh_all", root))
     return _written(spark, results, with_layer=True)
 
 

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kpiloom.operators.changes import keyed_change_feed, multiset_change_feed
+from kpiloom.operators.changes import INSERT, keyed_change_feed
 from kpiloom.operators.dimensional import latest_per_key, validity_intervals
 from kpiloom.plans import _inputs as I
 from kpiloom.plans import clean as C
@@ -98,10 +98,13 @@ def dimension_change_feed(clean_versions: DataFrame, key: str, t1: dt.datetime,
 
 
 def measurement_change_feed(raw_measurements: DataFrame, t1: dt.datetime, t2: dt.datetime) -> DataFrame:
-    def at(t):
-        return C.clean_measurements(raw_measurements.filter(F.col("_ingest_ts") <= _ts(t)))
+    """What the clean table gains from ``t1`` to ``t2``: the clean rows that arrived in between.
 
-    return multiset_change_feed(at(t1), at(t2))
+    Raw rows are only ever added and each is cleaned by itself, so the earlier
+    table is part of the later one and nothing is deleted.
+    """
+    arrived = raw_measurements.filter((F.col("_ingest_ts") > _ts(t1)) & (F.col("_ingest_ts") <= _ts(t2)))
+    return C.clean_measurements(arrived).select(F.lit(INSERT).alias("change_type"), "*")
 
 
 def merge_latest(stored: DataFrame, batch: DataFrame, key: str, ts: str) -> DataFrame:
