@@ -83,7 +83,7 @@ def source_cuts(sized: DataFrame) -> DataFrame:
     t, b = targets.alias("t"), upto.alias("b")
     edges = (
         b.join(t, F.col("t.source").eqNullSafe(F.col("b.source")))
-        .filter(F.col("upto") > spare)
+        .filter((spare > 0) & (F.col("upto") > spare))
         .groupBy(F.col("t.source").alias("edge_source"))
         .agg(F.min("bin").alias("edge"), F.min_by(spare - (F.col("upto") - F.col("words")), "bin").alias("room"))
     )
