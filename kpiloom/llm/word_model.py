@@ -5,12 +5,13 @@ the words after it differ enough from those after its shorter suffix. A word is
 the longest state that the words before it end in; words not counted there take their
 probability from the next shorter state, down to the smoothed share of the word alone.
 
-Counts cover all training documents. A sequence enters the tree if it makes up
-``SEQUENCE_SHARE`` of all tokens or more, so no level has more than
-``1 / SEQUENCE_SHARE`` sequences, however large the corpus. Levels are counted one
-after the other, each only over sequences whose parts were frequent. Counts of the
-most frequent words travel with the tasks, at most ``1 / WORD_SHARE`` of them; all
-other words are looked up by a join.
+Counts cover all training documents. A sequence enters the tree if it occurs
+``LEAST_COUNT`` times or more, so the tree grows with the corpus. It is kept as a table,
+by hash of the sequence. Each sequence has one value: what it adds to the
+log-probability of the word that ends it over the next shorter state, and what every
+uncounted word after it gains. A text's gain is the sum over all sequences in it. What makes
+up ``TASK_SHARE`` of all tokens travels with the tasks; everything else is looked up by
+a join, for which a filter of fixed size passes over most sequences that are not in the tree.
 
 NULL, empty and blank texts consist of the end token alone. Documents without an id
 train. Without any training document every token is unknown. Repeated rows are scored
@@ -19,6 +20,7 @@ one by one.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import batched
 from typing import NamedTuple
@@ -33,39 +35,45 @@ from kpiloom.llm.text import settle, table
 from kpiloom.llm.tokens import find, grams, mixed, pieces, words
 
 DEPTH = 2
-SEQUENCE_SHARE = 1e-5
-WORD_SHARE = 2.5e-7
+LEAST_COUNT = 2
+TASK_SHARE = 2.5e-7
 #: Log-likelihood gain, in nats, that a state must bring over its suffix.
 LEAST_GAIN = 20.0
 #: Weight of the shorter state, in tokens, when a state's counts are smoothed.
 PRIOR = 5.0
 #: Pieces of text counted together in a task.
 COUNTED_PIECES = 16
+#: Bits of a hash that choose one of the filter's 64-bit cells.
+CELL_BITS = 22
 END = np.uint64(0x1D8AF066)
 
 
-class Level(NamedTuple):
-    """Kept states of one length, sorted, and what is known about the words after them.
+class Tree(NamedTuple):
+    """Numbers of tokens and different tokens, and the part of the tree that travels with the tasks.
 
-    ``after`` holds hashes of a state with one more word, sorted. Its ``ratio`` is the log
-    of that word's probability here over its share of all tokens. ``rest`` is what
-    every other word gains over the next shorter state.
+    ``code`` holds hashes of frequent words and sequences, sorted. ``count`` is 0 for
+    sequences. ``rest`` is the filter of all others.
     """
 
-    state: np.ndarray
+    tokens: int
+    distinct: int
+    code: np.ndarray
+    count: np.ndarray
+    value: np.ndarray
     rest: np.ndarray
-    after: np.ndarray
-    ratio: np.ndarray
 
 
-class Tree(NamedTuple):
-    """Numbers of tokens and different tokens, the most frequent ones with counts, and the levels."""
+def code_filter(codes: DataFrame) -> np.ndarray:
+    """A bit for each code; other codes may share it, so it can only rule codes out."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("code").bitwiseAND(F.lit(63)).cast("int"))
+    cells = codes.groupBy(F.shiftrightunsigned("code", 64 - CELL_BITS).alias("cell")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    out = np.zeros(1 << CELL_BITS, np.uint64)
+    out[cells.column("cell").to_numpy()] = cells.column("bits").to_numpy().view(np.uint64)
+    return out
 
-    tokens: int
-    distinct: int
-    word: np.ndarray
-    count: np.ndarray
-    levels: list[Level]
+
+def may_have(codes: np.ndarray, code: np.ndarray) -> np.ndarray:
+    return (codes[code >> np.uint64(64 - CELL_BITS)] >> (code & np.uint64(63))) & np.uint64(1) > 0
 
 
 def token_stream(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -77,118 +85,99 @@ def token_stream(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nd
         yield first, last, code, np.repeat(np.arange(last - first), np.bincount(found.row, minlength=last - first) + 1)
 
 
-COUNT_COLUMNS = ["code", "state", "tail", "last", "n"]
-
-
 def sequences(code: np.ndarray, row: np.ndarray, length: int, known: np.ndarray | None) -> np.ndarray:
-    """Hashes of sequences whose parts are ``known``, of all but their last and first token, and of the last one."""
+    """Hashes of sequences whose parts may be ``known``, of all but their last and of all but their first token."""
     if known is None:
-        return np.broadcast_to(code, (4, len(code)))
+        return code[None]
     part, at = grams(code, row, length - 1) if length > 2 else (code, np.arange(len(code)))
     parts = np.zeros(len(code) + 1, np.uint64)
-    frequent = np.zeros(len(code) + 1, bool)
+    common = np.zeros(len(code) + 1, bool)
     parts[at] = part
-    frequent[at] = find(known, part) >= 0
+    common[at] = may_have(known, part)
     whole, start = grams(code, row, length)
-    both = frequent[start] & frequent[start + 1]
+    both = common[start] & common[start + 1]
     start = start[both]
-    return np.stack([whole[both], parts[start], parts[start + 1], code[start + length - 1]])
+    return np.stack([whole[both], parts[start], parts[start + 1]])
 
 
 def counted(texts: DataFrame, length: int = 1, known: np.ndarray | None = None) -> DataFrame:
     """How often each sequence of ``length`` tokens occurs in all texts."""
+    names = ["code", "state", "tail"] if length > 1 else ["code"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for some in batched(token_stream(batch.column(0)), COUNTED_PIECES):
-                parts = [sequences(code, row, length, known) for _, _, code, row in some]
-                rows = np.concatenate(parts, axis=1) if known is not None else np.broadcast_to(np.concatenate([p[0] for p in parts]), (4, sum(p.shape[1] for p in parts)))
+                rows = np.concatenate([sequences(code, row, length, known) for _, _, code, row in some], axis=1)
                 _, first, n = np.unique(rows[0], return_index=True, return_counts=True)
-                columns = [pa.array(r) for r in rows[:, first].view(np.int64)]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(n)], COUNT_COLUMNS)
-
-    rows = texts.mapInArrow(count, "code long, state long, tail long, last long, n long")
-    parts = [F.first(c).alias(c) for c in COUNT_COLUMNS[1:4]] if length > 1 else []
-    return rows.groupBy("code").agg(*parts, F.sum("n").alias("n"))
+                yield pa.RecordBatch.from_arrays([*[pa.array(r[first].view(np.int64)) for r in rows], pa.array(n)], [*names, "n"])
 
+    rows = texts.mapInArrow(count, ", ".join(f"{c} long" for c in [*names, "n"]))
+    return rows.groupBy("code").agg(*[F.first(c).alias(c) for c in names[1:]], F.sum("n").alias("n"))
 
-def frequent(counts: DataFrame, least: float) -> dict[str, np.ndarray]:
-    """Rows counted ``least`` times or more, as arrays in order of their code."""
-    rows = counts.filter(F.col("n") >= F.lit(float(least))).toArrow()
-    columns = {c: rows.column(c).to_numpy() for c in rows.column_names}
-    columns = {c: v if c == "n" else v.view(np.uint64) for c, v in columns.items()}
-    order = np.argsort(columns["code"])
-    return {c: v[order] for c, v in columns.items()}
 
+def judged(found: DataFrame, shorter: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The counted sequences with what they add, and the states worth keeping.
 
-def judged(found: dict[str, np.ndarray], shorter: dict[str, np.ndarray], share: np.ndarray) -> tuple[Level, np.ndarray]:
-    """The level of the states worth keeping, and the ratio of every counted sequence.
-
-    ``shorter`` has counts of the states and, as ``ratio``, what their words gain already.
-    ``share`` is the share of each sequence's last word among all tokens.
+    Of each sequence's last word, ``share`` is its share of all tokens and ``ratio`` the
+    log of its probability in the longest kept state over that share.
     """
-    state, group = np.unique(found["state"], return_inverse=True)
-    total = shorter["n"][find(shorter["code"], state)].astype(float)
-    tail = find(shorter["code"], found["tail"])
-    ratio = shorter["ratio"][tail] if "ratio" in shorter else np.zeros(len(tail))
-    before = share * np.exp(ratio)
-    here = (found["n"] + PRIOR * before) / (total[group] + PRIOR)
-    add = lambda x: np.bincount(group, x, len(state))
-    rest = np.log(np.maximum(1 - add(here), 1e-9) / np.maximum(1 - add(before), 1e-9))
-    gain = add(found["n"] * np.log(here / before)) + np.maximum(total - add(found["n"]), 0) * rest
-    keep = gain >= LEAST_GAIN
-    better = np.where(keep[group], np.log(here / share), ratio)
-    chosen = keep[group]
-    return Level(state[keep], rest[keep], found["code"][chosen], better[chosen]), better
+    tails = shorter.select(F.col("code").alias("tail"), "share", F.col("ratio").alias("old"))
+    totals = shorter.select(F.col("code").alias("state"), F.col("n").alias("total"))
+    before = F.col("share") * F.exp("old")
+    rows = found.join(tails, "tail").join(totals, "state").withColumn("before", before)
+    rows = rows.withColumn("here", (F.col("n") + PRIOR * F.col("before")) / (F.col("total") + PRIOR))
+    left = lambda c: F.greatest(1 - F.sum(c), F.lit(1e-9))
+    states = rows.groupBy("state").agg(
+        F.first("total").alias("total"),
+        F.log(left("here") / left("before")).alias("rest"),
+        F.sum("n").alias("seen"),
+        F.sum(F.col("n") * F.log(F.col("here") / F.col("before"))).alias("gain"),
+    )
+    gain = F.col("gain") + F.greatest(F.col("total") - F.col("seen"), F.lit(0)) * F.col("rest")
+    kept = states.filter(gain >= LEAST_GAIN).select("state", "total", "rest")
+    new = F.log(F.col("here") / F.col("share"))
+    better = rows.join(kept.select("state", "rest"), "state", "left").select(
+        "code", "n", "share",
+        F.when(F.col("rest").isNull(), F.col("old")).otherwise(new).alias("ratio"),
+        (new - F.col("old") - F.col("rest")).alias("value"),
+    )
+    return better, kept.select(F.col("state").alias("code"), F.col("total").alias("n"), F.col("rest").alias("value"))
 
 
 def learn(texts: DataFrame) -> tuple[Tree, DataFrame]:
-    """The tree, and the counts of all training tokens as a table."""
-    counts = settle(texts.sparkSession, counted(texts), "token-counts")
+    """The tree's frequent part, and the rest as a table of ``code``, ``c`` (count of a word) and ``value``."""
+    spark = texts.sparkSession
+    counts = settle(spark, counted(texts), "token-counts")
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct")).first()
-    top = frequent(counts, max(1, WORD_SHARE * size.tokens))
-    shares = (top["n"] + 0.5) / (size.tokens + 0.5 * (size.distinct + 1))
-    least = max(2, SEQUENCE_SHARE * size.tokens)
-    common = top["n"] >= least
-    shorter = {"code": top["code"][common], "n": top["n"][common]}
-    levels = []
+    share = (F.col("n") + 0.5) / F.lit(size.tokens + 0.5 * (size.distinct + 1))
+    often = F.col("n") >= LEAST_COUNT
+    shorter = counts.filter(often).select("code", "n", share.alias("share"), F.lit(0.0).alias("ratio"))
+    parts = counts.select("code", "n", F.col("n").alias("c"), F.lit(0.0).alias("value"))
     for length in range(2, DEPTH + 2):
-        found = frequent(counted(texts, length, shorter["code"]), least)
-        if not len(found["code"]):
-            break
-        level, found["ratio"] = judged(found, shorter, shares[find(top["code"], found["last"])])
-        levels.append(level)
-        shorter = found
-    return Tree(size.tokens, size.distinct, top["code"], top["n"], levels), counts
-
-
-def gains(tree: Tree, code: np.ndarray, row: np.ndarray) -> np.ndarray:
-    """For each token, the log of its probability in its longest state over its share of all tokens."""
-    gain = np.zeros(len(code))
-    for length, level in enumerate(tree.levels, 1):
-        state, at = grams(code, row, length) if length > 1 else (code, np.arange(len(code)))
-        after = at + length
-        follows = after < len(code)
-        follows[follows] = row[after[follows]] == row[at[follows]]
-        state, at, after = state[follows], at[follows], after[follows]
-        kept = find(level.state, state)
-        state, at, after, kept = (x[kept >= 0] for x in (state, at, after, kept))
-        whole, start = grams(code, row, length + 1)
-        codes = np.zeros(len(code), np.uint64)
-        codes[start] = whole
-        known = find(level.after, codes[at])
-        gain[after] = np.where(known >= 0, level.ratio[known] if len(level.ratio) else 0.0, level.rest[kept] + gain[after])
-    return gain
-
-
-SCORE_COLUMNS = "line long, doc_id {id}, held_out boolean, code long, n long, n_tokens long, n_known long, logs double, gain double"
-
-
-def score(docs: DataFrame, tree: Tree, counts: DataFrame) -> DataFrame:
+        found = settle(spark, counted(texts, length, code_filter(shorter)).filter(often), f"sequences-{length}")
+        better, kept = judged(found, shorter)
+        shorter = settle(spark, better, f"judged-{length}")
+        for some in (shorter.filter(F.col("value").isNotNull()), kept):
+            parts = parts.union(some.select("code", "n", F.lit(0).cast("long"), "value"))
+    entries = parts.groupBy("code").agg(F.max("n").alias("n"), F.sum("c").alias("c"), F.sum("value").alias("value"))
+    entries = settle(spark, entries, "tree")
+    frequent = F.col("n") >= F.lit(float(TASK_SHARE * size.tokens))
+    top = entries.filter(frequent).select("code", "c", "value").toArrow()
+    code, count, value = (top.column(c).to_numpy() for c in top.column_names)
+    order = np.argsort(code.view(np.uint64))
+    rest = entries.filter(~frequent).select("code", "c", "value")
+    in_rest = code_filter(rest.filter(F.col("c") == 0))
+    return Tree(size.tokens, size.distinct, code.view(np.uint64)[order], count[order], value[order], in_rest), rest
+
+
+SCORE_COLUMNS = "line long, doc_id {id}, held_out boolean, code long, n long, uses long, n_tokens long, n_known long, logs double, gain double"
+
+
+def score(docs: DataFrame, tree: Tree, rest: DataFrame) -> DataFrame:
     """Scores of ``doc_id``, ``held_out`` and ``text`` rows.
 
-    One row for each text carries what the frequent words give; one row for each other
-    word is joined with its count. Their sums are the scores.
+    One row for each text carries what the frequent words and sequences give; one row for
+    each other one is joined with its count and value. Their sums are the scores.
     """
     names = [c.split()[0] for c in SCORE_COLUMNS.split(", ")]
 
@@ -197,26 +186,36 @@ def score(docs: DataFrame, tree: Tree, counts: DataFrame) -> DataFrame:
         for batch in batches:
             for first, last, code, row in token_stream(batch.column(2)):
                 n = last - first
-                at = find(tree.word, code)
+                at = find(tree.code, code)
                 seen = at >= 0
                 logs = np.log10(tree.count[at[seen]] + 0.5)
+                gain = np.bincount(row[seen], tree.value[at[seen]], n).astype(float)
                 own = np.arange(line, line + n)
                 rare, times = np.unique(np.stack([row[~seen].astype(np.uint64), code[~seen]]), axis=1, return_counts=True)
-                where = rare[0].astype(np.int64)
+                where, codes = [rare[0].astype(np.int64)], [rare[1]]
+                for length in range(2, DEPTH + 2):
+                    whole, start = grams(code, row, length)
+                    at = find(tree.code, whole)
+                    gain = gain + np.bincount(row[start[at >= 0]], tree.value[at[at >= 0]], n)
+                    other = (at < 0) & may_have(tree.rest, whole)
+                    where.append(row[start[other]])
+                    codes.append(whole[other])
+                where, codes = np.concatenate(where), np.concatenate(codes)
+                uses = np.ones(len(where), np.int64)
+                uses[: len(times)] = times
+                as_word = np.where(np.arange(len(where)) < len(times), uses, 0)
                 none = lambda kind: pa.nulls(len(where), kind)
-                known = np.bincount(row[seen], minlength=n)
                 of_text = [
                     own, batch.column(0)[first:last], batch.column(1)[first:last], mixed(own.astype(np.uint64)).view(np.int64),
-                    np.zeros(n, np.int64), np.bincount(row, minlength=n), known,
-                    np.bincount(row[seen], logs, n), np.bincount(row, gains(tree, code, row), n) / np.log(10),
+                    *[np.zeros(n, np.int64)] * 2, np.bincount(row, minlength=n), np.bincount(row[seen], minlength=n),
+                    np.bincount(row[seen], logs, n).astype(float), gain,
                 ]
-                of_word = [own[where], none(batch.column(0).type), none(pa.bool_()), rare[1].view(np.int64), times, *[none(pa.int64())] * 2, *[none(pa.float64())] * 2]
+                of_word = [own[where], none(batch.column(0).type), none(pa.bool_()), codes.view(np.int64), as_word, uses, *[none(pa.int64())] * 2, *[none(pa.float64())] * 2]
                 for columns in (of_text, of_word):
                     yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names)
                 line += n
 
     rows = docs.select("doc_id", "held_out", "text").mapInArrow(parts, SCORE_COLUMNS.format(id=dict(docs.dtypes)["doc_id"]))
-    rest = counts.filter(F.col("n") < F.lit(max(1, WORD_SHARE * tree.tokens))).select("code", F.col("n").alias("c"))
     seen = F.coalesce(F.col("c"), F.lit(0))
     total = lambda c: F.sum(F.coalesce(c, F.lit(0)))
     sums = (
@@ -229,13 +228,13 @@ def score(docs: DataFrame, tree: Tree, counts: DataFrame) -> DataFrame:
             total(F.col("n_known") + F.lit(0)).alias("known_top"),
             F.sum(F.when(F.col("c") > 0, F.col("n")).otherwise(0)).alias("known_rest"),
             (total(F.col("logs")) + F.sum(F.col("n") * F.log10(seen + 0.5))).alias("logs"),
-            F.sum("gain").alias("gain"),
+            (total(F.col("gain")) + total(F.col("uses") * F.col("value"))).alias("gain"),
         )
     )
     base = F.col("logs") - F.col("n_tokens") * F.log10(F.lit(tree.tokens + 0.5 * (tree.distinct + 1)))
     return sums.select(
         "doc_id", "held_out", "n_tokens", (F.col("known_top") + F.col("known_rest")).alias("n_known"),
-        F.lit(tree.tokens).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("gain")).alias("score"),
+        F.lit(tree.tokens).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("gain") / math.log(10)).alias("score"),
     )
 
 
@@ -243,5 +242,5 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of all documents by a model of those outside the held-out fifth."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
     docs = table(spark, data_dir, "documents").select("doc_id", held_out.alias("held_out"), "text")
-    tree, counts = learn(docs.filter(~F.col("held_out")).select("text"))
-    return score(docs, tree, counts)
+    tree, rest = learn(docs.filter(~F.col("held_out")).select("text"))
+    return score(docs, tree, rest)

@@ -180,6 +180,17 @@ def test_word_model_beats_single_words_on_unseen_text(spark):
     assert all(r.score > r.base_score + 10 for r in unseen)
 
 
+def test_word_model_keeps_rare_pairs_of_a_large_corpus(spark, monkeypatch):
+    texts = spark.range(100).selectExpr("concat(repeat('some filler ', 20000), if(id < 30, 'left right', '')) AS text")
+    docs = spark.createDataFrame([(1, True, "left right"), (2, True, "right left new")], "doc_id long, held_out boolean, text string")
+    scores = lambda: {r.doc_id: (r.n_known, r.base_score, r.score) for r in word_model.score(docs, *word_model.learn(texts)).collect()}
+    found = scores()
+    assert found[1][2] > found[1][1] + 4
+    monkeypatch.setattr(word_model, "TASK_SHARE", 0.01)
+    joined = scores()
+    assert all(joined[key] == pytest.approx(found[key]) for key in (1, 2))
+
+
 def test_empty_tables_give_empty_results(spark, no_docs):
     items = spark.createDataFrame([], "item_id long, text string")
     assert quality_rules.ledger(no_docs).count() == 0
