@@ -1,13 +1,12 @@
 """Benchmark items that occur in documents, word for word or nearly so.
 
-Windows as long as an item, in 5-word shingles, are compared with all items. Windows
+Windows as long as an item, in 5-word shingles, are compared with items. Windows
 start where a shingle of the document faces an equal one of an item; an item that shares
-none cannot be similar. Each window and item gets a 64-bit SimHash of its shingles, in
-four blocks. Fingerprints up to ``RADIUS`` bits apart differ by ``BLOCK_ERRORS`` bits at
-most in some block, so looking up all such neighbours of each block finds every pair
-within the radius. Of those pairs, the weighted similarity of the shingles decides: the
-weight of common shingles over that of the larger side, where shingles that few items
-have weigh most.
+none cannot be similar. The weighted similarity of the shingles decides: the weight of
+common shingles over that of the larger side, where shingles that few items have weigh
+most. A window without any of an item's heaviest shingles, which together weigh more than
+``1 - LEAST_SIMILARITY`` of it, cannot reach ``LEAST_SIMILARITY``. So looking up these few
+rare shingles finds every pair that matches.
 
 Documents and items that are NULL, or shorter than five words, have no shingles and no
 matches. Repeated documents get one result for each id. Texts are compared in lower case.
@@ -22,8 +21,6 @@ from kpiloom.llm.text import bind, settle, table, words
 
 SHINGLE = 5
 LEAST_SIMILARITY = 0.8
-BLOCKS, BLOCK_BITS, BLOCK_ERRORS = 4, 16, 3
-RADIUS = BLOCKS * (BLOCK_ERRORS + 1) - 1
 
 
 def shingles(text: Column) -> Column:
@@ -36,20 +33,21 @@ def shingles(text: Column) -> Column:
     return bind(F.transform(words(F.lower(text)), lambda w: F.xxhash64(w)), runs)
 
 
-def fingerprint(of: Column) -> Column:
-    """SimHash as an array of blocks: each bit is what most shingles have there."""
-    bit = lambda x, at: F.call_function("shiftright", x, at.cast("int")).bitwiseAND(F.lit(1).cast("long"))
-    ones = lambda at: F.aggregate(of, F.lit(0).cast("long"), lambda n, x: n + bit(x, at))
+def heaviest(weights: Column, total: Column) -> Column:
+    """The rarest shingles, up to the one that brings their weight above what a match may lack."""
+    spare = (1 - LEAST_SIMILARITY) * total * (1 + 1e-9)
 
-    def block(k: Column) -> Column:
-        bits = F.sequence(k * BLOCK_BITS, k * BLOCK_BITS + (BLOCK_BITS - 1))
-        return F.aggregate(bits, F.lit(0), lambda total, at: total * 2 + (2 * ones(at) > F.size(of)).cast("int"))
+    def add(state: Column, w: Column) -> Column:
+        taken = F.when(state["sum"] <= spare, F.concat(state["taken"], F.array(w["shingle"]))).otherwise(state["taken"])
+        return F.struct((state["sum"] + w["weight"]).alias("sum"), taken.alias("taken"))
 
-    return F.transform(F.sequence(F.lit(0), F.lit(BLOCKS - 1)), block)
+    ranked = F.reverse(F.array_sort(F.transform(weights, lambda w: F.struct(w["weight"].alias("weight"), w["shingle"].alias("shingle")))))
+    start = F.struct(F.lit(0.0).alias("sum"), F.array().cast("array<bigint>").alias("taken"))
+    return F.aggregate(ranked, start, add, lambda s: s["taken"])
 
 
 def weighted_items(items: DataFrame, key: str, text: str) -> DataFrame:
-    """``item``, its shingles in order, their weights, its total weight and its fingerprint."""
+    """``item``, its shingles in order, their weights, its total weight and its heaviest shingles."""
     spark = items.sparkSession
     own = items.select(items[key].alias("item"), shingles(items[text]).alias("shingles")).filter(F.size("shingles") > 0)
     own = settle(spark, own, "items")
@@ -58,7 +56,7 @@ def weighted_items(items: DataFrame, key: str, text: str) -> DataFrame:
     weights = found.join(rarity, "shingle").groupBy("item").agg(
         F.collect_list(F.struct("shingle", (1 / F.col("n")).alias("weight"))).alias("weights"), F.sum(1 / F.col("n")).alias("total")
     )
-    return settle(spark, own.join(weights, "item").withColumn("print", fingerprint(F.col("shingles"))), "weighted-items")
+    return settle(spark, own.join(weights, "item").withColumn("heaviest", heaviest(F.col("weights"), F.col("total"))), "weighted-items")
 
 
 def windows(docs: DataFrame, items: DataFrame, key: str, text: str) -> DataFrame:
@@ -89,16 +87,11 @@ def leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "t
     """``key``, ``item_key``, similarity and first word of the best window, for each document and item that match."""
     spark = docs.sparkSession
     known = weighted_items(items, item_key, item_text)
-    found = windows(docs, known, key, text).withColumn("print", fingerprint(F.col("window")))
+    found = windows(docs, known, key, text).withColumn("print", F.xxhash64("window"))
     found = settle(spark, found, "windows")
-    near = F.filter(F.sequence(F.lit(0), F.lit(2**BLOCK_BITS - 1)), lambda x: F.bit_count(x) <= BLOCK_ERRORS)
-    blocks = known.select("item", F.posexplode("print").alias("block", "bits"))
-    neighbours = blocks.select("item", "block", F.explode(near).alias("change"), "bits").select("item", "block", F.col("bits").bitwiseXOR(F.col("change")).alias("bits"))
-    prints = found.select("print").distinct()
-    pairs = prints.select("print", F.posexplode("print").alias("block", "bits")).join(neighbours, ["block", "bits"]).select("print", "item").distinct()
-    items_of = known.select("item", "weights", "total", F.col("print").alias("item_print"))
-    apart = F.aggregate(F.zip_with("print", "item_print", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, x: n + x)
-    close = pairs.join(items_of, "item").filter(apart <= RADIUS)
+    contents = found.groupBy("print").agg(F.first("window").alias("window")).select("print", F.explode(F.array_distinct("window")).alias("shingle"))
+    pairs = contents.join(known.select("item", F.explode("heaviest").alias("shingle")), "shingle").select("print", "item").distinct()
+    close = pairs.join(known.select("item", "weights", "total"), "item")
     common = F.aggregate(F.filter("weights", lambda w: F.array_contains("window", w["shingle"])), F.lit(0.0), lambda n, w: n + w["weight"])
     foreign = F.size(F.array_except("window", F.transform("weights", lambda w: w["shingle"])))
     both = found.join(close, "print").withColumn("common", common)

@@ -146,6 +146,14 @@ def test_benchmark_items_are_found_with_small_changes(spark):
     assert {r.doc_id for r in benchmark_leaks.keep_clean(docs, items).collect()} == {2, 3, 4, 9}
 
 
+def test_every_item_just_above_the_least_similarity_is_found(spark):
+    items = [prose(100 + i, 29) for i in range(60)]
+    docs = spark.createDataFrame([(i, " ".join([*w[:14], "changed", *w[15:]])) for i, w in enumerate(items)], "doc_id long, text string")
+    known = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.similarity for r in benchmark_leaks.leaks(docs, known).collect()}
+    assert found == {(i, i): pytest.approx(0.8) for i in range(60)}
+
+
 def test_mix_fills_each_share(spark):
     docs = spark.createDataFrame([(i, "w " * (i % 7 + 1), s) for s, n in (("a", 40), ("b", 300), ("c", 300), (None, 30)) for i in range(n)], "doc_id long, text string, source string")
     rows = mixing.mix(docs).collect()
