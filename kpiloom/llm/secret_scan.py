@@ -2,8 +2,9 @@
 
 Known forms are assignments to names such as ``password``, cloud access keys and
 long hexadecimal runs. Any other long token of letters and digits counts as a key
-when a battery of tests finds no order in it. The encoding (hexadecimal, base 32 or
-base 64) is inferred from its characters, each character becomes its value in that
+when a battery of tests finds no order in it. Tokens are tried with ``-`` and ``_``, as
+in URL-safe base 64 but without leading words such as ``ghp_``, and also part by part.
+The encoding (hexadecimal, base 32, 36, 62 or 64) is inferred from the characters, each character becomes its value in that
 alphabet, and three tests ask whether the values are random: chi-squared uniformity,
 runs above and below the middle, and correlation of neighbours. Tokens that are *not*
 random are dismissed. Per length class, the Benjamini-Hochberg rule holds the share of
@@ -31,13 +32,19 @@ KNOWN = (
     ("access", "AKIA[A-Z0-9]+", 0, 20),
     ("hex", "[0-9a-f]{24,}", 0, 24),
 )
-TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/]*[0-9])(?=[0-9+/]*[A-Za-z])[A-Za-z0-9+/]{20,}={0,2}(?![A-Za-z0-9+/_-])"
+TOKEN = r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*[0-9])(?=[0-9+/]*[A-Za-z])[A-Za-z0-9+/]{20,}={0,2}(?![A-Za-z0-9+/])"
+#: With a dash or underscore inside; leading lower-case words are left out.
+URL_TOKEN = r"(?:(?<![A-Za-z0-9_-])|(?<=[a-z][_-]))(?![a-z]+[_-])(?=[A-Za-z0-9]*[_-])[A-Za-z0-9_-]{20,}={0,2}(?![A-Za-z0-9_-])"
+#: Random URL-safe tokens have a part with all three kinds of character; words joined by dashes do not.
+MIXED_PART = "(?:^|[_-])(?=[A-Za-z]*[0-9])(?=[A-Z0-9]*[a-z])(?=[a-z0-9]*[A-Z])[A-Za-z0-9]{8,}"
 HEX, BASE32 = "0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
-BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+BASE36 = "0123456789abcdefghijklmnopqrstuvwxyz"
+BASE62 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+BASE64 = BASE62 + "+/"
 IS_HEX = "^([0-9a-f]+|[0-9A-F]+)$"
 IS_BASE32 = "^[A-Z2-7]+$"
-#: Base 64 of random bytes shows all three kinds of character within 20 places.
-MIXED = "^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])"
+IS_BASE36 = "^([0-9a-z]+|[0-9A-Z]+)$"
+IS_BASE62 = "^[0-9A-Za-z]+$"
 CELLS = 8
 FALSE_DISMISSALS = 0.05
 #: Shortest token of each length class.
@@ -102,14 +109,17 @@ def random_p_value(token: Column) -> Column:
         return F.least(F.lit(1.0), 3 * F.least(*tails))
 
     body = F.rtrim(token, F.lit("="))
-    alphabet = F.when(body.rlike(IS_HEX), F.lit(HEX)).when(body.rlike(IS_BASE32), F.lit(BASE32)).otherwise(F.lit(BASE64))
-    shown = F.when(body.rlike(IS_HEX), F.lower(body)).otherwise(body)
+    kinds = ((IS_HEX, HEX, F.lower(body)), (IS_BASE32, BASE32, body), (IS_BASE36, BASE36, F.lower(body)), (IS_BASE62, BASE62, body))
+    alphabet, shown = F.lit(BASE64), F.translate(body, "-_", "+/")
+    for pattern, letters, text in reversed(kinds):
+        alphabet = F.when(body.rlike(pattern), F.lit(letters)).otherwise(alphabet)
+        shown = F.when(body.rlike(pattern), text).otherwise(shown)
     place = lambda a: F.transform(F.split(shown, ""), lambda c: (F.instr(a, c) - 0.5) / F.length(a))
     return bind(bind(alphabet, place), tests)
 
 
 def tokens(text: Column) -> Column:
-    """Long tokens in a known encoding: their spans, length class and p-value on a fixed grid.
+    """Long tokens: their spans, length class and p-value on a fixed grid.
 
     The grid rounds p-values up, to 20 steps for each power of ten, so that corpus-wide
     counts of them stay a small table of fixed size.
@@ -120,10 +130,11 @@ def tokens(text: Column) -> Column:
         size = span["end"] - span["start"]
         group = reduce(lambda c, least: F.when(size >= least, F.lit(least)).otherwise(c), LENGTH_CLASSES, F.lit(None))
         step = F.floor(F.least(F.lit(400.0), -20 * F.log10(F.greatest(random_p_value(token), F.lit(1e-30))))).cast("int")
-        encoded = token.rlike(IS_HEX) | token.rlike(IS_BASE32) | token.rlike(MIXED)
-        return F.struct(span.alias("span"), group.alias("size_class"), F.when(encoded, step).alias("step"))
+        return F.struct(span.alias("span"), group.alias("size_class"), step.alias("step"))
 
-    return F.filter(F.transform(spans(text, TOKEN, "random", len(KNOWN)), judged), lambda t: t["step"].isNotNull())
+    found = lambda pattern: spans(text, pattern, "random", len(KNOWN))
+    cut = lambda s: F.substr(text, s["start"] + 1, s["end"] - s["start"])
+    return F.transform(F.concat(F.filter(found(URL_TOKEN), lambda s: cut(s).rlike(MIXED_PART)), found(TOKEN)), judged)
 
 
 def dismissal_bars(docs: DataFrame, text: str = "text") -> dict[int, int]:
@@ -144,14 +155,16 @@ def dismissal_bars(docs: DataFrame, text: str = "text") -> dict[int, int]:
 
 
 def secret_spans(text: Column, bars: dict[int, int]) -> Column:
-    """Known spans, and random tokens that touch none of them."""
+    """Known spans, and random tokens that touch none of them and are no part of a longer one."""
     text = F.coalesce(text, F.lit(""))
     bar = lambda t: reduce(lambda c, item: F.when(t["size_class"] == item[0], F.lit(item[1])).otherwise(c), bars.items(), F.lit(10**9))
 
     def both(known: Column) -> Column:
         apart = lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-        added = F.filter(tokens(text), lambda t: (t["step"] < bar(t)) & apart(t["span"]))
-        return F.struct(known.alias("known"), F.array_sort(F.concat(known, F.transform(added, lambda t: t["span"]))).alias("all"))
+        added = F.transform(F.filter(tokens(text), lambda t: (t["step"] < bar(t)) & apart(t["span"])), lambda t: t["span"])
+        holds = lambda o, s: (o["start"] <= s["start"]) & (s["end"] <= o["end"]) & (o["end"] - o["start"] > s["end"] - s["start"])
+        longest = bind(added, lambda a: F.filter(a, lambda s: ~F.exists(a, lambda o: holds(o, s))))
+        return F.struct(known.alias("known"), F.array_sort(F.concat(known, longest)).alias("all"))
 
     return bind(known_spans(text), both)
 

@@ -80,6 +80,19 @@ def test_secrets_of_known_form_and_random_tokens(spark):
     assert clean == {1: "é [SECRET]' [SECRET] token: ab [SECRET] id [SECRET] x", 2: None, 3: "the tokens are words"}
 
 
+def test_random_tokens_with_prefixes_dashes_and_one_case(spark):
+    # All keys here are made up for the test.
+    rng = random.Random(11)
+    lower, mixed = "abcdefghijklmnopqrstuvwxyz0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    key = lambda letters, n: "".join(rng.choices(letters, k=n))
+    signature = f"{key(mixed, 15)}A1b-{key(mixed, 12)}_{key(mixed, 12)}"
+    keys = {"ghp_": key(mixed, 36), "sk_live_": key(mixed, 24), "xoxb-": key(mixed, 24), "": key(lower, 40), " ": key(lower, 40).upper(), "sig ": signature}
+    texts = [f"see {prefix}{body} there" for prefix, body in keys.items()] + ["My-Summer-Vacation-2019-Photos and best-running-shoes-of-2019"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.s.all] for r in docs.select("doc_id", secret_scan.secret_spans(docs.text, {}).alias("s")).collect()}
+    assert found == dict(enumerate([*[[body] for body in keys.values()], []]))
+
+
 def test_url_rules_and_learned_templates(spark):
     urls = ["http://A.net/x", "https://m.example.net/en/1?q", "http://example.com/de/", "http://b.org/fr/2#x", "notnet/", None, "http://a.net"]
     pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate(urls)], "page_id long, url string, host string")
