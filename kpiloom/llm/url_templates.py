@@ -1,9 +1,10 @@
 """URL filter that learns path templates of each host.
 
 Rules given by hand decide first. The urls that they decide are also the labels for
-the rest: paths of each host form a tree, whose segments become templates. Segments that
-vary (ids, slugs) turn into ``*``, sibling branches whose labels do not differ
-significantly merge into ``*`` too, and a template whose labelled urls are mostly
+the rest: paths of each host form a tree, whose segments become templates. Sibling branches
+whose labels do not differ significantly merge into ``*``, with the segments that vary (ids,
+slugs) and have no labels. A branch that alone has labels says nothing about its siblings and
+stays literal, however rare it is. A template whose labelled urls are mostly
 blocked blocks its other urls as well.
 
 NULL urls and urls without ``://`` have an empty host and path; no rule fits them and
@@ -22,8 +23,8 @@ from kpiloom.llm.text import ascii_lower, packed, table
 ALLOW, BLOCK = "allow", "block"
 #: Path segments that templates tell apart; what lies deeper is one more wildcard.
 DEPTH = 3
-#: A segment stays literal with this share of its siblings' urls, and this many urls.
-LITERAL_SHARE, LITERAL_URLS = 0.02, 5
+#: A segment without labels stays literal with this many urls.
+LITERAL_URLS = 5
 #: Sibling branches merge unless their block rates differ by so many standard errors.
 MERGE_Z = 1.96
 #: Smoothing: so many pseudo-labels at this block rate join those of every template.
@@ -64,8 +65,7 @@ def first_rule(rules: tuple[UrlRule, ...], host: Column, path: Column) -> Column
 def templates(urls: DataFrame) -> DataFrame:
     """Adds ``template`` to ``host``, ``path`` and ``label`` (1 blocked, 0 allowed, NULL unknown).
 
-    Level by level, from the host down. Only segments frequent enough to stay literal
-    are kept in a table, at most ``1 / LITERAL_SHARE`` for each branch.
+    Level by level, from the host down.
     """
     segments = F.split(F.regexp_replace("path", "^/|/$", ""), "/")
     tree = urls.withColumn("_segments", segments).withColumn("template", F.col("host"))
@@ -74,7 +74,7 @@ def templates(urls: DataFrame) -> DataFrame:
         counts = tree.groupBy("template", "_segment").agg(
             F.count("*").alias("n"), F.count("label").alias("known"), F.coalesce(F.sum("label"), F.lit(0)).alias("blocked")
         )
-        branches = counts.groupBy("template").agg(F.sum("n").alias("all_n"), F.sum("known").alias("all_known"), F.sum("blocked").alias("all_blocked"))
+        branches = counts.groupBy("template").agg(F.sum("known").alias("all_known"), F.sum("blocked").alias("all_blocked"))
         rest_known = F.col("all_known") - F.col("known")
         rate = F.try_divide("all_blocked", "all_known")
         gap = F.try_divide("blocked", "known") - F.try_divide(F.col("all_blocked") - F.col("blocked"), rest_known)
@@ -83,9 +83,9 @@ def templates(urls: DataFrame) -> DataFrame:
         one_sided = (F.col("all_known") > 0) & ((F.col("known") == 0) | (rest_known == 0))
         differs = one_sided | F.coalesce(F.abs(gap) > MERGE_Z * error, F.lit(False))
         literal = (
-            counts.filter(F.col("_segment").isNotNull() & (F.col("n") >= LITERAL_URLS))
+            counts.filter(F.col("_segment").isNotNull() & ((F.col("known") > 0) | (F.col("n") >= LITERAL_URLS)))
             .join(branches, "template")
-            .filter((F.col("n") >= LITERAL_SHARE * F.col("all_n")) & differs)
+            .filter(differs)
             .select("template", "_segment", F.col("_segment").alias("_literal"))
         )
         step = F.when(F.col("_segment").isNull(), "").otherwise(F.concat(F.lit("/"), F.coalesce("_literal", F.lit("*"))))

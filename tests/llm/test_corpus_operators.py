@@ -111,6 +111,14 @@ def test_templates_with_blocked_labels_block_the_rest(spark):
     assert all(verdict == ("block" if "/ads/" in url else "allow") for url, verdict in found.items())
 
 
+def test_unlabelled_sections_are_not_judged_by_a_blocked_one(spark):
+    rules = (url_templates.UrlRule("block", "x.com/de/"),)
+    urls = [f"http://x.com/{part}/{i}" for part, n in (("de", 4), ("fr", 4), ("en", 400)) for i in range(n)]
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    found = {r._row.url: r.verdict for r in url_templates.judge_urls(pages, rules=rules).collect()}
+    assert all(verdict == ("block" if "/de/" in url else "allow") for url, verdict in found.items())
+
+
 def test_main_text_leaves_out_what_surrounds_the_article():
     article = "<h1>Title &amp;  more</h1><p>A <b>long</b> paragraph of text that goes on and on for quite a while, as they do.<br>Short.</p>"
     page = f"<html><head><title>t</title></head><body><nav><a href=x>Menu</a></nav><div class='ad'>Buy</div><article>{article}<aside>Side</aside></article><div id=comments>Nice</div><footer>Foot</footer>"
