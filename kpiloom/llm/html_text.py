@@ -2,11 +2,13 @@
 
 Markup is cut into lines at block elements. Parts that never belong to an article
 (navigation, forms, scripts, adverts and so on) leave a gap. Sums of text length over
-windows of ``WINDOW`` lines show where text surges; from there the text counts up to
-the next gap, the dive. Lines that are mostly links do not add to the sums and fall
-away at the edges. Where a page marks its article, only lines in it are weighed.
+windows of ``WINDOW`` lines show where text surges. The text begins with the first
+stretch between gaps that surges and ends with the last; everything between them belongs to
+it. Where one of them lies in an ``article``, the text reaches to the edge of that
+article. Outside articles, lines that are mostly links do not add to the sums and fall away at
+the edges. Where a page marks its article or main part, only lines in it are weighed.
 
-If no window reaches ``SURGE`` characters, the fullest stretch of lines is the text.
+If no window reaches ``SURGE`` characters, the fullest stretch of lines counts as a surge.
 NULL and empty pages, and pages without text, give an empty string.
 """
 
@@ -51,20 +53,21 @@ def is_outside(name: str, attributes: str, in_article: bool) -> bool:
     return not OUTSIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", named))
 
 
-def lines_of(html: str) -> list[tuple[str, int, bool]]:
-    """Text, length of link text and whether an article holds it, line by line; gaps are empty lines."""
-    lines: list[tuple[str, int, bool]] = []
+def lines_of(html: str) -> list[tuple[str, int, bool, int]]:
+    """Text, length of link text, whether it is in a marked part, and number of its article or 0; gaps are empty lines."""
+    lines: list[tuple[str, int, bool, int]] = []
     text: list[str] = []
     linked = articles = depth = at = 0
+    open_articles = number = 0
     skipped, in_link = "", False
 
     def flush(gap: bool = False) -> None:
         nonlocal linked
         line = " ".join(unescape("".join(text)).split())
         if line:
-            lines.append((line, linked, articles > 0))
+            lines.append((line, linked, articles > 0, number if open_articles else 0))
         if gap and lines and lines[-1][0]:
-            lines.append(("", 0, articles > 0))
+            lines.append(("", 0, articles > 0, number if open_articles else 0))
         text.clear()
         linked = 0
 
@@ -92,6 +95,9 @@ def lines_of(html: str) -> list[tuple[str, int, bool]]:
             flush(gap=name in SECTIONS)
             if name in ("article", "main"):
                 articles = max(0, articles + (-1 if closing else 1))
+            if name == "article":
+                number += not closing and not open_articles
+                open_articles = max(0, open_articles + (-1 if closing else 1))
     if not skipped:
         text.append(html[at:])
     flush(gap=True)
@@ -99,33 +105,35 @@ def lines_of(html: str) -> list[tuple[str, int, bool]]:
 
 
 def main_text(html: str | None) -> str:
-    """The text between surges and dives, blocks joined by one space."""
+    """The text from the first surge to the last dive, blocks joined by one space."""
     lines = lines_of(html or "")
-    if any(inside and line for line, _, inside in lines):
-        lines = [x if x[2] else ("", 0, False) for x in lines]
-    sizes = [0 if 2 * linked > len(line) else len(line) for line, linked, _ in lines]
+    if any(inside and line for line, _, inside, _ in lines):
+        lines = [x if x[2] else ("", 0, False, 0) for x in lines]
+    sizes = [len(line) if article or 2 * linked <= len(line) else 0 for line, linked, _, article in lines]
     stretches: list[tuple[int, int, int]] = []
     start = 0
-    for i, (line, _, _) in enumerate(lines):
+    for i, (line, *_) in enumerate(lines):
         if line:
             continue
         if i > start:
             own = sizes[start:i]
             stretches.append((max(sum(own[k : k + WINDOW]) for k in range(len(own))), start, i))
         start = i + 1
-    if not stretches:
+    least = max(1, min(SURGE, max(stretches, default=(0,))[0]))
+    surges = [(first, end) for top, first, end in stretches if top >= least]
+    if not surges:
         return ""
-    least = min(SURGE, max(stretches)[0])
-    kept: list[str] = []
-    for top, first, end in stretches:
-        if top < max(least, 1):
-            continue
-        while not sizes[first]:
-            first += 1
-        while not sizes[end - 1]:
-            end -= 1
-        kept += [line for line, _, _ in lines[first:end]]
-    return " ".join(kept)
+    first, end = surges[0][0], surges[-1][1]
+    while not sizes[first]:
+        first += 1
+    while not sizes[end - 1]:
+        end -= 1
+    article = [x[3] for x in lines]
+    while first and article[first] and article[first - 1] == article[first]:
+        first -= 1
+    while end < len(lines) and article[end - 1] and article[end] == article[end - 1]:
+        end += 1
+    return " ".join(line for line, *_ in lines[first:end] if line)
 
 
 def extract(pages: DataFrame, html: str = "html") -> DataFrame:

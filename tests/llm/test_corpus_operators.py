@@ -127,6 +127,14 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p></p>") == ""
 
 
+def test_short_parts_of_an_article_stay():
+    long = "A long paragraph of text that goes on and on for quite a while, as such paragraphs do in articles."
+    parts = f"<header><h1>Title</h1></header><p><a href=x>First of all</a></p><p>{long}</p><aside>Side</aside><section>Short.</section><p>{long}</p><aside>Side</aside><p>It ended well.</p>"
+    text = f"First of all {long} Short. {long} It ended well."
+    assert html_text.main_text(f"<body><p>Top</p><article>{parts}</article><article>Teaser</article></body>") == f"Title {text}"
+    assert html_text.main_text(f"<body><div>{long}<aside>Side</aside><p>Short.</p><aside>Side</aside>{long}</div></body>") == f"{long} Short. {long}"
+
+
 def test_near_copies_match_a_plain_join(docs, rows):
     def shingles(text):
         w = [x.translate({i: i + 32 for i in range(65, 91)}) for x in WORD.findall(text or "")]
