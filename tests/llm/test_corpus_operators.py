@@ -199,6 +199,21 @@ def test_license_notices_and_their_spans(spark):
     assert [x[1:] for x in found] == [("Apache-2.0", "Licensed under the Apache License, Version 2.0"), ("MIT", "Released under the MIT License")]
 
 
+def test_full_licenses_and_versions_are_told_apart(spark):
+    full = {t.license: " ".join(t.text.split()) for t in license_scan.known_templates()[: len(license_scan.FULL_TEXTS)]}
+    said = {
+        "GPL-2.0": "This work is licensed under the GNU General Public License, version 2",
+        "LGPL-3.0": "Released under the GNU Lesser General Public License v3",
+        "AGPL-3.0": "Distributed under the GNU Affero General Public License, version 3",
+        "MPL-2.0": "Licensed under the Mozilla Public License, Version 2.0",
+        "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
+    }
+    cases = [*full.items(), *said.items(), (None, "This work is licensed under the GNU General Public License, version 7")]
+    docs = spark.createDataFrame([(i, f"Some words before. {text} And after.") for i, (_, text) in enumerate(cases)], "doc_id long, text string")
+    found = sorted((r.doc_id, r.license, r.coverage, r.start) for r in license_scan.scan(docs).collect())
+    assert found == [(i, name, 1.0, 19 + re.search(r"\w", text).start()) for i, (name, text) in enumerate(cases) if name]
+
+
 def test_word_model_beats_single_words_on_unseen_text(spark):
     rng = random.Random(3)
     chain = {w: rng.sample(range(30), 3) for w in range(30)}
