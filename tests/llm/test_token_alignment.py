@@ -15,7 +15,7 @@ BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # Made-up texts: words, marks of other formats, odd white space, other scripts, the mark that pieces write for a space.
 TEXTS = [
     "The cat sat on the mat.", "the cat sat on the mat, the cat sat", "<|endoftext|> <0x41> plain", "  two  spaces \n\n\ttab ",
-    "Größe naïve 東京 🙂 é", "ﬁne   print", "x", " ", "", None, "na" * 3000, "word " * 5000, "the cat sat on the mat.",
+    "Größe naïve 東京 🙂 é", "a piece's ▁ mark", "x", " ", "", None, "na" * 3000, "word " * 5000, "the cat sat on the mat.",
 ]
 
 
