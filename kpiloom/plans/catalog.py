@@ -80,6 +80,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         "load_csv_to_facts": load.load_csv_to_facts_job,
         "raw_typed_tables": feeds.raw_typed_tables_job,
         "refresh_change_feeds": refresh.refresh_change_feeds,
+        "withdraw_deliveries": refresh.withdraw_deliveries,
         "refresh_silver": refresh.refresh_silver_job,
         "refresh_gold": refresh.refresh_gold_job,
         "refresh_all": refresh.refresh_all_job,

@@ -1,19 +1,17 @@
 """The whole load: delivered CSV files to raw tables, clean tables and star schema.
 
 ``Load`` keeps everything under one root folder. Each run reads only the files that no
-earlier run has read, appends them to the raw tables and refreshes the ten derived
-tables. A run that stopped halfway can be started again: the ingest replays its
-unfinished batch, and a refresh switches each table only to a complete snapshot.
+earlier run has read, in this session or another, appends them to the raw tables and brings
+the ten derived tables up to date with the new rows. A run that stopped halfway can be
+started again: the ingest replays its unfinished batch, batches that no refresh has taken up
+are taken up by the next one, and all tables switch together at its end.
 
-The derived tables live in the session's catalog. For runs in separate sessions to
-replace the same tables, that catalog must outlast the session (a Hive metastore).
+Small raw batches are merged as they pile up, so years of small deliveries stay few files.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +19,11 @@ from pyspark.sql import functions as F
 from kpiloom.plans import feeds, star
 from kpiloom.plans import refresh as R
 from kpiloom.session import work_dir
+from kpiloom.sinks.store import Refresh, merge_small_parts
 from kpiloom.sources import ingest, raw
 
-BRONZE = "bronze"
 RUN_SCHEMA = "layer string, table_name string, new_files bigint, rows bigint"
+RAW_FOLDER = "raw"
 
 
 @dataclass(frozen=True)
@@ -35,50 +34,59 @@ class Load:
     root: str
     form: str = ingest.CSV_FOLDER
     glob: str | None = None
-    suffix: str = ""  # of the three databases, to keep several loads apart
 
     @property
     def warehouse(self) -> R.Warehouse:
-        return R.Warehouse(self.root, f"{R.SILVER}{self.suffix}", f"{R.GOLD}{self.suffix}")
+        return R.Warehouse.at(self.root)
 
     @property
     def feed_ingest(self) -> ingest.FeedIngest:
         return ingest.FeedIngest(
-            self.landing, f"{self.root}/raw", f"{self.root}/state", self.glob, self.form,
+            self.landing, f"{self.root}/{RAW_FOLDER}", f"{self.root}/state", self.glob, self.form,
             {feed: feeds.expected_columns(feed) for feed in raw.RAW_TABLES},
         )
 
-    def raw_tables(self, spark: SparkSession) -> dict[str, DataFrame]:
-        """The five raw tables; one that has no file yet is empty."""
-        tables = {}
+    def ingest(self, spark: SparkSession) -> Refresh:
+        """Reads new files, and takes up all stored batches that no refresh knows yet."""
+        self.feed_ingest.run(spark)
+        refresh = Refresh(spark, self.warehouse.store)
+        known = {part.path for version in self.warehouse.store.history(spark) for part in version.added}
         for feed in raw.RAW_TABLES:
-            stored = raw.if_written(partial(self.feed_ingest.raw_table, spark, feed))
-            if stored is None:
-                columns = [f"{c} string" for c in (*feeds.expected_columns(feed), "_source_file")]
-                stored = spark.createDataFrame([], ", ".join([*columns, "_ingest_ts timestamp"]))
-            tables[feed] = stored
-        return tables
-
-    def _held(self, spark: SparkSession) -> dict[str, tuple[int, int]]:
-        """Per raw table the files and rows it holds."""
-        counts = (F.count_distinct("_source_file"), F.count(F.lit(1)))
-        return {feed: tuple(table.agg(*counts).first()) for feed, table in self.raw_tables(spark).items()}
+            folder = f"{RAW_FOLDER}/{feed}.parquet"
+            stored = raw.if_written(lambda f=folder: spark.read.parquet(f"{self.root}/{f}"))
+            batches = [] if stored is None else sorted(r[0] for r in stored.select("_batch").distinct().collect())
+            new = [path for path in (f"{folder}/_batch={b}" for b in batches) if path not in known]
+            if new:
+                refresh.adopt(R.BRONZE, feed, new)
+            elif feed in refresh.before:
+                refresh.keep(feed)
+            else:
+                columns = ", ".join(f"{c} string" for c in (*feeds.expected_columns(feed), "_source_file"))
+                refresh.update(R.BRONZE, feed, spark.createDataFrame([], f"{columns}, _ingest_ts timestamp"))
+        return refresh
 
     def run(self, spark: SparkSession) -> DataFrame:
         """One load of what is new. Returns, per table, the files added and the rows held."""
-        before = self._held(spark)
-        self.feed_ingest.run(spark)
-        self.feed_ingest.register(spark, f"{BRONZE}{self.suffix}")
-        after = self._held(spark)
-        derived, _ = R.refresh_all(spark, self.raw_tables(spark), self.warehouse)
-        rows = [(BRONZE, feed, files - before[feed][0], held) for feed, (files, held) in after.items()]
-        rows += [(layer, table, None, held) for layer, table, held in derived]
+        refresh = self.ingest(spark)
+        R.carry_added(refresh)
+        refresh.commit()
+        self.warehouse.expose(spark)
+        self.merge(spark)
+        rows = []
+        for feed in raw.RAW_TABLES:
+            version = refresh.after[feed]
+            files = self.warehouse.store.read(spark, version.added).select(F.count_distinct("_source_file")).first()[0] if version.added else 0
+            rows.append((R.BRONZE, feed, files, version.rows))
+        rows += [(layer, name, None, refresh.after[name].rows) for layer, name, _ in R.DERIVED]
         return spark.createDataFrame(rows, RUN_SCHEMA)
 
+    def merge(self, spark: SparkSession) -> dict[str, int]:
+        """Merges small files of the raw tables. Returns the number of files of each."""
+        return {feed: merge_small_parts(spark, self.warehouse.store, feed) for feed in raw.RAW_TABLES}
+
 
-def load_csv_to_facts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loads the files of ``csv_files.parquet`` into new tables; returns the measurement fact."""
-    load = Load(data_dir, work_dir(spark, "load_csv_to_facts"), ingest.FILE_TABLE, f"{raw.CSV_FILES}.parquet",
-                f"_{uuid.uuid4().hex[:8]}")
+def load_csv_to_facts_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Loads the files of ``csv_files.parquet`` into the tables under ``root``, or new ones; returns the measurement fact."""
+    load = Load(data_dir, root or work_dir(spark, "load_csv_to_facts"), ingest.FILE_TABLE, f"{raw.CSV_FILES}.parquet")
     load.run(spark)
-    return spark.table(f"{load.warehouse.gold_db}.{star.FACT_MEASUREMENTS}")
+    return load.warehouse.table(spark, star.FACT_MEASUREMENTS)

@@ -1,101 +1,116 @@
-"""Refresh entry points: rebuild the clean layer, the star schema, or both.
-
-Tables are written in dependency order as tagged catalog tables (see
-``kpiloom.sinks.tables``). The clean layer's rule counts are observed during
-the writes, so the quality report costs no extra scan. Dimensions are written
-before the facts and read back from storage, so the entity dimension is
-computed once for three facts and its exact size is known when the facts are
-planned (a small dimension is broadcast, a large one sort-merge joined).
-Tables that do not depend on each other (the five clean tables, the two
-dimensions, the three facts) are written by concurrent Spark jobs.
+"""Refresh entry points: rebuild the clean layer, the star schema or both, or carry changes
+of the raw tables through to both.
+
+All tables of a root folder live in its ``Store``: a refresh writes them in dependency order
+and then makes them current together, with the changes of each under the refresh's number.
+
+* ``refresh_all`` (and its halves) takes whole raw tables. Every table is written anew and
+  compared with the one before.
+* ``refresh_added`` takes new raw rows only. They are cleaned and appended; a dimension row is
+  looked for again only where its key got a new version, and a fact row is written again only
+  where its dimension row changed.
+* ``withdraw`` takes raw rows back, and with them all that was derived from them.
+
+The clean layer's rule counts are observed during the writes, so the quality report costs no
+extra scan. Dimensions are written before the facts and read back, so they are computed once
+for three facts and their size is known when Spark plans the joins. Tables that do not depend
+on each other are written by concurrent Spark jobs.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from kpiloom.operators.changes import INSERT, keyed_change_feed, multiset_change_feed
 from kpiloom.operators.quality import observed_report
 from kpiloom.plans import clean as C
 from kpiloom.plans import star
 from kpiloom.plans.monitoring import assert_schemas, rejected_rows
 from kpiloom.session import work_dir
 from kpiloom.sinks import tables as T
+from kpiloom.sinks.store import Refresh, Store, keys_of, touching
 from kpiloom.sources import raw
 
-SILVER, GOLD = "silver", "gold"
+BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 
 # Independent tables of one layer are written by up to this many concurrent Spark jobs.
 MAX_CONCURRENT_WRITES = 5
 
-CHANGE_FEED = "_change_feed"  # folder beside a snapshot's files, unseen by its readers
-
-DIMENSION_KEYS = {star.DIM_ENTITIES: "entity_id", star.DIM_INDICATORS: "indicator_id"}
+# (dimension, clean table, key, how it is built)
+DIMENSIONS = (
+    (star.DIM_ENTITIES, C.ENTITIES.name, "entity_id", star.dim_entities),
+    (star.DIM_INDICATORS, C.INDICATORS.name, "indicator_id", star.dim_indicators),
+)
+# (fact, clean table, its own id, the dimensions it looks up, in order)
+FACTS = (
+    (star.FACT_MEASUREMENTS, C.MEASUREMENTS.name, "measurement_id", (star.DIM_INDICATORS, star.DIM_ENTITIES)),
+    (star.FACT_SURVEYS, C.SURVEYS.name, "survey_id", (star.DIM_ENTITIES,)),
+    (star.FACT_TRAININGS, C.TRAININGS.name, "training_id", (star.DIM_ENTITIES,)),
+)
+DIMENSION_KEYS = {name: key for name, _, key, _ in DIMENSIONS}
+BUILD_FACT = {
+    star.FACT_MEASUREMENTS: star.fact_measurements, star.FACT_SURVEYS: star.fact_surveys, star.FACT_TRAININGS: star.fact_trainings,
+}
+# (layer, table, its own id) of the ten derived tables
+DERIVED = (
+    *[(SILVER, t.name, t.columns[0][0]) for t in C.CLEAN_TABLES],
+    *[(GOLD, name, key) for name, _, key, _ in DIMENSIONS],
+    *[(GOLD, name, key) for name, _, key, _ in FACTS],
+)
+COMMENTS = {t.name: t.comment for t in C.CLEAN_TABLES} | star.COMMENTS
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Where derived tables live: a root folder and the two layer databases."""
+    """The tables under a root folder, and the two databases that show them in the session's catalog."""
 
     root: str
-    silver_db: str = SILVER
-    gold_db: str = GOLD
-    change_feed: bool = True
-
-    def spec(self, layer: str, table: str, comment: str) -> T.TableSpec:
-        db = self.silver_db if layer == SILVER else self.gold_db
-        props = {"quality": layer, "layer": layer, T.CHANGE_FEED_PROPERTY: str(self.change_feed).lower()}
-        return T.TableSpec(f"{db}.{table}", comment, props)
-
-    def prepare(self, spark: SparkSession) -> None:
-        T.ensure_database(spark, self.silver_db, f"{self.root}/{self.silver_db}")
-        T.ensure_database(spark, self.gold_db, f"{self.root}/{self.gold_db}")
-
-
-def scratch_warehouse(spark: SparkSession, job: str) -> Warehouse:
-    """A warehouse of its own under the shared checkpoint folder (one per run)."""
-    tag = uuid.uuid4().hex[:8]
-    return Warehouse(work_dir(spark, job), f"silver_{tag}", f"gold_{tag}")
+    silver_db: str
+    gold_db: str
 
+    @classmethod
+    def at(cls, root: str) -> Warehouse:
+        """The warehouse of a root folder, with databases of its own: two roots share no names."""
+        root = root.rstrip("/")
+        tag = hashlib.sha256(root.encode()).hexdigest()[:8]
+        return cls(root, f"{SILVER}_{tag}", f"{GOLD}_{tag}")
 
-def _warehouse(spark: SparkSession, job: str, root: str | None) -> Warehouse:
-    return Warehouse(root.rstrip("/")) if root else scratch_warehouse(spark, job)
+    @property
+    def store(self) -> Store:
+        return Store(self.root)
 
+    def table(self, spark: SparkSession, name: str) -> DataFrame:
+        return self.store.table(spark, name)
 
-def _change_feed(spark: SparkSession, wh: Warehouse, table: str, previous: str | None, new: str) -> None:
-    """Store the changes between the previous and the new snapshot beside the new one.
+    def expose(self, spark: SparkSession) -> None:
+        """Shows the current derived tables as views with comment and tags.
 
-    On a first load every row is an insert. Earlier snapshots keep their feeds."""
-    if not wh.change_feed:
-        return
-    new_df = spark.read.parquet(new)
-    key = DIMENSION_KEYS.get(table)
-    if previous is None:
-        changes = new_df.select(F.lit(INSERT).alias("change_type"), "*")
-    elif key:
-        changes = keyed_change_feed(spark.read.parquet(previous), new_df, key)
-    else:
-        changes = multiset_change_feed(spark.read.parquet(previous), new_df)
-    changes.write.mode("errorifexists").parquet(f"{new}/{CHANGE_FEED}")
+        Each view is replaced in one step. A new session may call this to see the tables of an earlier one."""
+        for database in (self.silver_db, self.gold_db):
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        for name, version in self.store.versions(spark).items():
+            if version.layer == BRONZE:
+                continue
+            tags = {"quality": version.layer, "layer": version.layer, T.CHANGE_FEED_PROPERTY: "true"}
+            database = self.silver_db if version.layer == SILVER else self.gold_db
+            T.replace_view(spark, T.TableSpec(f"{database}.{name}", COMMENTS[name], tags), [f"{self.root}/{p.path}" for p in version.parts])
 
 
-def stored_changes(spark: SparkSession, table: str) -> DataFrame:
-    """The change feed that the last refresh stored with a table (``database.table``)."""
-    return spark.read.parquet(f"{T.current_location(spark, table)}/{CHANGE_FEED}")
+def scratch_warehouse(spark: SparkSession, job: str) -> Warehouse:
+    """A warehouse of its own under the shared checkpoint folder (one per run)."""
+    return Warehouse.at(work_dir(spark, job))
 
 
-def _publish(spark, wh, layer, table, comment, df, results) -> DataFrame:
-    rows, previous, location = T.publish(spark, df, wh.spec(layer, table, comment), wh.root)
-    _change_feed(spark, wh, table, previous, location)
-    results.append((layer, table, rows))
-    return spark.read.parquet(location)
+def _warehouse(spark: SparkSession, job: str, root: str | None) -> Warehouse:
+    return Warehouse.at(root) if root else scratch_warehouse(spark, job)
 
 
 def _in_parallel(tasks: list) -> list:
@@ -104,65 +119,159 @@ def _in_parallel(tasks: list) -> list:
         return [f.result() for f in [pool.submit(t) for t in tasks]]
 
 
-def refresh_silver(spark: SparkSession, raws: dict[str, DataFrame], wh: Warehouse) -> tuple[list, DataFrame]:
-    """Rebuild the five clean tables (independent, written concurrently); returns
-    (written tables, eight-rule report)."""
+def _clean_all(
+    refresh: Refresh, raws: dict[str, DataFrame], write: Callable[[C.CleanTable, DataFrame], None]
+) -> DataFrame:
+    """Cleans raw tables and hands each to ``write``. Stores and returns the rule report of their rows, and
+    keeps rows that a drop rule rejects."""
+    spark, root = refresh.spark, refresh.store.root
     assert_schemas(raws)
-    wh.prepare(spark)
 
     def build(table: C.CleanTable):
         def task():
-            obs = Observation(f"rules_{table.name}_{uuid.uuid4().hex[:8]}")
-            df = C.clean(raws[table.raw_table], table, observation=obs)
-            written: list = []
-            _publish(spark, wh, SILVER, table.name, table.comment, df, written)
-            return written[0], observed_report(spark, obs, list(table.rules), table.name)
+            observed = Observation(f"rules_{table.name}_{uuid.uuid4().hex[:8]}")
+            write(table, C.clean(raws[table.raw_table], table, observation=observed))
+            return observed_report(spark, observed, list(table.rules), table.name)
 
         return task
 
-    done = _in_parallel([build(t) for t in C.CLEAN_TABLES])
-    results = [r for r, _ in done]
-    reports = [rep for _, rep in done]
-    report = reports[0]
-    for r in reports[1:]:
-        report = report.unionByName(r)
+    report = reduce(DataFrame.unionByName, _in_parallel([build(t) for t in C.CLEAN_TABLES]))
     run = uuid.uuid4().hex[:12]
-    report.write.mode("errorifexists").parquet(f"{wh.root}/quality_report/run={run}")
-    for name, rejected in rejected_rows(raws).items():
-        rejected.write.mode("errorifexists").parquet(f"{wh.root}/quarantine/{name}/run={run}")
-    return results, report
-
+    report.write.mode("errorifexists").parquet(f"{root}/quality_report/run={run}")
+    rejects = rejected_rows(raws)
+    _in_parallel([
+        lambda name=name, rows=rows: rows.write.mode("errorifexists").parquet(f"{root}/quarantine/{name}/run={run}")
+        for name, rows in rejects.items()
+    ])
+    return report
 
-def refresh_gold(spark: SparkSession, cleans: dict[str, DataFrame], wh: Warehouse) -> list:
-    """Rebuild both dimensions, then the three facts, from the clean tables."""
-    wh.prepare(spark)
 
-    def publish(name: str, build):
-        def task():
-            written: list = []
-            df = _publish(spark, wh, GOLD, name, star.COMMENTS[name], build(), written)
-            return written[0], df
+def _rebuild_silver(refresh: Refresh, raws: dict[str, DataFrame]) -> DataFrame:
+    return _clean_all(refresh, raws, lambda table, rows: refresh.replace(SILVER, table.name, rows))
 
-        return task
 
-    (ent_row, ent), (ind_row, ind) = _in_parallel([
-        publish(star.DIM_ENTITIES, lambda: star.dim_entities(cleans[C.ENTITIES.name])),
-        publish(star.DIM_INDICATORS, lambda: star.dim_indicators(cleans[C.INDICATORS.name])),
+def _rebuild_gold(refresh: Refresh, cleans: dict[str, DataFrame]) -> None:
+    _in_parallel([
+        lambda name=name, clean=clean, key=key, build=build: refresh.replace(GOLD, name, build(cleans[clean]), key)
+        for name, clean, key, build in DIMENSIONS
     ])
-    facts = _in_parallel([
-        publish(star.FACT_MEASUREMENTS, lambda: star.fact_measurements(cleans[C.MEASUREMENTS.name], ind, ent)),
-        publish(star.FACT_SURVEYS, lambda: star.fact_surveys(cleans[C.SURVEYS.name], ent)),
-        publish(star.FACT_TRAININGS, lambda: star.fact_trainings(cleans[C.TRAININGS.name], ent)),
+    _in_parallel([
+        lambda name=name, clean=clean, dims=dims: refresh.replace(GOLD, name, BUILD_FACT[name](cleans[clean], *map(refresh.read, dims)))
+        for name, clean, _, dims in FACTS
     ])
-    return [ent_row, ind_row] + [row for row, _ in facts]
+
+
+def _finish(refresh: Refresh, wh: Warehouse, *layers: str) -> list:
+    """Makes the refresh current; (layer, table, rows) of the derived tables in the given layers."""
+    refresh.commit()
+    wh.expose(refresh.spark)
+    return [(layer, name, refresh.after[name].rows) for layer, name, _ in DERIVED if layer in layers]
+
+
+def refresh_silver(spark: SparkSession, raws: dict[str, DataFrame], wh: Warehouse) -> tuple[list, DataFrame]:
+    """Rebuild the five clean tables; returns (written tables, eight-rule report)."""
+    refresh = Refresh(spark, wh.store)
+    report = _rebuild_silver(refresh, raws)
+    return _finish(refresh, wh, SILVER), report
+
+
+def refresh_gold(spark: SparkSession, cleans: dict[str, DataFrame], wh: Warehouse) -> list:
+    """Rebuild both dimensions, then the three facts, from the clean tables."""
+    refresh = Refresh(spark, wh.store)
+    _rebuild_gold(refresh, cleans)
+    return _finish(refresh, wh, GOLD)
 
 
 def refresh_all(spark: SparkSession, raws: dict[str, DataFrame], wh: Warehouse) -> tuple[list, DataFrame]:
     """Clean tables and rule report, then dimensions and facts read from the stored clean tables."""
-    silver, report = refresh_silver(spark, raws, wh)
-    cleans = {t.name: spark.table(f"{wh.silver_db}.{t.name}") for t in C.CLEAN_TABLES}
-    gold = refresh_gold(spark, cleans, wh)
-    return silver + gold, report
+    refresh = Refresh(spark, wh.store)
+    report = _rebuild_silver(refresh, raws)
+    _rebuild_gold(refresh, {t.name: refresh.read(t.name) for t in C.CLEAN_TABLES})
+    return _finish(refresh, wh, SILVER, GOLD), report
+
+
+def _carry_to_gold(refresh: Refresh, withdrawn: dict[str, DataFrame]) -> None:
+    """Brings dimensions and facts up to date with the changes of the clean tables.
+
+    ``withdrawn`` holds, per clean table, the ids of which rows were taken back."""
+
+    def dimension(name: str, clean: str, key: str, build: Callable) -> None:
+        if name not in refresh.before:
+            refresh.replace(GOLD, name, build(refresh.read(clean)), key)
+        elif touched := keys_of(key, refresh.changes(clean)):
+            refresh.update(GOLD, name, None, {key: touched}, build(refresh.read(clean).join(touched, key, "left_semi")), key)
+        else:
+            refresh.keep(name)
+
+    def fact(name: str, clean: str, own_id: str, dims: tuple[str, ...]) -> None:
+        build = lambda rows: BUILD_FACT[name](rows, *map(refresh.read, dims))
+        if name not in refresh.before:
+            refresh.replace(GOLD, name, build(refresh.read(clean)))
+            return
+        changed = {DIMENSION_KEYS[dim]: keys_of(DIMENSION_KEYS[dim], refresh.changes(dim)) for dim in dims}
+        keys = {key: found for key, found in {**changed, own_id: withdrawn.get(clean)}.items() if found is not None}
+        added = refresh.after[clean].added
+        new = build(refresh.store.read(refresh.spark, added)) if added else None
+        if keys:
+            again = touching(refresh.read(clean, added=False), keys).filter("_touched").drop("_touched")
+            refresh.update(GOLD, name, new, keys, build(again))
+        elif new is not None:
+            refresh.update(GOLD, name, new)
+        else:
+            refresh.keep(name)
+
+    _in_parallel([lambda d=d: dimension(*d) for d in DIMENSIONS])
+    _in_parallel([lambda f=f: fact(*f) for f in FACTS])
+
+
+def refresh_added(spark: SparkSession, added: dict[str, DataFrame], wh: Warehouse) -> Refresh:
+    """Appends new rows to the five stored raw tables, and brings the ten derived tables up to date.
+
+    Reads the new rows, the versions of entities and indicators, and the facts whose dimension rows changed."""
+    refresh = Refresh(spark, wh.store)
+    _in_parallel([lambda n=name, rows=rows: refresh.update(BRONZE, n, rows) for name, rows in added.items()])
+    carry_added(refresh)
+    _finish(refresh, wh)
+    return refresh
+
+
+def _whole(raw_table: str, rows: DataFrame) -> DataFrame:
+    """``rows`` with all columns that the clean layer reads; those that no delivery had are NULL."""
+    table = next(t for t in C.CLEAN_TABLES if t.raw_table == raw_table)
+    return rows.select("*", *[F.lit(None).cast("string").alias(c) for c in table.raw_columns if c not in rows.columns])
+
+
+def carry_added(refresh: Refresh) -> None:
+    """Brings the derived tables up to date with the rows that ``refresh`` adds to the raw tables."""
+    new = {}
+    for name in raw.RAW_TABLES:
+        parts = refresh.after[name].added
+        new[name] = _whole(name, refresh.store.read(refresh.spark, parts) if parts else refresh.read(name).limit(0))
+    _clean_all(refresh, new, lambda table, rows: refresh.update(SILVER, table.name, rows))
+    _carry_to_gold(refresh, {})
+
+
+def withdraw(spark: SparkSession, condition: Column, wh: Warehouse) -> Refresh:
+    """Takes all rows that meet ``condition`` out of the five stored raw tables, and brings the ten derived
+    tables to the state without them. Their change feeds record what went and what came back."""
+    refresh = Refresh(spark, wh.store)
+    gone = dict(zip(raw.RAW_TABLES, _in_parallel([lambda n=n: refresh.remove(BRONZE, n, condition) for n in raw.RAW_TABLES]), strict=True))
+    withdrawn = {}
+
+    def redo(table: C.CleanTable) -> None:
+        if gone[table.raw_table] is None:
+            refresh.keep(table.name)
+            return
+        key = table.columns[0][0]
+        ids = keys_of(key, C.clean(_whole(table.raw_table, gone[table.raw_table]), table))
+        withdrawn[table.name] = ids
+        left = C.clean(_whole(table.raw_table, refresh.read(table.raw_table)), table).join(ids, key, "left_semi")
+        refresh.update(SILVER, table.name, None, {key: ids}, left)
+
+    _in_parallel([lambda t=t: redo(t) for t in C.CLEAN_TABLES])
+    _carry_to_gold(refresh, withdrawn)
+    _finish(refresh, wh)
+    return refresh
 
 
 def _raws(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -195,37 +304,61 @@ def refresh_all_job(spark: SparkSession, data_dir: str, root: str | None = None)
     return _written(spark, results, with_layer=True)
 
 
-# (layer, table, its own id) of the ten derived tables
-DERIVED = (
-    *[(SILVER, t.name, t.columns[0][0]) for t in C.CLEAN_TABLES],
-    (GOLD, star.DIM_ENTITIES, "entity_id"),
-    (GOLD, star.DIM_INDICATORS, "indicator_id"),
-    (GOLD, star.FACT_MEASUREMENTS, "measurement_id"),
-    (GOLD, star.FACT_SURVEYS, "survey_id"),
-    (GOLD, star.FACT_TRAININGS, "training_id"),
-)
-
 UTC = dt.timezone.utc
 
 
-def refresh_change_feeds(
-    spark: SparkSession, data_dir: str,
-    stamps: tuple[dt.datetime, ...] = (dt.datetime(2023, 7, 1, tzinfo=UTC), dt.datetime(2025, 7, 1, tzinfo=UTC)),
-) -> DataFrame:
+def month_start(year: int, month: int = 1) -> dt.datetime:
+    return dt.datetime(year, month, 1, tzinfo=UTC)
+
+
+def arrived(spark: SparkSession, data_dir: str, after: dt.datetime | None, upto: dt.datetime) -> dict[str, DataFrame]:
+    """The raw rows of a data folder that arrived after one time and no later than another."""
+    stamp = F.col("_ingest_ts")
+    new = stamp <= F.lit(upto) if after is None else (stamp > F.lit(after)) & (stamp <= F.lit(upto))
+    return {name: rows.filter(new) for name, rows in _raws(spark, data_dir).items()}
+
+
+def refresh_change_feeds(spark: SparkSession, data_dir: str, stamps: tuple[dt.datetime, ...] = (month_start(2023, 7), month_start(2025, 7))) -> DataFrame:
     """Change rows per refresh, table, kind of change and id, when the same tables are
     refreshed with what had arrived by each of ``stamps``."""
     wh = scratch_warehouse(spark, "refresh_change_feeds")
+    for after, upto in zip((None, *stamps), stamps, strict=False):
+        refresh_added(spark, arrived(spark, data_dir, after, upto), wh)
+    frames = []
+    for _, table, key in DERIVED:
+        changes = wh.store.feed(spark, table)
+        if changes is not None:
+            counted = changes.groupBy("refresh", "change_type", F.col(key).cast("string").alias("key_value")).agg(F.count(F.lit(1)).alias("rows"))
+            frames.append(counted.select("refresh", F.lit(table).alias("table_name"), "change_type", "key_value", "rows"))
+    return reduce(DataFrame.unionByName, frames)
+
+
+WITHDRAWN = (month_start(2023, 10), month_start(2024, 1))
+
+
+def withdraw_deliveries(spark: SparkSession, data_dir: str, since: dt.datetime = WITHDRAWN[0], until: dt.datetime = WITHDRAWN[1]) -> DataFrame:
+    """Loads all raw tables, then takes back what arrived from ``since`` to before ``until``.
+
+    Returns, for each derived table and id with a withdrawn row, the table's rows before and after."""
+    wh = scratch_warehouse(spark, "withdraw_deliveries")
+    refresh_added(spark, _raws(spark, data_dir), wh)
+    stamp = F.col("_ingest_ts")
+    refresh = withdraw(spark, (stamp >= F.lit(since)) & (stamp < F.lit(until)), wh)
+    source = {t.name: t for t in C.CLEAN_TABLES}
+    source |= {name: source[clean] for name, clean, *_ in (*DIMENSIONS, *FACTS)}
     frames = []
-    for number, stamp in enumerate(stamps, 1):
-        arrived = {n: df.filter(F.col("_ingest_ts") <= F.lit(stamp)) for n, df in _raws(spark, data_dir).items()}
-        refresh_all(spark, arrived, wh)
-        for layer, table, key in DERIVED:
-            changes = stored_changes(spark, f"{wh.silver_db if layer == SILVER else wh.gold_db}.{table}")
-            frames.append(
-                changes.groupBy("change_type", F.col(key).cast("string").alias("key_value"))
-                .agg(F.count(F.lit(1)).alias("rows"))
-                .select(F.lit(number).alias("refresh"), F.lit(table).alias("table_name"), "change_type", "key_value", "rows")
-            )
+    for _, table, key in DERIVED:
+        gone = refresh.changes(source[table].raw_table)
+        if gone is None:
+            continue
+        ids = keys_of(key, C.clean(_whole(source[table].raw_table, gone), source[table]))
+        held = lambda number: wh.store.table(spark, table, number).join(ids, key, "left_semi").groupBy(key)
+        before = held(refresh.number - 1).agg(F.count(F.lit(1)).alias("rows_before"))
+        after = held(refresh.number).agg(F.count(F.lit(1)).alias("rows_after"))
+        rows = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows_before", "rows_after")]
+        frames.append(ids.join(before, key, "left").join(after, key, "left").select(F.lit(table).alias("table_name"), F.col(key).alias("key_value"), *rows))
+    if not frames:
+        return spark.createDataFrame([], "table_name string, key_value string, rows_before bigint, rows_after bigint")
     return reduce(DataFrame.unionByName, frames)
 
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
 
 
-def data_files(spark: SparkSession, path: str) -> DataFrame:
-    """(path, length) of the Parquet data files under ``path`` (recursively)."""
+def data_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """(path, length) of the Parquet data files under one or more folders (recursively)."""
     return (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.parquet")

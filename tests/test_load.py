@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from kpiloom.plans import load, refresh, star
+from kpiloom.plans import load, star
 
 # Made-up deliveries of three feeds.
 ENTITIES = "entity_id,entity_name_en,sector\n100,{name},Health\n"
@@ -19,8 +19,9 @@ def land(folder, feed, name, text):
 
 def test_second_run_adds_new_files_and_replaces_the_same_tables(spark, tmp_path):
     landing = tmp_path / "landing"
-    job = load.Load(str(landing), f"{tmp_path}/tables", suffix="_load_test")
+    job = load.Load(str(landing), f"{tmp_path}/tables")
     facts = f"{job.warehouse.gold_db}.{star.FACT_MEASUREMENTS}"
+    changes = lambda after: job.warehouse.store.feed(spark, star.FACT_MEASUREMENTS, after)
 
     def held(run):
         return {r.table_name: (r.new_files, r.rows) for r in run.collect()}
@@ -36,7 +37,7 @@ def test_second_run_adds_new_files_and_replaces_the_same_tables(spark, tmp_path)
     day = dt.date(2024, 3, 1)
     assert stored() == [("1", "Old", "KPI-7", day, 50.0)]
     assert first["performance_measurements"] == (1, 2) and first["training_programs"] == (0, 0)
-    assert [r.change_type for r in refresh.stored_changes(spark, facts).collect()] == ["insert"]
+    assert [r.change_type for r in changes(0).collect()] == ["insert"]
 
     land(landing, "performance_measurements", "b.csv", MEASUREMENTS + "2,100,8,2024-03-01,5,10\n")
     land(landing, "public_entities", "b.csv", ENTITIES.format(name="New"))
@@ -44,10 +45,9 @@ def test_second_run_adds_new_files_and_replaces_the_same_tables(spark, tmp_path)
     expected = [("1", "New", "KPI-7", day, 50.0), ("2", "New", None, day, -50.0)]
     assert stored() == expected
     assert second["performance_measurements"] == (1, 3) and second[star.FACT_MEASUREMENTS] == (None, 2)
-    changes = sorted((r.change_type, r.measurement_id) for r in refresh.stored_changes(spark, facts).collect())
-    assert changes == [("delete", "1"), ("insert", "1"), ("insert", "2")]
+    assert sorted((r.change_type, r.measurement_id) for r in changes(1).collect()) == [("delete", "1"), ("insert", "1"), ("insert", "2")]
 
     third = held(job.run(spark))
     assert stored() == expected and third["performance_measurements"] == (0, 3)
-    assert refresh.stored_changes(spark, facts).count() == 0
+    assert changes(2) is None
     assert spark.catalog.getTable(facts).description

@@ -40,10 +40,9 @@ def test_refresh_laws_and_tags(spark, raws, tmp_path):
     assert len(tags) == 10 and all(r.has_comment and r.change_feed for r in tags.values())
     assert {r.layer for n, r in tags.items() if n.startswith("clean_")} == {"silver"}
     assert {r.quality for n, r in tags.items() if not n.startswith("clean_")} == {"gold"}
-    # an unchanged rerun stores empty change feeds
-    loc = spark.sql("DESCRIBE TABLE EXTENDED gold_t.fact_performance_measurements").filter(
-        "col_name = 'Location'").first()["data_type"]
-    assert spark.read.parquet(f"{loc}/_change_feed").count() == 0
+    # an unchanged rerun changes no table
+    assert all(wh.store.feed(spark, name, after=1) is None for _, name, _ in refresh.DERIVED)
+    assert spark.table("gold_t.fact_performance_measurements").count() == rows[star.FACT_MEASUREMENTS]
     dropped = {r.rule: r.failed for r in report.collect() if r.action == "drop"}
     assert dropped["measurement_id_not_null"] == raws[raw.MEASUREMENTS].filter("measurement_id IS NULL").count()
 
