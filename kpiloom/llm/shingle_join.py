@@ -10,7 +10,10 @@ early enough for the rest to suffice, before its sets are compared.
 Groups of many near copies do not make all pairs. Each set is first compared with
 a leader, drawn by hash, of those that have its smallest shingle under some hash, then
 with a few for each of its first shingles. Only sets that this leaves in different
-components are paired by all their first shingles.
+components are paired by all their first shingles. Where many such sets hold a first shingle,
+they share most others too, so these would pair them all. There, sets are paired by what
+tells them from a common leader: two that differ much from it are similar only if they
+differ from it in the same shingles.
 
 NULL, empty and blank texts have no shingles and link with nothing; texts of one to
 four words have their whole sequence as one shingle. Repeated rows are copies of each
@@ -24,7 +27,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiloom.llm.components import components
@@ -37,11 +40,14 @@ SIMILAR = 80
 ORDERS = 3
 LEADERS = 4
 LED = 16
+#: Sets in different components that may hold a first shingle before they are paired by their differences.
+FEW = 24
 #: Shingles that one task holds at a time.
 BUCKET = 2_000_000
 #: Pieces of text whose shingles are packed together, which bounds a task's memory.
 PACKED_PIECES = 10
 LOW = np.uint64(0xFFFFFFFF)
+BYTES = 4
 SET_COLUMNS = "bucket int, sets binary, sizes binary, counts binary, shingles binary, frequency binary"
 SET_NAMES = [c.split()[0] for c in SET_COLUMNS.split(", ")]
 
@@ -88,6 +94,15 @@ def members(docs: DataFrame, key: str, text: str) -> DataFrame:
     return docs.select(docs[key], docs[text]).mapInArrow(measure, f"key {dict(docs.dtypes)[key]}, n long, set long")
 
 
+def by_place(numbers: np.ndarray) -> bytes:
+    """Small numbers, all their lowest bytes first: the higher ones are mostly 0 and compress to nothing."""
+    return numbers.astype(np.int32).view(np.uint8).reshape(-1, BYTES).T.tobytes()
+
+
+def from_places(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(BYTES, -1).T).view(np.int32).ravel()
+
+
 def deal(bucket: np.ndarray, own: np.ndarray, size: np.ndarray, shingle: np.ndarray, frequency: np.ndarray | None) -> pa.RecordBatch:
     """Packs shingles, which come grouped by set, into one row for each bucket."""
     order = np.argsort(bucket.astype(np.uint32), kind="stable")
@@ -98,7 +113,7 @@ def deal(bucket: np.ndarray, own: np.ndarray, size: np.ndarray, shingle: np.ndar
     for a, b in zip(cuts, cuts[1:], strict=False):
         starts = np.flatnonzero(np.concatenate([[True], own[a + 1 : b] != own[a : b - 1]]))
         counts = np.diff(np.append(starts, b - a))
-        rows.append((int(bucket[a]), own[a:b][starts].tobytes(), size[a:b][starts].astype(np.int32).tobytes(), counts.astype(np.int32).tobytes(), shingle[a:b].tobytes(), frequency[a:b].tobytes()))
+        rows.append((int(bucket[a]), own[a:b][starts].tobytes(), by_place(size[a:b][starts]), by_place(counts), shingle[a:b].tobytes(), frequency[a:b].tobytes()))
     columns = list(zip(*rows, strict=True)) or [()] * 6
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int32(), *[pa.binary()] * 5], strict=True)], SET_NAMES)
 
@@ -106,8 +121,8 @@ def deal(bucket: np.ndarray, own: np.ndarray, size: np.ndarray, shingle: np.ndar
 def gather(rows: pa.Table, kind: type) -> tuple[np.ndarray, ...]:
     """Set, size, shingle and frequency of each shingle in packed rows."""
     join = lambda name, t: np.frombuffer(b"".join(rows.column(name).to_pylist()), t)
-    counts = join("counts", np.int32)
-    return np.repeat(join("sets", np.uint64), counts), np.repeat(join("sizes", np.int32), counts), join("shingles", kind), join("frequency", np.uint8)
+    sizes, counts = (np.concatenate([np.zeros(0, np.int32), *map(from_places, rows.column(c).to_pylist())]) for c in ("sizes", "counts"))
+    return np.repeat(join("sets", np.uint64), counts), np.repeat(sizes, counts), join("shingles", kind), join("frequency", np.uint8)
 
 
 def dealt_shingles(docs: DataFrame, text: str, buckets: int) -> DataFrame:
@@ -194,41 +209,89 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.select("a", "b", "n_a", "n_b", "shingles_a", "shingles_b").mapInArrow(verify, "a long, b long")
 
 
-def pairs_apart(sets: DataFrame, groups: DataFrame, led: bool) -> DataFrame:
-    """Pairs of sets in different components that share a first shingle early enough.
-
-    ``led`` pairs sets only with ``LED`` of those that hold the shingle, drawn by hash.
-    """
+def apart(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """First shingles that sets of different components hold, with their sets."""
     placed = sets.join(groups, sets["set"] == groups["node"], "left").select(
         "set", "n", "alone", F.coalesce("component", "set").alias("component"), F.posexplode("first0").alias("at", "shingle")
     )
     # From its first common shingle on, a pair has no more in common than either set has left.
     placed = settle(sets.sparkSession, placed.withColumn("left", F.col("n") - F.col("alone") - F.col("at")), "first-shingles")
-    apart = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    held = placed.join(apart.filter("low < high").select("shingle"), "shingle")
-    x, y = held.alias("x"), held.alias("y")
+    several = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("holders"))
+    return placed.join(several.filter("low < high").select("shingle", "holders"), "shingle")
+
+
+def paired(x: DataFrame, y: DataFrame, chosen: Column) -> DataFrame:
+    """Pairs of sets that share a first shingle early enough to be similar."""
+    x, y = x.alias("x"), y.alias("y")
     enough = (100 + SIMILAR) * F.least("x.left", "y.left") >= SIMILAR * (F.col("x.n") + F.col("y.n"))
     close = enough & (100 * F.least("x.n", "y.n") >= SIMILAR * F.greatest("x.n", "y.n"))
-    if led:
-        draw = F.xxhash64("set", "shingle")
-        leaders = held.groupBy("shingle", F.pmod(draw, F.lit(LED)).alias("slot")).agg(F.min_by("set", draw).alias("set"))
-        x = held.join(leaders.drop("slot"), ["shingle", "set"]).alias("x")
-        chosen = F.col("x.component") != F.col("y.component")
-    else:
-        chosen = F.col("x.component") < F.col("y.component")
     return x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & close & chosen).select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct()
 
 
+def pairs_with_some(held: DataFrame) -> DataFrame:
+    """Pairs each set with ``LED`` others that hold one of its first shingles, drawn by hash."""
+    draw = F.xxhash64("set", "shingle")
+    leaders = held.groupBy("shingle", F.pmod(draw, F.lit(LED)).alias("slot")).agg(F.min_by("set", draw).alias("set"))
+    return paired(held.join(leaders.drop("slot"), ["shingle", "set"]), held, F.col("x.component") != F.col("y.component"))
+
+
+def pairs_by_difference(held: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of sets of different components that hold the same first shingle, by way of a leader for each shingle.
+
+    Sets are similar if they differ in no more than a share of their sizes. The differences of two
+    sets from the leader, less twice what both have in common, are the differences between the two.
+    So they are either both similar to the leader, which is compared with every set, or have a part
+    of their differences in common. In one order for all sets, the first common one comes early enough.
+    """
+    spark = sets.sparkSession
+    leaders = held.groupBy("shingle").agg(F.min_by("set", F.xxhash64("set")).alias("leader"))
+    led = settle(spark, held.join(leaders, "shingle").select("leader", "set", "component").distinct(), "led")
+    body = lambda s: sets.select(F.col("set").alias(f"set_{s}"), F.col("n").alias(f"n_{s}"), F.col("alone").alias(f"alone_{s}"), F.col("shingles").alias(f"shingles_{s}"))
+    both = led.filter("set <> leader").join(body("a"), F.col("set") == F.col("set_a")).join(body("l"), F.col("leader") == F.col("set_l"))
+    share, rest = 100 - SIMILAR, 100 + SIMILAR
+
+    def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = []
+            columns = [batch.column(c).to_pylist() for c in ("n_a", "n_l", "alone_a", "alone_l", "shingles_a", "shingles_l")]
+            for row, (n, n_l, alone, alone_l, own, other) in enumerate(zip(*columns, strict=True)):
+                own, other = np.frombuffer(own, np.uint64), np.frombuffer(other, np.uint64)
+                more, less = np.setdiff1d(own, other, True), np.setdiff1d(other, own, True)
+                # Shingles of the leader alone are missing in all other sets; one entry stands for them.
+                code = np.concatenate([more[np.argsort(mixed(more))], less[np.argsort(mixed(less))], np.zeros(int(alone_l > 0), np.uint64)])
+                size = alone + len(more) + len(less) + alone_l
+                left = size - alone - np.arange(len(code))
+                # A similar set has at least this much of the difference in common.
+                least = max(1, -(-(rest * size - share * (n + n_l)) // (rest + share)))
+                code, left = code[left >= least], left[left >= least]
+                parts.append((np.full(len(code), row), code.view(np.int64), left, np.full(len(code), size)))
+            row, code, left, size = (np.concatenate(x).astype(np.int64) for x in zip(*parts, strict=True)) if parts else np.zeros((4, 0), np.int64)
+            taken = batch.select(["leader", "set", "component", "n_a"]).take(pa.array(row))
+            yield pa.RecordBatch.from_arrays([*taken.columns, *map(pa.array, (code, left, size))], ["leader", "set", "component", "n", "code", "left", "size"])
+
+    found = settle(spark, both.mapInArrow(differ, "leader long, set long, component long, n long, code long, left long, size long"), "differences")
+    x, y = found.alias("x"), found.alias("y")
+    enough = 2 * rest * F.least("x.left", "y.left") >= rest * (F.col("x.size") + F.col("y.size")) - share * (F.col("x.n") + F.col("y.n"))
+    close = enough & (100 * F.least("x.n", "y.n") >= SIMILAR * F.greatest("x.n", "y.n")) & (F.col("x.component") < F.col("y.component"))
+    same = (F.col("x.leader") == F.col("y.leader")) & (F.col("x.code") == F.col("y.code"))
+    pairs = x.join(y, same & close).select(F.col("x.set").alias("a"), F.col("y.set").alias("b"))
+    return pairs.union(led.filter("set <> leader").select("leader", "set")).distinct()
+
+
 def linked_sets(sets: DataFrame) -> DataFrame:
     """``node`` and ``component`` of all sets that link with another one."""
     spark = sets.sparkSession
     keys = sets.select("set", F.posexplode("lowest").alias("hash", "key"))
     leaders = keys.groupBy("hash", "key").agg(F.min_by("set", F.xxhash64("set", "hash", "key")).alias("a"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    pairs = keys.join(leaders, ["hash", "key"]).filter("a <> set").select("a", F.col("set").alias("b")).distinct()
+    # Pairs are written first: Spark then knows whether they are few, and does not move all sets for them.
+    pairs = settle(spark, keys.join(leaders, ["hash", "key"]).filter("a <> set").select("a", F.col("set").alias("b")).distinct(), "leader-pairs")
     links = settle(spark, similar(pairs, sets), "leader-links")
-    for led in (True, False):
-        rest = pairs_apart(sets, components(links), led)
-        links = settle(spark, links.union(similar(rest, sets)), "links-so-far")
+    some = settle(spark, pairs_with_some(apart(sets, components(links))), "some-pairs")
+    links = settle(spark, links.union(similar(some, sets)), "more-links")
+    held = settle(spark, apart(sets, components(links)), "apart")
+    few, many = held.filter(F.col("holders") <= FEW), held.filter(F.col("holders") > FEW)
+    rest = paired(few, few, F.col("x.component") < F.col("y.component")).union(pairs_by_difference(many, sets))
+    links = settle(spark, links.union(similar(settle(spark, rest.distinct(), "last-pairs"), sets)), "all-links")
     return components(links)
 
 
