@@ -43,7 +43,7 @@ LED = 16
 #: Sets in different components that may hold a first shingle before they are paired by their differences.
 FEW = 24
 #: Shingles that one task holds at a time.
-BUCKET = 2_000_000
+BUCKET = 1_000_000
 #: Pieces of text whose shingles are packed together, which bounds a task's memory.
 PACKED_PIECES = 10
 LOW = np.uint64(0xFFFFFFFF)
@@ -151,11 +151,13 @@ def shared_shingles(dealt: DataFrame, buckets: int) -> DataFrame:
         own, size, shingle, _ = gather(rows, np.uint32)
         order = np.lexsort((own, shingle))
         own, size, shingle = own[order], size[order], shingle[order]
+        del order
         new = np.ones(len(own), bool)
         new[1:] = (own[1:] != own[:-1]) | (shingle[1:] != shingle[:-1])
         own, size, shingle = own[new], size[new], shingle[new]
-        _, group, n = np.unique(shingle, return_inverse=True, return_counts=True)
-        n = n[group]
+        starts = np.flatnonzero(np.append(True, shingle[1:] != shingle[:-1])[: len(shingle)])
+        n = np.diff(np.append(starts, len(shingle)))
+        n = np.repeat(n, n)
         own, size, shingle, n = (x[n > 1] for x in (own, size, shingle, n))
         full = (np.uint64(rows.column("bucket")[0].as_py()) << np.uint64(32)) | shingle.astype(np.uint64)
         order = np.argsort(own, kind="stable")
