@@ -243,7 +243,7 @@ def pairs_by_difference(held: DataFrame, sets: DataFrame) -> DataFrame:
     Sets are similar if they differ in no more than a share of their sizes. The differences of two
     sets from the leader, less twice what both have in common, are the differences between the two.
     So they are either both similar to the leader, which is compared with every set, or have a part
-    of their differences in common. In one order for all sets, the first common one comes early enough.
+    of their differences in common. With the rarest differences first, the first common one comes early.
     """
     spark = sets.sparkSession
     leaders = held.groupBy("shingle").agg(F.min_by("set", F.xxhash64("set")).alias("leader"))
@@ -254,24 +254,26 @@ def pairs_by_difference(held: DataFrame, sets: DataFrame) -> DataFrame:
 
     def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = []
-            columns = [batch.column(c).to_pylist() for c in ("n_a", "n_l", "alone_a", "alone_l", "shingles_a", "shingles_l")]
-            for row, (n, n_l, alone, alone_l, own, other) in enumerate(zip(*columns, strict=True)):
-                own, other = np.frombuffer(own, np.uint64), np.frombuffer(other, np.uint64)
-                more, less = np.setdiff1d(own, other, True), np.setdiff1d(other, own, True)
+            codes, sizes = [], []
+            columns = [batch.column(c).to_pylist() for c in ("alone_a", "alone_l", "shingles_a", "shingles_l")]
+            for alone, alone_l, own, other in zip(*columns, strict=True):
+                found = np.setxor1d(np.frombuffer(own, np.int64), np.frombuffer(other, np.int64), True)
                 # Shingles of the leader alone are missing in all other sets; one entry stands for them.
-                code = np.concatenate([more[np.argsort(mixed(more))], less[np.argsort(mixed(less))], np.zeros(int(alone_l > 0), np.uint64)])
-                size = alone + len(more) + len(less) + alone_l
-                left = size - alone - np.arange(len(code))
-                # A similar set has at least this much of the difference in common.
-                least = max(1, -(-(rest * size - share * (n + n_l)) // (rest + share)))
-                code, left = code[left >= least], left[left >= least]
-                parts.append((np.full(len(code), row), code.view(np.int64), left, np.full(len(code), size)))
-            row, code, left, size = (np.concatenate(x).astype(np.int64) for x in zip(*parts, strict=True)) if parts else np.zeros((4, 0), np.int64)
-            taken = batch.select(["leader", "set", "component", "n_a"]).take(pa.array(row))
-            yield pa.RecordBatch.from_arrays([*taken.columns, *map(pa.array, (code, left, size))], ["leader", "set", "component", "n", "code", "left", "size"])
-
-    found = settle(spark, both.mapInArrow(differ, "leader long, set long, component long, n long, code long, left long, size long"), "differences")
+                codes.append(np.append(found, 0) if alone_l else found)
+                sizes.append(alone + alone_l + len(found))
+            held = batch.select(["leader", "set", "component", "n_a", "n_l", "alone_a"])
+            yield pa.RecordBatch.from_arrays([*held.columns, pa.array(sizes, pa.int64()), pa.array(codes, pa.list_(pa.int64()))], ["leader", "set", "component", "n", "n_l", "alone", "size", "codes"])
+
+    columns = "leader long, set long, component long, n long, n_l long, alone long, size long, codes array<long>"
+    differences = settle(spark, both.mapInArrow(differ, columns), "differences")
+    each = differences.withColumn("code", F.explode("codes")).drop("codes")
+    held_by = each.groupBy("leader", "code").agg(F.count("*").alias("sets"))
+    place = F.struct(F.when(F.col("code") == 0, F.lit(2**62)).otherwise(F.col("sets")).alias("sets"), "code")
+    ranked = each.join(held_by, ["leader", "code"]).groupBy("leader", "set", "component", "n", "n_l", "alone", "size").agg(F.sort_array(F.collect_list(place)).alias("order"))
+    # A similar set has at least this much of the differences in common, so later ones need no look.
+    least = (F.lit(rest) * F.col("size") - share * (F.col("n") + F.col("n_l"))) / (rest + share)
+    placed = ranked.select("*", F.posexplode("order").alias("at", "one")).withColumn("left", F.col("size") - F.col("alone") - F.col("at"))
+    found = settle(spark, placed.filter(F.col("left") >= least).select("leader", "set", "component", "n", "size", "left", "one.code"), "first-differences")
     x, y = found.alias("x"), found.alias("y")
     enough = 2 * rest * F.least("x.left", "y.left") >= rest * (F.col("x.size") + F.col("y.size")) - share * (F.col("x.n") + F.col("y.n"))
     close = enough & (100 * F.least("x.n", "y.n") >= SIMILAR * F.greatest("x.n", "y.n")) & (F.col("x.component") < F.col("y.component"))
