@@ -11,6 +11,7 @@ from kpiloom.plans import (
     clean,
     deliveries,
     feeds,
+    follow,
     kpi,
     load,
     maintenance,
@@ -80,6 +81,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         "load_csv_to_facts": load.load_csv_to_facts_job,
         "raw_typed_tables": feeds.raw_typed_tables_job,
         "refresh_change_feeds": refresh.refresh_change_feeds,
+        "follow_change_feeds": follow.follow_change_feeds,
+        "cluster_measurements": maintenance.cluster_measurements_job,
+        "attainment_revisions": kpi.attainment_revisions_job,
         "withdraw_deliveries": refresh.withdraw_deliveries,
         "refresh_silver": refresh.refresh_silver_job,
         "refresh_gold": refresh.refresh_gold_job,

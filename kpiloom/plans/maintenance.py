@@ -42,6 +42,15 @@ def write_rebalanced_job(spark: SparkSession, data_dir: str, target_bytes: int =
     return spark.read.parquet(dest)
 
 
+def cluster_measurements_job(spark: SparkSession, data_dir: str, files_wanted: int = 64) -> DataFrame:
+    """Stores the clean measurements so that readers of one entity or one month skip most files; returns them
+    with the number of their file."""
+    root = work_dir(spark, "cluster_measurements")
+    dest = f"{root}/{C.MEASUREMENTS.name}"
+    files.write_clustered(spark, I.measurements(spark, data_dir), dest, f"{root}/_staging", "entity_id", "measurement_date", files_wanted)
+    return spark.read.parquet(dest)
+
+
 def export_fact_by_month(spark: SparkSession, fact: DataFrame, dest: str) -> DataFrame:
     """Write the fact partitioned by yyyymm; returns rows per partition written."""
     files.export_partitioned(fact, dest, "yyyymm")

@@ -36,7 +36,7 @@ from kpiloom.plans import star
 from kpiloom.plans.monitoring import assert_schemas, rejected_rows
 from kpiloom.session import work_dir
 from kpiloom.sinks import tables as T
-from kpiloom.sinks.store import Refresh, Store, keys_of, touching
+from kpiloom.sinks.store import Refresh, Store, Version, keys_of, touching
 from kpiloom.sources import raw
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
@@ -70,18 +70,19 @@ COMMENTS = {t.name: t.comment for t in C.CLEAN_TABLES} | star.COMMENTS
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The tables under a root folder, and the two databases that show them in the session's catalog."""
+    """The tables under a root folder, and the databases that show them in the session's catalog."""
 
     root: str
     silver_db: str
     gold_db: str
+    bronze_db: str | None = None  # None: the raw tables are not shown
 
     @classmethod
     def at(cls, root: str) -> Warehouse:
         """The warehouse of a root folder, with databases of its own: two roots share no names."""
         root = root.rstrip("/")
         tag = hashlib.sha256(root.encode()).hexdigest()[:8]
-        return cls(root, f"{SILVER}_{tag}", f"{GOLD}_{tag}")
+        return cls(root, f"{SILVER}_{tag}", f"{GOLD}_{tag}", f"{BRONZE}_{tag}")
 
     @property
     def store(self) -> Store:
@@ -91,17 +92,20 @@ class Warehouse:
         return self.store.table(spark, name)
 
     def expose(self, spark: SparkSession) -> None:
-        """Shows the current derived tables as views with comment and tags.
+        """Shows the current tables as views with comment and tags.
 
         Each view is replaced in one step. A new session may call this to see the tables of an earlier one."""
-        for database in (self.silver_db, self.gold_db):
+        databases = {BRONZE: self.bronze_db, SILVER: self.silver_db, GOLD: self.gold_db}
+        for database in filter(None, databases.values()):
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        for name, version in self.store.versions(spark).items():
-            if version.layer == BRONZE:
-                continue
+
+        def show(version: Version) -> None:
             tags = {"quality": version.layer, "layer": version.layer, T.CHANGE_FEED_PROPERTY: "true"}
-            database = self.silver_db if version.layer == SILVER else self.gold_db
-            T.replace_view(spark, T.TableSpec(f"{database}.{name}", COMMENTS[name], tags), [f"{self.root}/{p.path}" for p in version.parts])
+            comment = COMMENTS.get(version.name, f"Raw {version.name} records as delivered.")
+            spec = T.TableSpec(f"{databases[version.layer]}.{version.name}", comment, tags)
+            T.replace_view(spark, spec, [f"{self.root}/{p.path}" for p in version.parts], same_columns=version.layer != BRONZE)
+
+        _in_parallel([lambda v=v: show(v) for v in self.store.versions(spark).values() if databases[v.layer]])
 
 
 def scratch_warehouse(spark: SparkSession, job: str) -> Warehouse:
@@ -324,9 +328,9 @@ def refresh_change_feeds(spark: SparkSession, data_dir: str, stamps: tuple[dt.da
     wh = scratch_warehouse(spark, "refresh_change_feeds")
     for after, upto in zip((None, *stamps), stamps, strict=False):
         refresh_added(spark, arrived(spark, data_dir, after, upto), wh)
-    frames = []
+    frames, history = [], wh.store.history(spark)
     for _, table, key in DERIVED:
-        changes = wh.store.feed(spark, table)
+        changes = wh.store.feed(spark, table, history=history)
         if changes is not None:
             counted = changes.groupBy("refresh", "change_type", F.col(key).cast("string").alias("key_value")).agg(F.count(F.lit(1)).alias("rows"))
             frames.append(counted.select("refresh", F.lit(table).alias("table_name"), "change_type", "key_value", "rows"))

@@ -7,6 +7,8 @@ New files always go to a new folder; nothing is overwritten while it is read.
 
 from __future__ import annotations
 
+from math import isqrt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,3 +82,27 @@ def export_partitioned(df: DataFrame, dest: str, column: str) -> None:
         .partitionBy(column)
         .parquet(dest)
     )
+
+
+def write_clustered(spark: SparkSession, df: DataFrame, dest: str, staging: str, first: str, day: str, files: int = 64) -> None:
+    """Writes ``df`` as ``files`` files of about the same size, each with a narrow range of two columns.
+
+    Rows are cut into slices by ``first``, and each slice by the date ``day``, as in a grid: a reader
+    of one value or one month meets a row or a column of it, and skips the rest by the ranges that
+    Parquet keeps. A hash breaks ties, so that a value with very many rows spreads over several
+    slices. Rows where both are NULL lie with the lowest values. Each file lies in a folder
+    ``file_no=<n>``, so the number comes back as a column.
+    """
+    slices = next(n for n in range(isqrt(files), 0, -1) if files % n == 0)
+    parts = files // slices
+    tie = F.pmod(F.xxhash64(*df.columns, F.monotonically_increasing_id()), F.lit(1 << 20)) / (1 << 20)
+    when = F.coalesce(F.unix_date(day), F.lit(-(1 << 30))) + F.col("_tie")
+    dealt = df.withColumn("_tie", tie).repartitionByRange(slices, first, "_tie")
+    dealt.select(*df.columns, when.alias("_when"), F.spark_partition_id().alias("_slice")).write.mode("errorifexists").parquet(staging)
+    staged = spark.read.parquet(staging)
+    cuts = staged.groupBy("_slice").agg(F.percentile_approx("_when", [i / parts for i in range(1, parts)], 100_000).alias("_cuts")) if parts > 1 else (
+        staged.select("_slice", F.array().cast("array<double>").alias("_cuts")).distinct())
+    part = F.size(F.filter("_cuts", lambda cut: F.col("_when") > cut))
+    placed = staged.join(F.broadcast(cuts), "_slice").withColumn("file_no", (F.col("_slice") * parts + part).cast("int"))  # one row a slice
+    laid = placed.select(*df.columns, "file_no").repartition(files, "file_no").sortWithinPartitions("file_no", first, day)
+    laid.write.mode("errorifexists").partitionBy("file_no").parquet(dest)

@@ -50,4 +50,5 @@ def test_second_run_adds_new_files_and_replaces_the_same_tables(spark, tmp_path)
     third = held(job.run(spark))
     assert stored() == expected and third["performance_measurements"] == (0, 3)
     assert changes(2) is None
-    assert spark.catalog.getTable(facts).description
+    raw = f"{job.warehouse.bronze_db}.performance_measurements"
+    assert spark.table(raw).count() == 3 and all(spark.catalog.getTable(t).description for t in (facts, raw))
