@@ -58,13 +58,32 @@ class Load:
             new = [path for path in (f"{folder}/_batch={b}" for b in batches) if path not in known]
             if new:
                 refresh.adopt(R.BRONZE, feed, new)
-            elif feed in refresh.before:
-                refresh.keep(feed)
             else:
-                columns = ", ".join(f"{c} string" for c in (*feeds.expected_columns(feed), "_source_file"))
-                refresh.update(R.BRONZE, feed, spark.createDataFrame([], f"{columns}, _ingest_ts timestamp"))
+                self._leave(refresh, feed)
         return refresh
 
+    def _leave(self, refresh: Refresh, feed: str) -> None:
+        """Keeps a raw table as it is; one that has no file yet is empty."""
+        if feed in refresh.before:
+            refresh.keep(feed)
+            return
+        columns = ", ".join(f"{c} string" for c in (*feeds.expected_columns(feed), "_source_file"))
+        refresh.update(R.BRONZE, feed, refresh.spark.createDataFrame([], f"{columns}, _ingest_ts timestamp"))
+
+    def add_history(self, spark: SparkSession, feed: str, paths: str | list[str]) -> None:
+        """Loads CSV files of any size, which share one header, from outside the landing folder, once.
+
+        Deliveries in the landing folder are read whole, each as one text; use this for larger ones."""
+        refresh = Refresh(spark, self.warehouse.store)
+        for name in raw.RAW_TABLES:
+            if name == feed:
+                refresh.update(R.BRONZE, feed, ingest.read_csv(spark, paths))
+            else:
+                self._leave(refresh, name)
+        R.carry_added(refresh)
+        refresh.commit()
+        self.warehouse.expose(spark)
+
     def run(self, spark: SparkSession) -> DataFrame:
         """One load of what is new. Returns, per table, the files added and the rows held."""
         refresh = self.ingest(spark)

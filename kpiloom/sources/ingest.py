@@ -276,3 +276,17 @@ class FeedIngest:
         df = spark.read.option("mergeSchema", "true").parquet(f"{self.raw_root}/{feed}.parquet")
         cols = [F.col(quoted(c)) if c in df.columns else F.lit(None).cast("string").alias(c) for c in names]
         return df.select(*cols, "_ingest_ts", "_source_file")
+
+
+# Stands for a field without text, which tells it from an empty one in quotes.
+NO_TEXT = "\x00"
+
+
+def read_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The records of CSV files that share one header, as text, with ``_ingest_ts`` and ``_source_file``.
+
+    Spark's reader goes through a file record by record, so a file may be larger than memory. Quoted
+    fields keep their line breaks; an empty field is NULL, and an empty one in quotes is empty text."""
+    reader = spark.read.options(header=True, multiLine=True, escape='"', lineSep="\n", nullValue=NO_TEXT, emptyValue="")
+    rows = reader.csv(paths)
+    return rows.select("*", F.col("_metadata.file_modification_time").alias("_ingest_ts"), F.col("_metadata.file_path").alias("_source_file"))

@@ -52,3 +52,16 @@ def test_second_run_adds_new_files_and_replaces_the_same_tables(spark, tmp_path)
     assert changes(2) is None
     raw = f"{job.warehouse.bronze_db}.performance_measurements"
     assert spark.table(raw).count() == 3 and all(spark.catalog.getTable(t).description for t in (facts, raw))
+
+
+def test_history_file_keeps_every_kind_of_text(spark, tmp_path):
+    # made-up measurements with line breaks, quotes and backslashes in their notes
+    notes = ['a\nb\r\nc\rd', 'say ""x"" \\', "", None, "té, \t مرحبا"]
+    lines = [f'{i},2024-03-01,{"" if n is None else chr(34) + n + chr(34)}' for i, n in enumerate(notes)]
+    (tmp_path / "history.csv").write_bytes(("measurement_id,measurement_date,notes\n" + "\n".join(lines) + "\n").encode())
+    job = load.Load(f"{tmp_path}/landing", f"{tmp_path}/tables")
+    job.add_history(spark, "performance_measurements", f"{tmp_path}/history.csv")
+    stored = job.warehouse.table(spark, "performance_measurements").orderBy("measurement_id").collect()
+    assert [r.notes for r in stored] == [n and n.replace('""', '"') for n in notes]
+    facts = job.warehouse.table(spark, star.FACT_MEASUREMENTS)
+    assert {r.measurement_date for r in facts.collect()} == {dt.date(2024, 3, 1)} and facts.count() == len(notes)
