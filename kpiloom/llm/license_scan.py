@@ -2,7 +2,8 @@
 
 Templates are the full texts in ``licenses``, the notices that their authors recommend for
 source files, and short sentences such as "Released under the MIT License". Words that
-tell a license or version from its relatives must all be there, in a row.
+tell a license or version from its relatives must all be there, in a row. A
+``SPDX-License-Identifier`` counts as a notice of the license that it names.
 
 Texts and templates are cut into words of letters and digits, without case. In every
 window of three 3-word shingles the smallest hash is a fingerprint, so text and template share
@@ -20,6 +21,7 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 from importlib.resources import files
 from itertools import accumulate
 from typing import NamedTuple
@@ -76,8 +78,10 @@ NAMES = (
     ("CC0-1.0", "", "CC0 1.0 Universal"),
     *[(key, "the", f"GNU {kind}General Public License{how}{version}") for key, kind, version in GNU for how in (", version ", " v")],
     *[(f"CC-{key}-{v}", "", f"CC {key} {v}") for key in CREATIVE_COMMONS for v in ("3.0", "4.0")],
-    *[(f"CC-{key}-{v}", "a", f"Creative Commons {name} {v}") for key, name in CREATIVE_COMMONS.items() for v in ("3.0 Unported", "4.0 International")],
+    *[(f"CC-{key}-{v}", "a", f"Creative Commons {name} {v} {scope}") for key, name in CREATIVE_COMMONS.items() for v, scope in (("3.0", "Unported"), ("4.0", "International"))],
 )
+#: What precedes a license's short name in source files.
+TAG = "SPDX-License-Identifier"
 LEADS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under")
 NOTICES = (
     Template(
@@ -142,7 +146,8 @@ def known_templates() -> tuple[Template, ...]:
     folder = files("kpiloom.llm") / "licenses"
     full = [Template(key, (folder / f"{key}.txt").read_text("utf-8"), needs) for key, needs in FULL_TEXTS.items()]
     sentences = [Template(key, f"{lead} {article} {name}", name) for key, article, name in NAMES for lead in LEADS]
-    return (*full, *NOTICES, *sentences)
+    tags = [Template(key, f"{TAG}: {key}", key) for key in sorted({key for key, *_ in NAMES} | set(FULL_TEXTS))]
+    return (*full, *NOTICES, *sentences, *tags)
 
 
 SHINGLE, WINDOW = 3, 3
@@ -152,13 +157,21 @@ LEAST_COVERAGE = 0.85
 RESULT = "license string, coverage double, n_matched long, start long, end long"
 
 
+@cache
+def tag_shingle() -> np.uint64:
+    """Hash of the three words of ``TAG``; notices that begin with it are shorter than a window."""
+    _, _, data, bounds = next(pieces(pa.array([TAG])))
+    found = words(data, bounds, PUNCTUATION)
+    return grams(found.code, found.row, SHINGLE)[0][0]
+
+
 def fingerprints(code: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Smallest shingle hash of every window, and the index of its first word."""
+    """Smallest shingle hash of every window and every ``TAG``, and the index of its first word."""
     shingle, at = grams(code, row, SHINGLE)
     padded = np.full(len(code) + 2 * WINDOW, np.iinfo(np.uint64).max)
     padded[at + WINDOW] = shingle
     lowest = np.lib.stride_tricks.sliding_window_view(padded, WINDOW).min(axis=1)
-    chosen = np.zeros(len(at), bool)
+    chosen = shingle == tag_shingle()
     for back in range(WINDOW):
         chosen |= lowest[at + WINDOW - back] == shingle
     return shingle[chosen], at[chosen]
