@@ -5,8 +5,9 @@ long hexadecimal runs. Any other long token of letters and digits counts as a ke
 when a battery of tests finds no order in it. Tokens are tried with ``-`` and ``_``, as
 in URL-safe base 64 but without leading words such as ``ghp_``, and also part by part.
 The encoding (hexadecimal, base 32, 36, 62 or 64) is inferred from the characters, each character becomes its value in that
-alphabet, and three tests ask whether the values are random: chi-squared uniformity,
-runs above and below the middle, and correlation of neighbours. Tokens that are *not*
+alphabet, and four tests ask whether they are random: chi-squared uniformity, runs above and
+below the middle, correlation of neighbours, and runs of small letters, capitals and
+other characters, which are long in names made of words. Tokens that are *not*
 random are dismissed. Per length class, the Benjamini-Hochberg rule holds the share of
 truly random tokens among those dismissed to ``FALSE_DISMISSALS``; classes by length
 keep the many short tokens, where tests are weak, from setting the bar for long ones.
@@ -41,6 +42,8 @@ HEX, BASE32 = "0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 BASE36 = "0123456789abcdefghijklmnopqrstuvwxyz"
 BASE62 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
 BASE64 = BASE62 + "+/"
+#: Small letters, capitals and other characters, as the runs of kinds see them.
+KINDS = (BASE62, "B" * 26 + "a" * 26 + "0" * 10)
 IS_HEX = "^([0-9a-f]+|[0-9A-F]+)$"
 IS_BASE32 = "^[A-Z2-7]+$"
 IS_BASE36 = "^([0-9a-z]+|[0-9A-Z]+)$"
@@ -87,10 +90,28 @@ def normal_tail(z: Column) -> Column:
     return F.least(F.lit(1.0), 2 * series * F.exp(-x * x / 2) / math.sqrt(2 * math.pi))
 
 
+def runs_of_kinds(body: Column, alphabet: Column) -> Column:
+    """How far the number of runs of one kind of character lies from that of random tokens, in standard errors."""
+    chance = F.lit(None)
+    for letters in (HEX, BASE32, BASE36, BASE62, BASE64):
+        kinds = ["lower" if c.islower() else "upper" if c.isupper() else "other" for c in letters]
+        shares = [kinds.count(k) / len(kinds) for k in set(kinds)]
+        once, twice = (sum(p * (1 - p) ** k for p in shares) for k in (1, 2))
+        chance = F.when(alphabet == letters, F.struct(F.lit(once).alias("once"), F.lit(twice).alias("twice"))).otherwise(chance)
+    steps = F.length(body) - 1
+    changes = F.length(F.regexp_replace(F.translate(F.translate(body, "+/-_", "0000"), *KINDS), r"(.)\1+", "$1")) - 1
+
+    def score(c: Column) -> Column:
+        q = c["once"]
+        return (changes - steps * q) / F.sqrt(steps * q * (1 - q) + 2 * (steps - 1) * (c["twice"] - q * q))
+
+    return bind(chance, score)
+
+
 def random_p_value(token: Column) -> Column:
-    """Smallest p-value of the three tests times three, under the hypothesis that the token is random."""
+    """Smallest p-value of the four tests times four, under the hypothesis that the token is random."""
 
-    def tests(v: Column) -> Column:
+    def tests(v: Column, kinds: Column) -> Column:
         n = F.size(v)
         total = lambda of: F.aggregate(of, F.lit(0.0), lambda a, x: a + x)
         cells = F.transform(F.sequence(F.lit(0), F.lit(CELLS - 1)), lambda c: F.size(F.filter(v, lambda x: F.floor(x * CELLS) == c)))
@@ -105,8 +126,8 @@ def random_p_value(token: Column) -> Column:
         spread = F.greatest((mean_runs - 1) * (mean_runs - 2) / (n - 1), F.lit(0.25))
         centred = F.transform(v, lambda x: (x - 0.5) * math.sqrt(12))
         serial = bind(centred, lambda c: total(F.transform(c, lambda x, i: x * F.coalesce(F.get(c, i + 1), F.lit(0.0))))) / F.sqrt(n)
-        tails = [normal_tail(uniform), normal_tail((runs - mean_runs) / F.sqrt(spread)), normal_tail(serial)]
-        return F.least(F.lit(1.0), 3 * F.least(*tails))
+        tails = [normal_tail(uniform), normal_tail((runs - mean_runs) / F.sqrt(spread)), normal_tail(serial), normal_tail(kinds)]
+        return F.least(F.lit(1.0), len(tails) * F.least(*tails))
 
     body = F.rtrim(token, F.lit("="))
     kinds = ((IS_HEX, HEX, F.lower(body)), (IS_BASE32, BASE32, body), (IS_BASE36, BASE36, F.lower(body)), (IS_BASE62, BASE62, body))
@@ -115,7 +136,7 @@ def random_p_value(token: Column) -> Column:
         alphabet = F.when(body.rlike(pattern), F.lit(letters)).otherwise(alphabet)
         shown = F.when(body.rlike(pattern), text).otherwise(shown)
     place = lambda a: F.transform(F.split(shown, ""), lambda c: (F.instr(a, c) - 0.5) / F.length(a))
-    return bind(bind(alphabet, place), tests)
+    return bind(alphabet, lambda a: bind(place(a), lambda v: tests(v, runs_of_kinds(body, a))))
 
 
 def tokens(text: Column) -> Column:
