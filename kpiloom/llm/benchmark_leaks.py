@@ -2,14 +2,19 @@
 
 Windows as long as an item, in 5-word shingles, are compared with items. Windows
 start where a shingle of the document faces an equal one of an item; an item that shares
-none cannot be similar. The weighted similarity of the shingles decides: the weight of
-common shingles over that of the larger side, where shingles that few items have weigh
-most. A window without any of an item's heaviest shingles, which together weigh more than
-``1 - LEAST_SIMILARITY`` of it, cannot reach ``LEAST_SIMILARITY``. So looking up these few
-rare shingles finds every pair that matches.
+none cannot be similar. Each window and item gets a SimHash of its shingles, in ``BLOCKS``
+blocks of 16 bits. Fingerprints up to ``RADIUS`` bits apart differ by ``2 * REACH`` bits at most
+in some block, so there is a value within ``REACH`` bits of both. Looking up all values
+that near to each block thus finds every pair within the radius. Of those pairs, the weighted
+similarity of the shingles decides: the weight of common shingles over that of the larger side,
+where shingles that few items have weigh most.
+
+A window in which four fifths of an item's shingles remain lies about 39 bits from it, and
+beyond the radius in about one case of 5,000.
 
 Documents and items that are NULL, or shorter than five words, have no shingles and no
-matches. Repeated documents get one result for each id. Texts are compared in lower case.
+matches; without documents or items there are none either. Repeated documents get one result
+for each id. Texts are compared in lower case.
 """
 
 from __future__ import annotations
@@ -21,6 +26,8 @@ from kpiloom.llm.text import bind, settle, table, words
 
 SHINGLE = 5
 LEAST_SIMILARITY = 0.8
+BLOCKS, BLOCK_BITS, REACH = 12, 16, 2
+RADIUS = BLOCKS * (2 * REACH + 1) - 1
 
 
 def shingles(text: Column) -> Column:
@@ -33,21 +40,30 @@ def shingles(text: Column) -> Column:
     return bind(F.transform(words(F.lower(text)), lambda w: F.xxhash64(w)), runs)
 
 
-def heaviest(weights: Column, total: Column) -> Column:
-    """The rarest shingles, up to the one that brings their weight above what a match may lack."""
-    spare = (1 - LEAST_SIMILARITY) * total * (1 + 1e-9)
+def fingerprint(of: Column) -> Column:
+    """SimHash as an array of blocks: each bit is what most shingles have there."""
+    wide = lambda x: F.array(x, F.xxhash64(x), F.xxhash64(F.xxhash64(x)))
+    bit = lambda h, at: F.call_function("shiftright", F.get(h, F.floor(at / 64).cast("int")), at % 64).bitwiseAND(F.lit(1).cast("long"))
+
+    def blocks(hashes: Column) -> Column:
+        ones = lambda at: F.aggregate(hashes, F.lit(0).cast("long"), lambda n, h: n + bit(h, at))
+        value = lambda k: F.aggregate(
+            F.sequence(k * BLOCK_BITS, k * BLOCK_BITS + (BLOCK_BITS - 1)), F.lit(0), lambda total, at: total * 2 + (2 * ones(at) > F.size(hashes)).cast("int")
+        )
+        return F.transform(F.sequence(F.lit(0), F.lit(BLOCKS - 1)), value)
+
+    return bind(F.transform(of, wide), blocks)
 
-    def add(state: Column, w: Column) -> Column:
-        taken = F.when(state["sum"] <= spare, F.concat(state["taken"], F.array(w["shingle"]))).otherwise(state["taken"])
-        return F.struct((state["sum"] + w["weight"]).alias("sum"), taken.alias("taken"))
 
-    ranked = F.reverse(F.array_sort(F.transform(weights, lambda w: F.struct(w["weight"].alias("weight"), w["shingle"].alias("shingle")))))
-    start = F.struct(F.lit(0.0).alias("sum"), F.array().cast("array<bigint>").alias("taken"))
-    return F.aggregate(ranked, start, add, lambda s: s["taken"])
+def near_blocks(prints: DataFrame, name: str) -> DataFrame:
+    """``name`` with every value within ``REACH`` bits of each block of its ``print``."""
+    changes = F.array(*[F.lit(x) for x in range(1 << BLOCK_BITS) if x.bit_count() <= REACH])
+    blocks = prints.select(name, F.posexplode("print").alias("block", "own"))
+    return blocks.select(name, "block", F.explode(F.transform(changes, lambda x: x.bitwiseXOR(F.col("own")))).alias("bits"))
 
 
 def weighted_items(items: DataFrame, key: str, text: str) -> DataFrame:
-    """``item``, its shingles in order, their weights, its total weight and its heaviest shingles."""
+    """``item``, its shingles in order, their weights, its total weight and its fingerprint."""
     spark = items.sparkSession
     own = items.select(items[key].alias("item"), shingles(items[text]).alias("shingles")).filter(F.size("shingles") > 0)
     own = settle(spark, own, "items")
@@ -56,7 +72,7 @@ def weighted_items(items: DataFrame, key: str, text: str) -> DataFrame:
     weights = found.join(rarity, "shingle").groupBy("item").agg(
         F.collect_list(F.struct("shingle", (1 / F.col("n")).alias("weight"))).alias("weights"), F.sum(1 / F.col("n")).alias("total")
     )
-    return settle(spark, own.join(weights, "item").withColumn("heaviest", heaviest(F.col("weights"), F.col("total"))), "weighted-items")
+    return settle(spark, own.join(weights, "item").withColumn("print", fingerprint(F.col("shingles"))), "weighted-items")
 
 
 def windows(docs: DataFrame, items: DataFrame, key: str, text: str) -> DataFrame:
@@ -87,14 +103,17 @@ def leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "t
     """``key``, ``item_key``, similarity and first word of the best window, for each document and item that match."""
     spark = docs.sparkSession
     known = weighted_items(items, item_key, item_text)
-    found = windows(docs, known, key, text).withColumn("print", F.xxhash64("window"))
-    found = settle(spark, found, "windows")
-    contents = found.groupBy("print").agg(F.first("window").alias("window")).select("print", F.explode(F.array_distinct("window")).alias("shingle"))
-    pairs = contents.join(known.select("item", F.explode("heaviest").alias("shingle")), "shingle").select("print", "item").distinct()
-    close = pairs.join(known.select("item", "weights", "total"), "item")
+    found = settle(spark, windows(docs, known, key, text).withColumn("content", F.xxhash64("window")), "windows")
+    contents = found.groupBy("content").agg(F.first("window").alias("window"))
+    prints = settle(spark, contents.select("content", fingerprint(F.col("window")).alias("print")), "prints")
+    distinct = prints.select("print", F.xxhash64("print").alias("code")).distinct()
+    pairs = near_blocks(distinct, "code").join(near_blocks(known, "item"), ["block", "bits"]).select("code", "item").distinct()
+    apart = F.aggregate(F.zip_with("print", "item_print", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, x: n + x)
+    near = pairs.join(distinct, "code").join(known.select("item", F.col("print").alias("item_print")), "item").filter(apart <= RADIUS)
+    close = prints.join(near.select("print", "item"), "print").join(known.select("item", "weights", "total"), "item")
     common = F.aggregate(F.filter("weights", lambda w: F.array_contains("window", w["shingle"])), F.lit(0.0), lambda n, w: n + w["weight"])
     foreign = F.size(F.array_except("window", F.transform("weights", lambda w: w["shingle"])))
-    both = found.join(close, "print").withColumn("common", common)
+    both = found.join(close, "content").withColumn("common", common)
     scored = both.withColumn("similarity", F.col("common") / F.greatest(F.col("total"), F.col("common") + foreign))
     best = scored.filter(F.col("similarity") >= LEAST_SIMILARITY).groupBy("key", "item").agg(
         F.max("similarity").alias("similarity"), F.min_by("first_word", F.struct(-F.col("similarity"), "first_word")).alias("first_word")

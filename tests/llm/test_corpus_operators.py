@@ -93,6 +93,20 @@ def test_random_tokens_with_prefixes_dashes_and_one_case(spark):
     assert found == dict(enumerate([*[[body] for body in keys.values()], []]))
 
 
+def test_names_made_of_words_are_no_secrets(spark):
+    # Names and keys are made up for the test.
+    rng = random.Random(5)
+    parts = "Parking Report Module Handler Customer Invoice Service Factory Payment Gateway Session Manager Document Parser Network Monitor".split()
+    names = ["".join(rng.sample(parts, 4)) + str(rng.randint(10, 99)) for _ in range(2000)]
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    keys = ["".join(rng.choices(letters, k=rng.randint(24, 40))) for _ in range(2000)]
+    docs = spark.createDataFrame([(i, f"see {t} there") for i, t in enumerate(names + keys)], "doc_id long, text string")
+    found = docs.select("doc_id", secret_scan.secret_spans(docs.text, secret_scan.dismissal_bars(docs))["all"].alias("s")).filter("size(s) > 0")
+    taken = [r.doc_id < len(names) for r in found.collect()]
+    assert taken.count(True) < 0.05 * len(names)
+    assert taken.count(False) > 0.95 * len(keys)
+
+
 def test_url_rules_and_learned_templates(spark):
     urls = ["http://A.net/x", "https://m.example.net/en/1?q", "http://example.com/de/", "http://b.org/fr/2#x", "notnet/", None, "http://a.net"]
     pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate(urls)], "page_id long, url string, host string")
@@ -135,6 +149,21 @@ def test_short_parts_of_an_article_stay():
     assert html_text.main_text(f"<body><div>{long}<aside>Side</aside><p>Short.</p><aside>Side</aside>{long}</div></body>") == f"{long} Short. {long}"
 
 
+def test_names_and_forms_do_not_hide_an_article():
+    long = "A long paragraph of text that goes on and on for quite a while, as such paragraphs do in articles."
+    body = f"<h1>Title</h1><p>{long}</p><p>It ended well.</p>"
+    text = f"Title {long} It ended well."
+    wrappers = ("form action=x", "div class='content has-sidebar'", "div class='dept social-sciences'", "div class=sidebar-layout")
+    for wrapper in wrappers:
+        page = f"<body><nav>Menu</nav><{wrapper}>{body}</{wrapper.split()[0]}><form>Name <input></form><footer>Foot</footer>"
+        assert html_text.main_text(page) == text
+    work = f"<section id=related-work><h2>Related work</h2><p>{long}</p></section><p class=market-share>It has 5 %.</p>"
+    links = "<div class=related-posts><a href=x>Another article</a> <a href=y>One more</a></div>"
+    said = f"<div class=comments><article><h1>Re</h1><p>{long}</p></article></div>"
+    assert html_text.main_text(f"<article>{body}{work}{links}{said}</article>{said}") == f"{text} Related work {long} It has 5 %."
+    assert html_text.main_text(f"<body><h1>Title</h1><p>In short.</p><aside>Side</aside><p>{long}</p>") == f"Title In short. {long}"
+
+
 def test_near_copies_match_a_plain_join(docs, rows):
     def shingles(text):
         w = [x.translate({i: i + 32 for i in range(65, 91)}) for x in WORD.findall(text or "")]
@@ -207,6 +236,9 @@ def test_full_licenses_and_versions_are_told_apart(spark):
         "AGPL-3.0": "Distributed under the GNU Affero General Public License, version 3",
         "MPL-2.0": "Licensed under the Mozilla Public License, Version 2.0",
         "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
+        "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International",
+        "MIT": "SPDX-License-Identifier: MIT",
+        "Apache-2.0": "SPDX-License-Identifier: Apache-2.0",
     }
     cases = [*full.items(), *said.items(), (None, "This work is licensed under the GNU General Public License, version 7")]
     docs = spark.createDataFrame([(i, f"Some words before. {text} And after.") for i, (_, text) in enumerate(cases)], "doc_id long, text string")
