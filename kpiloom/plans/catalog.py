@@ -12,6 +12,7 @@ from kpiloom.plans import (
     deliveries,
     feeds,
     follow,
+    gate,
     kpi,
     load,
     maintenance,
@@ -79,6 +80,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         "orphan_keys_report": deliveries.orphan_keys_report_job,
         "entity_scorecard": deliveries.entity_scorecard_job,
         "load_csv_to_facts": load.load_csv_to_facts_job,
+        "gated_load": gate.gated_load_job,
         "raw_typed_tables": feeds.raw_typed_tables_job,
         "refresh_change_feeds": refresh.refresh_change_feeds,
         "follow_change_feeds": follow.follow_change_feeds,

@@ -59,10 +59,10 @@ class Load:
             if new:
                 refresh.adopt(R.BRONZE, feed, new)
             else:
-                self._leave(refresh, feed)
+                self.leave(refresh, feed)
         return refresh
 
-    def _leave(self, refresh: Refresh, feed: str) -> None:
+    def leave(self, refresh: Refresh, feed: str) -> None:
         """Keeps a raw table as it is; one that has no file yet is empty."""
         if feed in refresh.before:
             refresh.keep(feed)
@@ -79,7 +79,7 @@ class Load:
             if name == feed:
                 refresh.update(R.BRONZE, feed, ingest.read_csv(spark, paths))
             else:
-                self._leave(refresh, name)
+                self.leave(refresh, name)
         R.carry_added(refresh)
         refresh.commit()
         self.warehouse.expose(spark)

@@ -239,7 +239,7 @@ def refresh_added(spark: SparkSession, added: dict[str, DataFrame], wh: Warehous
     return refresh
 
 
-def _whole(raw_table: str, rows: DataFrame) -> DataFrame:
+def with_clean_columns(raw_table: str, rows: DataFrame) -> DataFrame:
     """``rows`` with all columns that the clean layer reads; those that no delivery had are NULL."""
     table = next(t for t in C.CLEAN_TABLES if t.raw_table == raw_table)
     return rows.select("*", *[F.lit(None).cast("string").alias(c) for c in table.raw_columns if c not in rows.columns])
@@ -250,7 +250,7 @@ def carry_added(refresh: Refresh) -> None:
     new = {}
     for name in raw.RAW_TABLES:
         parts = refresh.after[name].added
-        new[name] = _whole(name, refresh.store.read(refresh.spark, parts) if parts else refresh.read(name).limit(0))
+        new[name] = with_clean_columns(name, refresh.store.read(refresh.spark, parts) if parts else refresh.read(name).limit(0))
     _clean_all(refresh, new, lambda table, rows: refresh.update(SILVER, table.name, rows))
     _carry_to_gold(refresh, {})
 
@@ -267,9 +267,9 @@ def withdraw(spark: SparkSession, condition: Column, wh: Warehouse) -> Refresh:
             refresh.keep(table.name)
             return
         key = table.columns[0][0]
-        ids = keys_of(key, C.clean(_whole(table.raw_table, gone[table.raw_table]), table))
+        ids = keys_of(key, C.clean(with_clean_columns(table.raw_table, gone[table.raw_table]), table))
         withdrawn[table.name] = ids
-        left = C.clean(_whole(table.raw_table, refresh.read(table.raw_table)), table).join(ids, key, "left_semi")
+        left = C.clean(with_clean_columns(table.raw_table, refresh.read(table.raw_table)), table).join(ids, key, "left_semi")
         refresh.update(SILVER, table.name, None, {key: ids}, left)
 
     _in_parallel([lambda t=t: redo(t) for t in C.CLEAN_TABLES])
@@ -355,7 +355,7 @@ def withdraw_deliveries(spark: SparkSession, data_dir: str, since: dt.datetime =
         gone = refresh.changes(source[table].raw_table)
         if gone is None:
             continue
-        ids = keys_of(key, C.clean(_whole(source[table].raw_table, gone), source[table]))
+        ids = keys_of(key, C.clean(with_clean_columns(source[table].raw_table, gone), source[table]))
         held = lambda number: wh.store.table(spark, table, number).join(ids, key, "left_semi").groupBy(key)
         before = held(refresh.number - 1).agg(F.count(F.lit(1)).alias("rows_before"))
         after = held(refresh.number).agg(F.count(F.lit(1)).alias("rows_after"))
