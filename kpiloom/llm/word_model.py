@@ -1,18 +1,23 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
-The tree's states are sequences of up to ``DEPTH`` words. A state is kept only if
-the words after it differ enough from those after its shorter suffix. A word is scored in
-the longest state that the words before it end in; words not counted there take their
-probability from the next shorter state, down to the smoothed share of the word alone.
-
-Counts cover all training documents. A sequence enters the tree if it occurs
-``LEAST_COUNT`` times or more, so the tree grows with the corpus. It is kept as a table,
-by hash of the sequence. Each sequence has one value: what it adds to the
+The tree's states are sequences of words. A state is kept only if the words after it differ
+enough from those after its shorter suffix, which must itself be kept; states grow longer
+for as long as one passes this test. The gain asked for rises with the length, as
+longer states cost more to describe. A word is scored in the longest state that the words
+before it end in; words not counted there take their probability from the next shorter state,
+down to the smoothed share of the word alone.
+
+Counts cover all training documents. A state must occur ``LEAST_STATE`` times and a word after
+it ``LEAST_COUNT`` times to enter the tree, so the tree grows with the corpus. It is kept as a
+table, by hash of the sequence. Each sequence has one value: what it adds to the
 log-probability of the word that ends it over the next shorter state, and what every
 uncounted word after it gains. A text's gain is the sum over all sequences in it. What makes
 up ``TASK_SHARE`` of all tokens travels with the tasks; everything else is looked up by
 a join, for which a filter of fixed size passes over most sequences that are not in the tree.
 
+Sequences are counted in buckets by state, packed. A state that makes up ``HOT_SHARE`` of all
+tokens is spread over all buckets.
+
 NULL, empty and blank texts consist of the end token alone. Documents without an id
 train. Without any training document every token is unknown. Repeated rows are scored
 one by one.
@@ -32,27 +37,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiloom.llm.text import settle, table
-from kpiloom.llm.tokens import find, grams, mixed, pieces, words
+from kpiloom.llm.tokens import ORDER_VALUES, find, mixed, pieces, words
 
-DEPTH = 2
-LEAST_COUNT = 2
+LEAST_STATE = 8
+LEAST_COUNT = 3
 TASK_SHARE = 2.5e-7
-#: Log-likelihood gain, in nats, that a state must bring over its suffix.
+HOT_SHARE = 1e-4
+#: Log-likelihood gain, in nats, that a state must bring over its suffix for each of its words.
 LEAST_GAIN = 20.0
 #: Weight of the shorter state, in tokens, when a state's counts are smoothed.
 PRIOR = 5.0
 #: Pieces of text counted together in a task.
 COUNTED_PIECES = 16
+#: Tokens of the corpus for each bucket of sequences.
+BUCKET = 4_000_000
 #: Bits of a hash that choose one of the filter's 64-bit cells.
-CELL_BITS = 22
+CELL_BITS = 21
 END = np.uint64(0x1D8AF066)
+PACKED = "bucket int, states binary, runs binary, tails binary, counts binary"
+COUNTED = "code long, state long, tail long, n long"
 
 
 class Tree(NamedTuple):
     """Numbers of tokens and different tokens, and the part of the tree that travels with the tasks.
 
     ``code`` holds hashes of frequent words and sequences, sorted. ``count`` is 0 for
-    sequences. ``rest`` is the filter of all others.
+    sequences. ``rest`` is the filter of all others. No sequence has over ``longest`` words.
     """
 
     tokens: int
@@ -61,6 +71,7 @@ class Tree(NamedTuple):
     count: np.ndarray
     value: np.ndarray
     rest: np.ndarray
+    longest: int
 
 
 def code_filter(codes: DataFrame) -> np.ndarray:
@@ -85,80 +96,139 @@ def token_stream(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nd
         yield first, last, code, np.repeat(np.arange(last - first), np.bincount(found.row, minlength=last - first) + 1)
 
 
-def sequences(code: np.ndarray, row: np.ndarray, length: int, known: np.ndarray | None) -> np.ndarray:
-    """Hashes of sequences whose parts may be ``known``, of all but their last and of all but their first token."""
-    if known is None:
-        return code[None]
-    part, at = grams(code, row, length - 1) if length > 2 else (code, np.arange(len(code)))
-    parts = np.zeros(len(code) + 1, np.uint64)
-    common = np.zeros(len(code) + 1, bool)
-    parts[at] = part
-    common[at] = may_have(known, part)
-    whole, start = grams(code, row, length)
-    both = common[start] & common[start + 1]
-    start = start[both]
-    return np.stack([whole[both], parts[start], parts[start + 1]])
+def joined(state: np.ndarray, tail: np.ndarray) -> np.ndarray:
+    """Hash of a sequence, from those of all but its last and of all but its first word."""
+    return mixed(state * ORDER_VALUES[0] + tail * ORDER_VALUES[1])
 
 
-def counted(texts: DataFrame, length: int = 1, known: np.ndarray | None = None) -> DataFrame:
-    """How often each sequence of ``length`` tokens occurs in all texts."""
-    names = ["code", "state", "tail"] if length > 1 else ["code"]
+def word_counts(texts: DataFrame) -> DataFrame:
+    """How often each token occurs in all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for some in batched(token_stream(batch.column(0)), COUNTED_PIECES):
-                rows = np.concatenate([sequences(code, row, length, known) for _, _, code, row in some], axis=1)
-                _, first, n = np.unique(rows[0], return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays([*[pa.array(r[first].view(np.int64)) for r in rows], pa.array(n)], [*names, "n"])
+                code, n = np.unique(np.concatenate([code for _, _, code, _ in some]), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(n)], ["code", "n"])
 
-    rows = texts.mapInArrow(count, ", ".join(f"{c} long" for c in [*names, "n"]))
-    return rows.groupBy("code").agg(*[F.first(c).alias(c) for c in names[1:]], F.sum("n").alias("n"))
+    return texts.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
 
-def judged(found: DataFrame, shorter: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The counted sequences with what they add, and the states worth keeping.
+def candidates(code: np.ndarray, row: np.ndarray, length: int, heads: np.ndarray, tails: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """States of ``length`` words and the sequences that end one word later, without the states' first words.
 
-    Of each sequence's last word, ``share`` is its share of all tokens and ``ratio`` the
-    log of its probability in the longest kept state over that share.
+    ``heads`` filters the first two words of a state (or its only one), ``tails`` what remains without the first.
     """
+    head = code
+    for n in range(1, length):
+        code = joined(code[:-1], code[1:])
+        head = code if n == 1 else head
+    last = max(len(row) - length, 0)
+    start = np.flatnonzero(row[:last] == row[length:])
+    start = start[may_have(tails, code[start + 1])]
+    start = start[may_have(heads, head[start])]
+    return code[start], code[start + 1]
+
+
+def packed_counts(state: np.ndarray, tail: np.ndarray, buckets: int, hot: np.ndarray) -> pa.RecordBatch:
+    """Counts of sequences, one row for each bucket."""
+    code, first, n = np.unique(joined(state, tail), return_index=True, return_counts=True)
+    state, tail = state[first], tail[first]
+    place = (np.where(find(hot, state) >= 0, code, state) >> np.uint64(32)) % np.uint64(buckets)
+    order = np.lexsort((state, place))
+    place, state, tail, n = place[order], state[order], tail[order], n[order].astype(np.uint32)
+    cuts = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1], [True]])) if len(place) else []
+    rows = []
+    for a, b in zip(cuts, cuts[1:], strict=False):
+        starts = np.flatnonzero(np.append(True, state[a + 1 : b] != state[a : b - 1]))
+        runs = np.diff(np.append(starts, b - a)).astype(np.uint32)
+        rows.append((int(place[a]), state[a:b][starts].tobytes(), runs.tobytes(), tail[a:b].tobytes(), n[a:b].tobytes()))
+    columns = list(zip(*rows, strict=True)) or [()] * 5
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int32(), *[pa.binary()] * 4], strict=True)], [c.split()[0] for c in PACKED.split(", ")])
+
+
+def sequence_counts(texts: DataFrame, length: int, heads: np.ndarray, tails: np.ndarray, hot: np.ndarray, buckets: int) -> DataFrame:
+    """The words after each state of ``length`` words, counted.
+
+    Rows without ``tail`` hold how often a state occurs; one spread over buckets has several.
+    """
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in batched(token_stream(batch.column(0)), COUNTED_PIECES):
+                found = [candidates(code, row, length, heads, tails) for _, _, code, row in some]
+                yield packed_counts(*(np.concatenate(x) for x in zip(*found, strict=True)), buckets, hot)
+
+    def total(rows: pa.Table) -> pa.Table:
+        join = lambda name, kind: np.frombuffer(b"".join(rows.column(name).to_pylist()), kind)
+        state, tail, n = np.repeat(join("states", np.uint64), join("runs", np.uint32)), join("tails", np.uint64), join("counts", np.uint32)
+        code, first, which = np.unique(joined(state, tail), return_index=True, return_inverse=True)
+        n = np.bincount(which, n).astype(np.int64)
+        state, tail = state[first], tail[first]
+        states, which = np.unique(state, return_inverse=True)
+        totals = np.bincount(which, n).astype(np.int64)
+        stays = (totals >= LEAST_STATE) | (find(hot, states) >= 0)
+        keep = stays[which] & (n >= LEAST_COUNT)
+        none = pa.nulls(int(stays.sum()), pa.int64())
+        both = lambda a, b: pa.chunked_array([pa.array(a.view(np.int64)), b if isinstance(b, pa.Array) else pa.array(b.view(np.int64))])
+        return pa.table({"code": both(code[keep], none), "state": both(state[keep], states[stays]), "tail": both(tail[keep], none), "n": both(n[keep], totals[stays])})
+
+    return texts.mapInArrow(spread, PACKED).groupBy("bucket").applyInArrow(total, COUNTED)
+
+
+def compared(found: DataFrame, shorter: DataFrame, totals: DataFrame) -> DataFrame:
+    """The counted sequences with the probability of their last word in the state, ``here``, and in its suffix, ``before``."""
     tails = shorter.select(F.col("code").alias("tail"), "share", F.col("ratio").alias("old"))
-    totals = shorter.select(F.col("code").alias("state"), F.col("n").alias("total"))
-    before = F.col("share") * F.exp("old")
-    rows = found.join(tails, "tail").join(totals, "state").withColumn("before", before)
-    rows = rows.withColumn("here", (F.col("n") + PRIOR * F.col("before")) / (F.col("total") + PRIOR))
+    rows = found.join(totals, "state").join(tails, "tail").withColumn("before", F.col("share") * F.exp("old"))
+    return rows.withColumn("here", (F.col("n") + PRIOR * F.col("before")) / (F.col("total") + PRIOR))
+
+
+def kept_states(found: DataFrame, shorter: DataFrame, length: int) -> DataFrame:
+    """States whose next words differ enough from those of their suffix: ``total``, and ``rest``, what uncounted words gain."""
+    totals = found.filter("tail IS NULL").groupBy("state").agg(F.sum("n").alias("total")).filter(F.col("total") >= LEAST_STATE)
     left = lambda c: F.greatest(1 - F.sum(c), F.lit(1e-9))
-    states = rows.groupBy("state").agg(
+    states = compared(found.filter("tail IS NOT NULL"), shorter, totals).groupBy("state").agg(
         F.first("total").alias("total"),
         F.log(left("here") / left("before")).alias("rest"),
         F.sum("n").alias("seen"),
         F.sum(F.col("n") * F.log(F.col("here") / F.col("before"))).alias("gain"),
     )
     gain = F.col("gain") + F.greatest(F.col("total") - F.col("seen"), F.lit(0)) * F.col("rest")
-    kept = states.filter(gain >= LEAST_GAIN).select("state", "total", "rest")
+    return states.filter(gain >= LEAST_GAIN * length).select("state", "total", "rest")
+
+
+def judged(found: DataFrame, shorter: DataFrame, kept: DataFrame) -> DataFrame:
+    """The sequences of kept states with what they add.
+
+    Of each sequence's last word, ``share`` is its share of all tokens and ``ratio`` the
+    log of its probability in the state over that share.
+    """
     new = F.log(F.col("here") / F.col("share"))
-    better = rows.join(kept.select("state", "rest"), "state", "left").select(
-        "code", "n", "share",
-        F.when(F.col("rest").isNull(), F.col("old")).otherwise(new).alias("ratio"),
-        (new - F.col("old") - F.col("rest")).alias("value"),
-    )
-    return better, kept.select(F.col("state").alias("code"), F.col("total").alias("n"), F.col("rest").alias("value"))
+    return compared(found.filter("tail IS NOT NULL"), shorter, kept).select("code", "n", "share", new.alias("ratio"), (new - F.col("old") - F.col("rest")).alias("value"))
 
 
 def learn(texts: DataFrame) -> tuple[Tree, DataFrame]:
     """The tree's frequent part, and the rest as a table of ``code``, ``c`` (count of a word) and ``value``."""
     spark = texts.sparkSession
-    counts = settle(spark, counted(texts), "token-counts")
+    counts = settle(spark, word_counts(texts), "token-counts")
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct")).first()
     share = (F.col("n") + 0.5) / F.lit(size.tokens + 0.5 * (size.distinct + 1))
-    often = F.col("n") >= LEAST_COUNT
-    shorter = counts.filter(often).select("code", "n", share.alias("share"), F.lit(0.0).alias("ratio"))
+    shorter = counts.filter(F.col("n") >= LEAST_COUNT).select("code", "n", share.alias("share"), F.lit(0.0).alias("ratio"))
     parts = counts.select("code", "n", F.col("n").alias("c"), F.lit(0.0).alias("value"))
-    for length in range(2, DEPTH + 2):
-        found = settle(spark, counted(texts, length, code_filter(shorter)).filter(often), f"sequences-{length}")
-        better, kept = judged(found, shorter)
-        shorter = settle(spark, better, f"judged-{length}")
-        for some in (shorter.filter(F.col("value").isNotNull()), kept):
-            parts = parts.union(some.select("code", "n", F.lit(0).cast("long"), "value"))
+    buckets = 1 + size.tokens // BUCKET
+    found, heads, length = counts, None, 0
+    while True:
+        length += 1
+        if length <= 2:
+            heads = code_filter(found.filter(F.col("code").isNotNull() & (F.col("n") >= LEAST_STATE)))
+        hot = found.filter(F.col("code").isNotNull() & (F.col("n") >= F.lit(HOT_SHARE * size.tokens))).select("code").toArrow()
+        hot = np.sort(hot.column("code").to_numpy().view(np.uint64))
+        found = settle(spark, sequence_counts(texts, length, heads, code_filter(shorter), hot, buckets), f"sequences-{length}")
+        kept = settle(spark, kept_states(found, shorter, length), f"states-{length}")
+        if kept.isEmpty():
+            break
+        shorter = settle(spark, judged(found, shorter, kept), f"judged-{length}")
+        for some in (shorter.select("code", "n", "value"), kept.select("state", "total", "rest")):
+            parts = parts.union(some.toDF("code", "n", "value").select("code", "n", F.lit(0).cast("long"), "value"))
     entries = parts.groupBy("code").agg(F.max("n").alias("n"), F.sum("c").alias("c"), F.sum("value").alias("value"))
     entries = settle(spark, entries, "tree")
     frequent = F.col("n") >= F.lit(float(TASK_SHARE * size.tokens))
@@ -167,7 +237,7 @@ def learn(texts: DataFrame) -> tuple[Tree, DataFrame]:
     order = np.argsort(code.view(np.uint64))
     rest = entries.filter(~frequent).select("code", "c", "value")
     in_rest = code_filter(rest.filter(F.col("c") == 0))
-    return Tree(size.tokens, size.distinct, code.view(np.uint64)[order], count[order], value[order], in_rest), rest
+    return Tree(size.tokens, size.distinct, code.view(np.uint64)[order], count[order], value[order], in_rest, length), rest
 
 
 SCORE_COLUMNS = "line long, doc_id {id}, held_out boolean, code long, n long, uses long, n_tokens long, n_known long, logs double, gain double"
@@ -193,12 +263,18 @@ def score(docs: DataFrame, tree: Tree, rest: DataFrame) -> DataFrame:
                 own = np.arange(line, line + n)
                 rare, times = np.unique(np.stack([row[~seen].astype(np.uint64), code[~seen]]), axis=1, return_counts=True)
                 where, codes = [rare[0].astype(np.int64)], [rare[1]]
-                for length in range(2, DEPTH + 2):
-                    whole, start = grams(code, row, length)
-                    at = find(tree.code, whole)
+                whole, in_tree = code, np.ones(len(code), bool)
+                for length in range(2, tree.longest + 1):
+                    whole = joined(whole[:-1], whole[1:])
+                    start = np.flatnonzero((in_tree[:-1] | in_tree[1:]) & (row[: len(whole)] == row[length - 1 :]))
+                    if not len(start):
+                        break
+                    at = find(tree.code, whole[start])
                     gain = gain + np.bincount(row[start[at >= 0]], tree.value[at[at >= 0]], n)
-                    other = (at < 0) & may_have(tree.rest, whole)
-                    where.append(row[start[other]])
+                    other = start[(at < 0) & may_have(tree.rest, whole[start])]
+                    in_tree = np.zeros(len(whole), bool)
+                    in_tree[start[at >= 0]] = in_tree[other] = True
+                    where.append(row[other])
                     codes.append(whole[other])
                 where, codes = np.concatenate(where), np.concatenate(codes)
                 uses = np.ones(len(where), np.int64)

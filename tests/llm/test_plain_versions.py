@@ -79,3 +79,45 @@ def test_pipeline_drops_bad_copied_and_leaking_documents_and_secrets(spark, tmp_
     assert "hunter2" not in kept[6] and all(kept[i] == texts[i] for i in kept if i != 6)
     mixed = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").collect()}
     assert mixed and mixed <= set(kept)
+
+
+def test_contexts_grow_where_longer_ones_tell_more(spark):
+    """A word that depends on the one three places before it, with others in between that tell less."""
+    rng = random.Random(5)
+
+    def text():
+        parts = []
+        for _ in range(60):
+            key = rng.choice("abcd")
+            parts.append(f"{key} {'up' if key in 'ab' else 'down'} then {key * 3}")
+        return " ".join(parts)
+
+    docs = spark.createDataFrame([(i, i >= 80, text()) for i in range(100)], "doc_id long, held_out boolean, text string")
+    tree, rest = word_model.learn(docs.filter("NOT held_out").select("text"))
+    assert tree.longest >= 4
+    scores = [r.score for r in word_model.score(docs, tree, rest).filter("held_out").collect()]
+    # The first of four words has two bits. The last has none after three words, and one bit after two.
+    two_words, three_words = -60 * 3 * math.log10(2), -60 * 2 * math.log10(2)
+    assert len(scores) == 20
+    assert all(two_words + 10 < s < three_words for s in scores)
+
+
+def test_sequence_counts_match_a_plain_count(spark):
+    rng = random.Random(9)
+    texts = [" ".join(rng.choices("abcde", k=rng.randint(0, 40))) for _ in range(80)] + [None, ""]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    everything = word_model.np.full(1 << word_model.CELL_BITS, 2**64 - 1, word_model.np.uint64)
+    for length in (1, 2, 3):
+        plain, states = Counter(), Counter()
+        for t in texts:
+            tokens = [*(t or "").split(), None]
+            for i in range(len(tokens) - length):
+                plain[tuple(tokens[i : i + length + 1])] += 1
+                states[tuple(tokens[i : i + length])] += 1
+        expected = sorted(n for s, n in plain.items() if n >= word_model.LEAST_COUNT and states[s[:-1]] >= word_model.LEAST_STATE)
+        found = word_model.sequence_counts(rows, length, everything, everything, word_model.np.zeros(0, word_model.np.uint64), 3).collect()
+        assert sorted(r.n for r in found if r.tail is not None) == expected
+        assert sorted(r.n for r in found if r.tail is None) == sorted(n for n in states.values() if n >= word_model.LEAST_STATE)
+        hot = word_model.np.sort(word_model.np.array([r.state for r in found if r.tail is None]).view(word_model.np.uint64))
+        split = word_model.sequence_counts(rows, length, everything, everything, hot, 3).groupBy("state", "tail").sum("n").collect()
+        assert {(r.state, r.tail): r[2] for r in split} == {(r.state, r.tail): r.n for r in found}
