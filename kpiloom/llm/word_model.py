@@ -2,8 +2,9 @@
 
 The tree's states are sequences of words. A state is kept only if the words after it differ
 enough from those after its shorter suffix, which must itself be kept; states grow longer
-for as long as one passes this test. The gain asked for rises with the length, as
-longer states cost more to describe. A word is scored in the longest state that the words
+for as long as one passes this test and all of one length together bring ``LEVEL_GAIN`` for each
+token of the corpus, since each length takes a pass over all texts. The gain asked for rises
+with the length, as longer states cost more to describe. A word is scored in the longest state that the words
 before it end in; words not counted there take their probability from the next shorter state,
 down to the smoothed share of the word alone.
 
@@ -45,34 +46,54 @@ TASK_SHARE = 2.5e-7
 HOT_SHARE = 1e-4
 #: Log-likelihood gain, in nats, that a state must bring over its suffix for each of its words.
 LEAST_GAIN = 20.0
+#: The same for all states of one length together, for each token; below it, no longer ones are tried.
+LEVEL_GAIN = 1e-3
 #: Weight of the shorter state, in tokens, when a state's counts are smoothed.
 PRIOR = 5.0
 #: Pieces of text counted together in a task.
-COUNTED_PIECES = 16
+COUNTED_PIECES = 8
 #: Tokens of the corpus for each bucket of sequences.
-BUCKET = 4_000_000
+BUCKET = 2_000_000
 #: Bits of a hash that choose one of the filter's 64-bit cells.
 CELL_BITS = 21
+#: Leading bits of a hash that lead to its place in the tree.
+FIRST_BITS = 21
 END = np.uint64(0x1D8AF066)
 PACKED = "bucket int, states binary, runs binary, tails binary, counts binary"
-COUNTED = "code long, state long, tail long, n long"
+COUNTED = "code long, state long, tail long, n long, total long"
 
 
 class Tree(NamedTuple):
     """Numbers of tokens and different tokens, and the part of the tree that travels with the tasks.
 
-    ``code`` holds hashes of frequent words and sequences, sorted. ``count`` is 0 for
+    ``code`` holds hashes of frequent words and sequences, sorted, and ``first`` where those
+    with the same leading bits begin. ``count`` is 0 for
     sequences. ``rest`` is the filter of all others. No sequence has over ``longest`` words.
     """
 
     tokens: int
     distinct: int
     code: np.ndarray
+    first: np.ndarray
     count: np.ndarray
     value: np.ndarray
     rest: np.ndarray
     longest: int
 
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Index of each key in ``code``, or -1."""
+        out = np.full(len(keys), -1)
+        left, at = np.arange(len(keys)), self.first[keys >> np.uint64(64 - FIRST_BITS)]
+        while len(left):
+            inside = at < len(self.code)
+            left, at = left[inside], at[inside]
+            here, wanted = self.code[at], keys[left]
+            found = here == wanted
+            out[left[found]] = at[found]
+            on = here < wanted
+            left, at = left[on], at[on] + 1
+        return out
+
 
 def code_filter(codes: DataFrame) -> np.ndarray:
     """A bit for each code; other codes may share it, so it can only rule codes out."""
@@ -149,7 +170,8 @@ def packed_counts(state: np.ndarray, tail: np.ndarray, buckets: int, hot: np.nda
 def sequence_counts(texts: DataFrame, length: int, heads: np.ndarray, tails: np.ndarray, hot: np.ndarray, buckets: int) -> DataFrame:
     """The words after each state of ``length`` words, counted.
 
-    Rows without ``tail`` hold how often a state occurs; one spread over buckets has several.
+    ``total`` says how often the state occurs. Those of ``hot`` states are spread over buckets, so their
+    totals are parts in rows without ``tail``.
     """
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,34 +188,42 @@ def sequence_counts(texts: DataFrame, length: int, heads: np.ndarray, tails: np.
         state, tail = state[first], tail[first]
         states, which = np.unique(state, return_inverse=True)
         totals = np.bincount(which, n).astype(np.int64)
-        stays = (totals >= LEAST_STATE) | (find(hot, states) >= 0)
-        keep = stays[which] & (n >= LEAST_COUNT)
-        none = pa.nulls(int(stays.sum()), pa.int64())
-        both = lambda a, b: pa.chunked_array([pa.array(a.view(np.int64)), b if isinstance(b, pa.Array) else pa.array(b.view(np.int64))])
-        return pa.table({"code": both(code[keep], none), "state": both(state[keep], states[stays]), "tail": both(tail[keep], none), "n": both(n[keep], totals[stays])})
+        split = find(hot, states) >= 0
+        keep = (n >= LEAST_COUNT) & ((totals >= LEAST_STATE) | split)[which]
+        words_after = [code[keep], state[keep], tail[keep], n[keep], pa.array(totals[which[keep]], mask=split[which[keep]])]
+        parts = [None, states[split], None, None, totals[split]]
+        column = lambda x, size: pa.nulls(size, pa.int64()) if x is None else x if isinstance(x, pa.Array) else pa.array(x.view(np.int64))
+        both = [pa.chunked_array([column(a, int(keep.sum())), column(b, int(split.sum()))]) for a, b in zip(words_after, parts, strict=True)]
+        return pa.table(both, [c.split()[0] for c in COUNTED.split(", ")])
 
     return texts.mapInArrow(spread, PACKED).groupBy("bucket").applyInArrow(total, COUNTED)
 
 
-def compared(found: DataFrame, shorter: DataFrame, totals: DataFrame) -> DataFrame:
+def with_totals(found: DataFrame) -> DataFrame:
+    """Adds up the totals of the states that are spread over buckets: at most one in ``HOT_SHARE``, so they fit every task."""
+    hot = found.filter("tail IS NULL").groupBy("state").agg(F.sum("total").alias("hot_total"))
+    rows = found.filter("tail IS NOT NULL").join(F.broadcast(hot), "state", "left")
+    return rows.withColumn("total", F.coalesce("total", "hot_total")).drop("hot_total").filter(F.col("total") >= LEAST_STATE)
+
+
+def compared(found: DataFrame, shorter: DataFrame) -> DataFrame:
     """The counted sequences with the probability of their last word in the state, ``here``, and in its suffix, ``before``."""
     tails = shorter.select(F.col("code").alias("tail"), "share", F.col("ratio").alias("old"))
-    rows = found.join(totals, "state").join(tails, "tail").withColumn("before", F.col("share") * F.exp("old"))
+    rows = found.join(tails, "tail").withColumn("before", F.col("share") * F.exp("old"))
     return rows.withColumn("here", (F.col("n") + PRIOR * F.col("before")) / (F.col("total") + PRIOR))
 
 
 def kept_states(found: DataFrame, shorter: DataFrame, length: int) -> DataFrame:
-    """States whose next words differ enough from those of their suffix: ``total``, and ``rest``, what uncounted words gain."""
-    totals = found.filter("tail IS NULL").groupBy("state").agg(F.sum("n").alias("total")).filter(F.col("total") >= LEAST_STATE)
+    """States whose next words differ enough from those of their suffix: ``total``, ``gain`` in all, and ``rest``, what uncounted words gain."""
     left = lambda c: F.greatest(1 - F.sum(c), F.lit(1e-9))
-    states = compared(found.filter("tail IS NOT NULL"), shorter, totals).groupBy("state").agg(
+    states = compared(with_totals(found), shorter).groupBy("state").agg(
         F.first("total").alias("total"),
         F.log(left("here") / left("before")).alias("rest"),
         F.sum("n").alias("seen"),
         F.sum(F.col("n") * F.log(F.col("here") / F.col("before"))).alias("gain"),
     )
     gain = F.col("gain") + F.greatest(F.col("total") - F.col("seen"), F.lit(0)) * F.col("rest")
-    return states.filter(gain >= LEAST_GAIN * length).select("state", "total", "rest")
+    return states.filter(gain >= LEAST_GAIN * length).select("state", "total", "rest", gain.alias("gain"))
 
 
 def judged(found: DataFrame, shorter: DataFrame, kept: DataFrame) -> DataFrame:
@@ -203,7 +233,7 @@ def judged(found: DataFrame, shorter: DataFrame, kept: DataFrame) -> DataFrame:
     log of its probability in the state over that share.
     """
     new = F.log(F.col("here") / F.col("share"))
-    return compared(found.filter("tail IS NOT NULL"), shorter, kept).select("code", "n", "share", new.alias("ratio"), (new - F.col("old") - F.col("rest")).alias("value"))
+    return compared(found.drop("total").join(kept, "state"), shorter).select("code", "n", "share", new.alias("ratio"), (new - F.col("old") - F.col("rest")).alias("value"))
 
 
 def learn(texts: DataFrame) -> tuple[Tree, DataFrame]:
@@ -215,8 +245,8 @@ def learn(texts: DataFrame) -> tuple[Tree, DataFrame]:
     shorter = counts.filter(F.col("n") >= LEAST_COUNT).select("code", "n", share.alias("share"), F.lit(0.0).alias("ratio"))
     parts = counts.select("code", "n", F.col("n").alias("c"), F.lit(0.0).alias("value"))
     buckets = 1 + size.tokens // BUCKET
-    found, heads, length = counts, None, 0
-    while True:
+    found, heads, length, gain = counts, None, 0, math.inf
+    while gain > LEVEL_GAIN * size.tokens:
         length += 1
         if length <= 2:
             heads = code_filter(found.filter(F.col("code").isNotNull() & (F.col("n") >= LEAST_STATE)))
@@ -224,8 +254,7 @@ def learn(texts: DataFrame) -> tuple[Tree, DataFrame]:
         hot = np.sort(hot.column("code").to_numpy().view(np.uint64))
         found = settle(spark, sequence_counts(texts, length, heads, code_filter(shorter), hot, buckets), f"sequences-{length}")
         kept = settle(spark, kept_states(found, shorter, length), f"states-{length}")
-        if kept.isEmpty():
-            break
+        gain = kept.agg(F.coalesce(F.sum("gain"), F.lit(0.0))).first()[0]
         shorter = settle(spark, judged(found, shorter, kept), f"judged-{length}")
         for some in (shorter.select("code", "n", "value"), kept.select("state", "total", "rest")):
             parts = parts.union(some.toDF("code", "n", "value").select("code", "n", F.lit(0).cast("long"), "value"))
@@ -237,26 +266,31 @@ def learn(texts: DataFrame) -> tuple[Tree, DataFrame]:
     order = np.argsort(code.view(np.uint64))
     rest = entries.filter(~frequent).select("code", "c", "value")
     in_rest = code_filter(rest.filter(F.col("c") == 0))
-    return Tree(size.tokens, size.distinct, code.view(np.uint64)[order], count[order], value[order], in_rest, length), rest
+    code = code.view(np.uint64)[order]
+    cells = np.bincount((code >> np.uint64(64 - FIRST_BITS)).astype(np.int64), minlength=1 << FIRST_BITS)
+    first = (np.cumsum(cells) - cells).astype(np.int32)
+    return Tree(size.tokens, size.distinct, code, first, count[order], value[order], in_rest, length + 1), rest
 
 
-SCORE_COLUMNS = "line long, doc_id {id}, held_out boolean, code long, n long, uses long, n_tokens long, n_known long, logs double, gain double"
+SCORE_COLUMNS = "line long, code long, n int, doc_id {id}, held_out boolean, n_tokens long, n_known long, logs double, gain double"
 
 
 def score(docs: DataFrame, tree: Tree, rest: DataFrame) -> DataFrame:
     """Scores of ``doc_id``, ``held_out`` and ``text`` rows.
 
-    One row for each text carries what the frequent words and sequences give; one row for
-    each other one is joined with its count and value. Their sums are the scores.
+    One row for each text carries what the frequent words and sequences give. One row for
+    each other word (``n`` times in the text) or sequence (``n`` is 0) is joined with its count and
+    value. Their sums are the scores.
     """
     names = [c.split()[0] for c in SCORE_COLUMNS.split(", ")]
+    kinds = [pa.int64(), pa.int64(), pa.int32(), None, pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         line = TaskContext.get().partitionId() << 36
         for batch in batches:
             for first, last, code, row in token_stream(batch.column(2)):
                 n = last - first
-                at = find(tree.code, code)
+                at = tree.find(code)
                 seen = at >= 0
                 logs = np.log10(tree.count[at[seen]] + 0.5)
                 gain = np.bincount(row[seen], tree.value[at[seen]], n).astype(float)
@@ -269,7 +303,7 @@ def score(docs: DataFrame, tree: Tree, rest: DataFrame) -> DataFrame:
                     start = np.flatnonzero((in_tree[:-1] | in_tree[1:]) & (row[: len(whole)] == row[length - 1 :]))
                     if not len(start):
                         break
-                    at = find(tree.code, whole[start])
+                    at = tree.find(whole[start])
                     gain = gain + np.bincount(row[start[at >= 0]], tree.value[at[at >= 0]], n)
                     other = start[(at < 0) & may_have(tree.rest, whole[start])]
                     in_tree = np.zeros(len(whole), bool)
@@ -277,40 +311,31 @@ def score(docs: DataFrame, tree: Tree, rest: DataFrame) -> DataFrame:
                     where.append(row[other])
                     codes.append(whole[other])
                 where, codes = np.concatenate(where), np.concatenate(codes)
-                uses = np.ones(len(where), np.int64)
-                uses[: len(times)] = times
-                as_word = np.where(np.arange(len(where)) < len(times), uses, 0)
-                none = lambda kind: pa.nulls(len(where), kind)
-                of_text = [
-                    own, batch.column(0)[first:last], batch.column(1)[first:last], mixed(own.astype(np.uint64)).view(np.int64),
-                    *[np.zeros(n, np.int64)] * 2, np.bincount(row, minlength=n), np.bincount(row[seen], minlength=n),
-                    np.bincount(row[seen], logs, n).astype(float), gain,
-                ]
-                of_word = [own[where], none(batch.column(0).type), none(pa.bool_()), codes.view(np.int64), as_word, uses, *[none(pa.int64())] * 2, *[none(pa.float64())] * 2]
-                for columns in (of_text, of_word):
-                    yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names)
+                as_word = np.zeros(len(where), np.int64)
+                as_word[: len(times)] = times
+                logs = np.bincount(row[seen], logs, n).astype(float)
+                of_text = [own, mixed(own.astype(np.uint64)).view(np.int64), None, batch.column(0)[first:last], batch.column(1)[first:last], np.bincount(row, minlength=n), np.bincount(row[seen], minlength=n), logs, gain]
+                of_word = [own[where], codes.view(np.int64), as_word, *[None] * 6]
+                for columns, size in ((of_text, n), (of_word, len(where))):
+                    filled = zip(columns, [k or batch.column(0).type for k in kinds], strict=True)
+                    yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.nulls(size, k) if c is None else pa.array(c, k) for c, k in filled], names)
                 line += n
 
     rows = docs.select("doc_id", "held_out", "text").mapInArrow(parts, SCORE_COLUMNS.format(id=dict(docs.dtypes)["doc_id"]))
     seen = F.coalesce(F.col("c"), F.lit(0))
     total = lambda c: F.sum(F.coalesce(c, F.lit(0)))
-    sums = (
-        rows.join(rest, "code", "left")
-        .groupBy("line")
-        .agg(
-            F.max("doc_id").alias("doc_id"),
-            F.max("held_out").alias("held_out"),
-            F.sum("n_tokens").alias("n_tokens"),
-            total(F.col("n_known") + F.lit(0)).alias("known_top"),
-            F.sum(F.when(F.col("c") > 0, F.col("n")).otherwise(0)).alias("known_rest"),
-            (total(F.col("logs")) + F.sum(F.col("n") * F.log10(seen + 0.5))).alias("logs"),
-            (total(F.col("gain")) + total(F.col("uses") * F.col("value"))).alias("gain"),
-        )
+    sums = rows.join(rest, "code", "left").groupBy("line").agg(
+        F.max("doc_id").alias("doc_id"),
+        F.max("held_out").alias("held_out"),
+        F.sum("n_tokens").alias("n_tokens"),
+        (F.sum("n_known") + total(F.when(seen > 0, F.col("n")))).alias("n_known"),
+        (F.sum("logs") + total(F.col("n") * F.log10(seen + 0.5))).alias("logs"),
+        (F.sum("gain") + total(F.when(F.col("n").isNotNull(), F.greatest("n", F.lit(1)) * F.col("value")))).alias("gain"),
     )
     base = F.col("logs") - F.col("n_tokens") * F.log10(F.lit(tree.tokens + 0.5 * (tree.distinct + 1)))
     return sums.select(
-        "doc_id", "held_out", "n_tokens", (F.col("known_top") + F.col("known_rest")).alias("n_known"),
-        F.lit(tree.tokens).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("gain") / math.log(10)).alias("score"),
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(tree.tokens).cast("long").alias("train_tokens"),
+        base.alias("base_score"), (base + F.col("gain") / math.log(10)).alias("score"),
     )
 
 

@@ -117,7 +117,9 @@ def test_sequence_counts_match_a_plain_count(spark):
         expected = sorted(n for s, n in plain.items() if n >= word_model.LEAST_COUNT and states[s[:-1]] >= word_model.LEAST_STATE)
         found = word_model.sequence_counts(rows, length, everything, everything, word_model.np.zeros(0, word_model.np.uint64), 3).collect()
         assert sorted(r.n for r in found if r.tail is not None) == expected
-        assert sorted(r.n for r in found if r.tail is None) == sorted(n for n in states.values() if n >= word_model.LEAST_STATE)
-        hot = word_model.np.sort(word_model.np.array([r.state for r in found if r.tail is None]).view(word_model.np.uint64))
-        split = word_model.sequence_counts(rows, length, everything, everything, hot, 3).groupBy("state", "tail").sum("n").collect()
-        assert {(r.state, r.tail): r[2] for r in split} == {(r.state, r.tail): r.n for r in found}
+        totals = {r.state: r.total for r in found}
+        kept = {s[:-1] for s, n in plain.items() if n >= word_model.LEAST_COUNT and states[s[:-1]] >= word_model.LEAST_STATE}
+        assert sorted(totals.values()) == sorted(states[s] for s in kept)
+        hot = word_model.np.sort(word_model.np.array(list(totals)).view(word_model.np.uint64))
+        split = word_model.sequence_counts(rows, length, everything, everything, hot, 3)
+        assert {tuple(r) for r in word_model.with_totals(split).select(*found[0].asDict()).collect()} == {tuple(r) for r in found}
