@@ -146,3 +146,9 @@ def test_delivery_split_over_two_reads_stops_the_run(spark, tmp_path):
     rows.filter("line_number > 2").coalesce(1).write.mode("append").parquet(job.landing)
     with pytest.raises(Exception, match="in/a.csv"):
         job.run(spark)
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_drift_of_a_line_table_of_one_or_several_files(spark, tmp_path, files):
+    lines_df(spark, DELIVERIES).repartition(files).write.parquet(f"{tmp_path}/feed_lines.parquet")
+    assert [tuple(r) for r in feeds.ingest_drift_counts_job(spark, str(tmp_path)).filter("drifted > 0").collect()] == [("f", "v", 1)]
