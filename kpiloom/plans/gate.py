@@ -127,10 +127,10 @@ class GatedLoad:
 
 def gated_load_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Loads the files of ``csv_files.parquet`` that are good enough; returns one row for every file, empty ones too."""
-    name = f"{raw.CSV_FILES}.parquet"
-    gate = GatedLoad(Load(data_dir, root or work_dir(spark, "gated_load"), ingest.FILE_TABLE, name))
+    landing = raw.stream_source(data_dir, raw.CSV_FILES)
+    gate = GatedLoad(Load(landing, root or work_dir(spark, "gated_load"), ingest.FILE_TABLE))
     gate.run(spark)
-    files = spark.read.parquet(f"{data_dir}/{name}").select("file_path", "feed")
+    files = raw.read_table(spark, data_dir, raw.CSV_FILES).select("file_path", "feed")
     none = F.lit(0).cast("long")
     return files.join(gate.report(spark), ["file_path", "feed"], "left").select(
         "file_path", "feed",

@@ -106,6 +106,6 @@ class Load:
 
 def load_csv_to_facts_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Loads the files of ``csv_files.parquet`` into the tables under ``root``, or new ones; returns the measurement fact."""
-    load = Load(data_dir, root or work_dir(spark, "load_csv_to_facts"), ingest.FILE_TABLE, f"{raw.CSV_FILES}.parquet")
+    load = Load(raw.stream_source(data_dir, raw.CSV_FILES), root or work_dir(spark, "load_csv_to_facts"), ingest.FILE_TABLE)
     load.run(spark)
     return load.warehouse.table(spark, star.FACT_MEASUREMENTS)

@@ -22,7 +22,7 @@ from kpiloom.streaming import jobs as S
 
 def _job(spark: SparkSession, data_dir: str, table: str, name: str) -> S.StreamJob:
     root = work_dir(spark, name)
-    return S.StreamJob(source=data_dir, output=f"{root}/out", state=f"{root}/state", glob=f"{table}.parquet",
+    return S.StreamJob(source=raw.stream_source(data_dir, table), output=f"{root}/out", state=f"{root}/state",
                        max_files_per_trigger=1)
 
 
@@ -72,8 +72,7 @@ def ingest_incremental_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the delivered lines into raw tables twice (the second run finds no
     new files), then report records and stamps per delivered file."""
     root = work_dir(spark, "ingest_incremental")
-    job = ingest.FeedIngest(landing=data_dir, raw_root=f"{root}/raw", state_root=f"{root}/state",
-                            glob=f"{raw.FEED_LINES}.parquet")
+    job = ingest.FeedIngest(raw.stream_source(data_dir, raw.FEED_LINES), f"{root}/raw", f"{root}/state")
     job.run(spark)
     job.run(spark)
     frames = []

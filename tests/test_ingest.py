@@ -152,3 +152,10 @@ def test_delivery_split_over_two_reads_stops_the_run(spark, tmp_path):
 def test_drift_of_a_line_table_of_one_or_several_files(spark, tmp_path, files):
     lines_df(spark, DELIVERIES).repartition(files).write.parquet(f"{tmp_path}/feed_lines.parquet")
     assert [tuple(r) for r in feeds.ingest_drift_counts_job(spark, str(tmp_path)).filter("drifted > 0").collect()] == [("f", "v", 1)]
+
+
+def test_ingest_of_a_line_table_of_several_files(spark, tmp_path):
+    # made-up deliveries, the lines of which lie in several Parquet files
+    lines = lines_df(spark, [[(path, n, "training_programs", ts, line) for path, n, _, ts, line in d] for d in DELIVERIES[:3]])
+    lines.repartition(3).write.parquet(f"{tmp_path}/feed_lines.parquet")
+    assert [tuple(r) for r in feeds.ingest_feeds_job(spark, str(tmp_path)).collect()] == [("training_programs", 3, 5, 4)]
