@@ -97,12 +97,12 @@ def write_clustered(spark: SparkSession, df: DataFrame, dest: str, staging: str,
     parts = files // slices
     tie = F.pmod(F.xxhash64(*df.columns, F.monotonically_increasing_id()), F.lit(1 << 20)) / (1 << 20)
     when = F.coalesce(F.unix_date(day), F.lit(-(1 << 30))) + F.col("_tie")
-    dealt = df.withColumn("_tie", tie).repartitionByRange(slices, first, "_tie")
-    dealt.select(*df.columns, when.alias("_when"), F.spark_partition_id().alias("_slice")).write.mode("errorifexists").parquet(staging)
+    dealt = df.withColumn("_tie", tie).repartitionByRange(files, first, "_tie")  # a slice is the work of several tasks
+    dealt.select(*df.columns, when.alias("_when"), F.floor(F.spark_partition_id() / parts).alias("_slice")).write.mode("errorifexists").parquet(staging)
     staged = spark.read.parquet(staging)
     cuts = staged.groupBy("_slice").agg(F.percentile_approx("_when", [i / parts for i in range(1, parts)], 100_000).alias("_cuts")) if parts > 1 else (
         staged.select("_slice", F.array().cast("array<double>").alias("_cuts")).distinct())
     part = F.size(F.filter("_cuts", lambda cut: F.col("_when") > cut))
     placed = staged.join(F.broadcast(cuts), "_slice").withColumn("file_no", (F.col("_slice") * parts + part).cast("int"))  # one row a slice
-    laid = placed.select(*df.columns, "file_no").repartition(files, "file_no").sortWithinPartitions("file_no", first, day)
+    laid = placed.select(*df.columns, "file_no").repartitionById(files, "file_no").sortWithinPartitions("file_no", first, day)
     laid.write.mode("errorifexists").partitionBy("file_no").parquet(dest)

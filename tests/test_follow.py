@@ -44,6 +44,7 @@ def test_clustered_files_are_even_and_narrow(spark, tmp_path):
     day = F.when(F.col("id") % 70 != 2, F.date_add(F.lit("2020-01-01").cast("date"), F.pmod(F.hash("id"), F.lit(1800))))
     rows = spark.range(20_000).select(kind.alias("key"), day.alias("day"), "id")
     files.write_clustered(spark, rows, f"{tmp_path}/out", f"{tmp_path}/staging", "key", "day", 64)
+    assert files.folder_size(spark, f"{tmp_path}/staging")[0] == 64  # no task takes a whole slice
     stored = spark.read.parquet(f"{tmp_path}/out")
     assert spark_rows(stored.drop("file_no")) == spark_rows(rows)
     ranges = stored.groupBy("file_no").agg(
