@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiloom.functions.standardize import WHITE, strip_white
+from kpiloom.operators.changes import PRINT, with_print
 from kpiloom.operators.dimensional import lookup
 from kpiloom.operators.quantiles import exact_median
 from kpiloom.plans import _inputs as I
@@ -39,21 +40,18 @@ def dedup_measurements(raw_measurements: DataFrame) -> DataFrame:
 def duplicate_measurements(raw_measurements: DataFrame) -> DataFrame:
     m = raw_measurements.filter(F.col("measurement_id").isNotNull())
     content = [c for c in m.columns if c not in ("_ingest_ts", "_source_file")]
-    # identical whole rows, counted once per distinct row
-    rows = m.groupBy(*m.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    # distinct contents (stamp and file ignored) per id
-    versions = rows.groupBy(*content).agg(F.lit(1).alias("_one")).groupBy("measurement_id").agg(
-        F.count(F.lit(1)).alias("versions")
-    )
+    # a fingerprint stands for the content (stamp and file ignored), so that no whole row is shuffled
+    delivered = ["measurement_id", *PRINT, "_ingest_ts", "_source_file"]
+    rows = with_print(m, content).groupBy(*delivered).agg(F.count(F.lit(1)).alias("_copies"))
     per_id = rows.groupBy("measurement_id").agg(
         F.sum("_copies").alias("deliveries"),
         F.count_distinct("_source_file").alias("files"),
+        F.count_distinct(*PRINT).alias("versions"),
         F.count(F.lit(1)).alias("_distinct_rows"),
         F.min("_ingest_ts").alias("first_ingest_ts"),
         F.max("_ingest_ts").alias("last_ingest_ts"),
-    ).filter(F.col("deliveries") > 1)
-    out = per_id.join(versions, "measurement_id")
-    return out.select(
+    )
+    return per_id.filter(F.col("deliveries") > 1).select(
         "measurement_id",
         F.col("deliveries").cast("bigint").alias("deliveries"),
         "files",

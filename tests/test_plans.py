@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from kpiloom.plans import clean, kpi, star
+from kpiloom.plans import clean, deliveries, kpi, star
 from kpiloom.plans import _inputs as I
 from tests.conftest import data_dir
 
@@ -49,3 +49,8 @@ def test_fact_lookups_do_not_shuffle_the_fact(spark, folder, capsys):
 def test_reports_aggregate_partially(spark, folder, capsys):
     text = plan(kpi.attainment_indicator_year(I.measurements(spark, folder), I.indicator_dim(spark, folder)), capsys)
     assert "partial_count" in text
+
+
+def test_duplicate_report_shuffles_no_whole_row(spark, folder, capsys):
+    text = plan(deliveries.duplicate_measurements_job(spark, folder), capsys)
+    assert "hashpartitioning(measurement_id" in text and "notes" not in "".join(x for x in text.splitlines() if "hashpartitioning" in x)
