@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kpiloom.plans import refresh as R
 from kpiloom.plans import star
+from kpiloom.sinks.files import folder_size
 from kpiloom.sinks.store import Refresh, Store, merge_small_parts
 from tests.conftest import data_dir, spark_rows
 
@@ -89,6 +90,12 @@ def test_a_stopped_refresh_loses_no_change(spark, tmp_path):
     assert sorted((r.refresh, r.change_type, r.id) for r in store.feed(spark, "t").collect()) == [(1, "insert", 1), (2, "delete", 1), (2, "insert", 2)]
 
 
+def test_a_table_is_written_as_it_is_partitioned(spark, tmp_path):
+    refresh = Refresh(spark, Store(str(tmp_path)))
+    part = refresh.write("t", spark.range(0, 300, numPartitions=3))
+    assert part.rows == 300 and folder_size(spark, f"{tmp_path}/{part.path}")[0] == 3
+
+
 def test_fifty_small_batches_stay_few_files(spark, tmp_path):
     store, reader = Store(str(tmp_path)), None
     for number in range(50):
