@@ -96,6 +96,17 @@ def test_a_table_is_written_as_it_is_partitioned(spark, tmp_path):
     assert part.rows == 300 and folder_size(spark, f"{tmp_path}/{part.path}")[0] == 3
 
 
+def test_only_rows_that_differ_are_changes(spark, tmp_path):
+    # NULLs that change places, a row that comes once more, and one that stays
+    store = Store(str(tmp_path))
+    for rows in ([("a", None), ("b", "b"), ("c", "c")], [(None, "a"), ("b", "b"), ("b", "b"), ("c", "c")]):
+        refresh = Refresh(spark, store)
+        refresh.replace("silver", "t", spark.createDataFrame(rows, "x string, y string"))
+        refresh.commit()
+    found = sorted((r.change_type, r.x or "", r.y or "") for r in store.feed(spark, "t", after=1).collect())
+    assert found == [("delete", "a", ""), ("insert", "", "a"), ("insert", "b", "b")]
+
+
 def test_fifty_small_batches_stay_few_files(spark, tmp_path):
     store, reader = Store(str(tmp_path)), None
     for number in range(50):
