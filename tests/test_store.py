@@ -136,3 +136,29 @@ def test_fact_rows_follow_their_dimension_row(spark, tmp_path):
     assert names == [[("1", None), ("2", None)], [("1", "Old"), ("2", None)], [("1", "New"), ("2", None)]]
     last = wh.store.feed(spark, star.FACT_SURVEYS, after=2).collect()
     assert sorted((r.change_type, r.survey_id, r.entity_name_en) for r in last) == [("delete", "1", "Old"), ("insert", "1", "New")]
+
+
+def test_rows_that_look_up_again_are_not_compared(spark, tmp_path):
+    # made-up rows: one key gets a new name, one is gone, one stays, and a row has none
+    store = Store(str(tmp_path))
+    first = Refresh(spark, store)
+    first.update("gold", "t", spark.createDataFrame([(1, 7, "Old"), (1, 7, "Old"), (2, 8, "B"), (3, 9, "C"), (4, None, None)], "id int, key int, name string"))
+    first.commit()
+    second = Refresh(spark, store)
+    second.keep("t")
+    second.look_up_again("t", {"key": spark.createDataFrame([(7, "New"), (8, None), (9, "C")], "key int, name string")})
+    second.commit()
+    assert second.after["t"].changes is None and second.after["t"].feed_rows == 6
+    assert spark_rows(store.table(spark, "t").select("id", "name")) == [(1, "New"), (1, "New"), (2, None), (3, "C"), (4, None)]
+    found = sorted((r.change_type, r.id, r.name or "") for r in store.feed(spark, "t", after=1).collect())
+    assert found == [("delete", 1, "Old")] * 2 + [("delete", 2, "B")] + [("insert", 1, "New")] * 2 + [("insert", 2, "")]
+
+
+def test_a_copy_loses_as_many_equal_rows_as_were_deleted(spark, tmp_path):
+    rows = lambda *found: spark.createDataFrame(found, "change_type string, id int, name string")
+    copy = Store(str(tmp_path))
+    for changes in (rows(*[("insert", 1, "a")] * 3, ("insert", 2, None)), rows(("delete", 1, "a"), ("delete", 2, None), ("insert", 3, "c"), ("delete", 3, "c"), ("insert", 4, "d"))):
+        refresh = Refresh(spark, copy)
+        refresh.follow("gold", "t", "id", changes)
+        refresh.commit()
+    assert spark_rows(copy.table(spark, "t")) == [(1, "a"), (1, "a"), (4, "d")]
