@@ -147,6 +147,7 @@ def test_rows_that_look_up_again_are_not_compared(spark, tmp_path):
     second = Refresh(spark, store)
     second.keep("t")
     second.look_up_again("t", {"key": spark.createDataFrame([(7, "New"), (8, None), (9, "C")], "key int, name string")})
+    second.look_up_again("t", {"key": spark.createDataFrame([(9, "C")], "key int, name string")})  # nothing new
     second.commit()
     assert second.after["t"].changes is None and second.after["t"].feed_rows == 6
     assert spark_rows(store.table(spark, "t").select("id", "name")) == [(1, "New"), (1, "New"), (2, None), (3, "C"), (4, None)]
