@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from kpiloom.plans import load, star
+from kpiloom.sources import ingest
 
 # Made-up deliveries of three feeds.
 ENTITIES = "entity_id,entity_name_en,sector\n100,{name},Health\n"
@@ -65,3 +66,17 @@ def test_history_file_keeps_every_kind_of_text(spark, tmp_path):
     assert [r.notes for r in stored] == [n and n.replace('""', '"') for n in notes]
     facts = job.warehouse.table(spark, star.FACT_MEASUREMENTS)
     assert {r.measurement_date for r in facts.collect()} == {dt.date(2024, 3, 1)} and facts.count() == len(notes)
+
+
+def test_many_tasks_share_a_history_file(spark, tmp_path):
+    # made-up notes with line breaks, so that blocks of 50 bytes begin inside of them
+    notes = {i: "line\n" * (i % 7) + f'"note" {i},\n\n' + "x" * (i * 13 % 60) for i in range(200)}
+    for name, kept in (("a.csv", range(150)), ("b.csv", range(150, 200))):
+        rows = [f'{i},"{notes[i].replace(chr(34), chr(34) * 2)}"\n' for i in kept]
+        (tmp_path / name).write_text("measurement_id,notes\n" + "\n".join(rows))
+    paths = [f"{tmp_path}/a.csv", f"{tmp_path}/b.csv"]
+    read = ingest.read_csv(spark, paths, block_bytes=50)
+    assert read.rdd.getNumPartitions() > 100
+    found = read.collect()
+    assert len(found) == 200 and {int(r.measurement_id): r.notes for r in found} == notes
+    assert {(r._source_file.rsplit("/", 1)[1], int(r.measurement_id) < 150) for r in found} == {("a.csv", True), ("b.csv", False)}
