@@ -163,3 +163,11 @@ def test_a_copy_loses_as_many_equal_rows_as_were_deleted(spark, tmp_path):
         refresh.follow("gold", "t", "id", changes)
         refresh.commit()
     assert spark_rows(copy.table(spark, "t")) == [(1, "a"), (1, "a"), (4, "d")]
+
+
+def test_a_withdrawal_neither_compares_nor_sorts_clean_rows(spark, folder, tmp_path):
+    wh = R.Warehouse.at(str(tmp_path))
+    R.refresh_added(spark, R.arrived(spark, folder, None, LATE), wh)
+    after = R.withdraw(spark, gone(), wh).after
+    for name in ("clean_performance_measurements", star.FACT_MEASUREMENTS):
+        assert after[name].removed and not after[name].changes
