@@ -171,3 +171,9 @@ def test_a_withdrawal_neither_compares_nor_sorts_clean_rows(spark, folder, tmp_p
     after = R.withdraw(spark, gone(), wh).after
     for name in ("clean_performance_measurements", star.FACT_MEASUREMENTS):
         assert after[name].removed and not after[name].changes
+
+
+def test_parts_are_packed_closely(spark, tmp_path):
+    part = Refresh(spark, Store(str(tmp_path))).write("t", spark.range(3))
+    files = [f for f in os.listdir(f"{tmp_path}/{part.path}") if f.endswith(".parquet")]
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
